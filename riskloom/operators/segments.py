@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.functions.numeric import rnd, round_decimal
+from riskloom.functions.sqltext import R
 
 DEFAULT_SEGMENT = "name_income_type"
 # A segment needs more than this many applicants to be reported.
@@ -134,3 +135,46 @@ def segment_expected_loss_by_dimension(applications: DataFrame,
                      (per_customer * F.col("total_customers").cast("decimal(20,0)")).cast("double")
                      .alias("total_segment_expected_loss"))
             .orderBy("dimension", F.col("total_segment_expected_loss").desc(), "segment"))
+
+
+def _segment_sql(column: str, size_above: int = MIN_SEGMENT_SIZE) -> str:
+    return f"""
+SELECT {column} AS segment, count(*) AS total_customers, sum(TARGET) AS total_defaults,
+       {R('avg(TARGET)', 4)} AS pd, {R('avg(AMT_CREDIT)', 0)} AS ead
+FROM loan_applications GROUP BY {column}"""
+
+
+# Reference SQL (DuckDB over the raw tables) for the segment reports.
+SEGMENT_PD_SQL = f"""
+SELECT segment AS income_segment, total_customers::BIGINT AS total_customers,
+       total_defaults::BIGINT AS total_defaults, pd
+FROM ({_segment_sql('NAME_INCOME_TYPE')}) WHERE total_customers > {MIN_SEGMENT_SIZE}"""
+
+SEGMENT_EAD_SQL = f"""
+SELECT segment AS income_segment, ead AS avg_exposure FROM ({_segment_sql('NAME_INCOME_TYPE')})"""
+
+SEGMENT_PD_EAD_SQL = f"""
+SELECT segment AS income_segment, total_customers::BIGINT AS total_customers,
+       pd AS probability_of_default, ead AS exposure_at_default
+FROM ({_segment_sql('NAME_INCOME_TYPE')})
+WHERE total_customers > {MIN_SEGMENT_SIZE} AND segment IS NOT NULL"""
+
+SEGMENT_EXPECTED_LOSS_SQL = f"""
+SELECT segment AS income_segment, total_customers::BIGINT AS total_customers,
+       round(pd::DECIMAL(10,4) * 100, 2)::DOUBLE AS pd_pct, ead AS exposure_at_default,
+       round(pd::DECIMAL(10,4) * 0.45::DECIMAL(6,4) * ead::DECIMAL(20,0), 0)::DOUBLE
+         AS expected_loss_per_customer,
+       (round(pd::DECIMAL(10,4) * 0.45::DECIMAL(6,4) * ead::DECIMAL(20,0), 0) * total_customers)::DOUBLE
+         AS total_segment_expected_loss
+FROM ({_segment_sql('NAME_INCOME_TYPE')})
+WHERE total_customers > {MIN_SEGMENT_SIZE} AND segment IS NOT NULL"""
+
+SEGMENT_EXPECTED_LOSS_BY_DIMENSION_SQL = "\nUNION ALL\n".join(f"""
+SELECT '{name}' AS dimension, segment, total_customers::BIGINT AS total_customers, pd,
+       ead AS exposure_at_default,
+       round(pd::DECIMAL(10,4) * 0.45::DECIMAL(6,4) * ead::DECIMAL(20,0), 0)::DOUBLE
+         AS expected_loss_per_customer,
+       (round(pd::DECIMAL(10,4) * 0.45::DECIMAL(6,4) * ead::DECIMAL(20,0), 0) * total_customers)::DOUBLE
+         AS total_segment_expected_loss
+FROM ({_segment_sql(src)}) WHERE total_customers > {MIN_SEGMENT_SIZE} AND segment IS NOT NULL"""
+                                                    for name, src in EL_DIMENSIONS)

@@ -20,6 +20,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from riskloom.functions.numeric import rnd
+from riskloom.functions.sqltext import PCT, R
+from riskloom.operators.profile import RISK_SUMMARY_SQL
 from riskloom.operators.features import KEY, dated_payments, late_flag
 
 BUCKET_DAYS = 30
@@ -112,3 +114,43 @@ def rolling_late_rate(trend: DataFrame, width: int = 3) -> DataFrame:
     return (trend.select("month_bucket", "late_rate_pct",
                          rnd(F.avg("late_rate_pct").over(w), 2).alias("rolling_late_rate_pct"))
             .orderBy("month_bucket"))
+
+
+# Reference SQL (DuckDB over the raw tables) for the trends.
+_QUALIFYING = """
+  FROM installment_payments
+  WHERE DAYS_INSTALMENT IS NOT NULL AND DAYS_ENTRY_PAYMENT IS NOT NULL
+    AND abs(DAYS_INSTALMENT) / 30 BETWEEN 1 AND 60"""
+
+PAYMENT_TREND_SQL = f"""
+SELECT round_even(abs(DAYS_INSTALMENT) / 30, 0)::INTEGER AS month_bucket, count(*)::BIGINT AS total_payments,
+       count(*) FILTER (WHERE DAYS_ENTRY_PAYMENT > DAYS_INSTALMENT)::BIGINT AS late_payments,
+       {PCT('count(*) FILTER (WHERE DAYS_ENTRY_PAYMENT > DAYS_INSTALMENT)', 'count(*)')} AS late_rate_pct
+{_QUALIFYING}
+GROUP BY 1"""
+
+PAYMENT_TREND_BY_SEGMENT_SQL = f"""
+WITH p AS (SELECT SK_ID_CURR, round_even(abs(DAYS_INSTALMENT) / 30, 0)::INTEGER AS month_bucket,
+                  (DAYS_ENTRY_PAYMENT > DAYS_INSTALMENT) AS late {_QUALIFYING})
+SELECT a.NAME_INCOME_TYPE AS income_type, month_bucket, count(*)::BIGINT AS total_payments,
+       count(*) FILTER (WHERE late)::BIGINT AS late_payments,
+       {PCT('count(*) FILTER (WHERE late)', 'count(*)')} AS late_rate_pct
+FROM p LEFT JOIN loan_applications a ON p.SK_ID_CURR = a.SK_ID_CURR
+GROUP BY 1, 2"""
+
+PAYMENT_TREND_BY_RISK_TIER_SQL = f"""
+WITH profile AS ({RISK_SUMMARY_SQL}),
+p AS (SELECT SK_ID_CURR, round_even(abs(DAYS_INSTALMENT) / 30, 0)::INTEGER AS month_bucket,
+             (DAYS_ENTRY_PAYMENT > DAYS_INSTALMENT) AS late {_QUALIFYING})
+SELECT f.risk_tier, month_bucket, count(*)::BIGINT AS total_payments,
+       count(*) FILTER (WHERE late)::BIGINT AS late_payments,
+       {PCT('count(*) FILTER (WHERE late)', 'count(*)')} AS late_rate_pct
+FROM p LEFT JOIN profile f ON p.SK_ID_CURR = f.customer_id
+GROUP BY 1, 2"""
+
+ROLLING_LATE_RATE_SQL = f"""
+WITH t AS ({PAYMENT_TREND_SQL})
+SELECT month_bucket, late_rate_pct,
+       {R('avg(late_rate_pct) OVER (ORDER BY month_bucket RANGE BETWEEN CURRENT ROW AND 2 FOLLOWING)', 2)}
+         AS rolling_late_rate_pct
+FROM t"""
