@@ -211,3 +211,26 @@ SELECT SK_ID_CURR::BIGINT AS customer_id, TARGET::BIGINT AS defaulted, age AS ag
        {R('lp::DOUBLE / NULLIF(ti, 0) * 0.45 * AMT_CREDIT', 0)} AS expected_loss
 FROM j
 """
+
+CREDIT_HISTORY_PROFILE_SQL = f"""
+WITH b AS (SELECT SK_ID_CURR, count(*) AS nb, count(*) FILTER (WHERE CREDIT_ACTIVE = 'Active') AS ac,
+                  {R('avg(CREDIT_DAY_OVERDUE)', 1)} AS ov
+           FROM bureau_credits GROUP BY SK_ID_CURR),
+p AS (SELECT SK_ID_CURR, count(DISTINCT SK_ID_PREV) AS np,
+             count(*) FILTER (WHERE NAME_CONTRACT_STATUS = 'Refused') AS nr, {R('avg(AMT_CREDIT)', 0)} AS avg_credit
+      FROM prior_applications GROUP BY SK_ID_CURR)
+SELECT a.SK_ID_CURR::BIGINT AS sk_id_curr, a.TARGET::BIGINT AS defaulted,
+       (abs(a.DAYS_BIRTH) // 365)::BIGINT AS age_years, a.AMT_INCOME_TOTAL::DOUBLE AS annual_income,
+       a.AMT_CREDIT::DOUBLE AS loan_amount, {R('a.AMT_CREDIT / NULLIF(a.AMT_INCOME_TOTAL, 0)', 2)} AS debt_to_income_ratio,
+       a.NAME_INCOME_TYPE AS name_income_type, a.NAME_EDUCATION_TYPE AS name_education_type,
+       coalesce(b.nb, 0)::BIGINT AS num_bureau_credits, coalesce(b.ac, 0)::BIGINT AS num_active_credits,
+       coalesce(b.ov, 0)::DOUBLE AS avg_days_overdue, coalesce(p.np, 0)::BIGINT AS num_prev_loans,
+       coalesce(p.nr, 0)::BIGINT AS num_refused_loans, coalesce(p.avg_credit, 0)::DOUBLE AS avg_prev_loan_amount
+FROM loan_applications a
+LEFT JOIN b ON a.SK_ID_CURR = b.SK_ID_CURR
+LEFT JOIN p ON a.SK_ID_CURR = p.SK_ID_CURR"""
+
+APPLICANT_PREVIEW_SQL = """
+SELECT SK_ID_CURR::BIGINT AS sk_id_curr, AMT_CREDIT::DOUBLE AS loan_amount, AMT_INCOME_TOTAL::DOUBLE AS annual_income,
+       TARGET::BIGINT AS defaulted
+FROM loan_applications ORDER BY SK_ID_CURR LIMIT 10"""

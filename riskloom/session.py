@@ -51,3 +51,14 @@ def dataset_folder(workspace: str, source: str, job: str) -> str:
     """A stable sub-folder of ``workspace`` for one job over one input folder."""
     tag = hashlib.sha1(source.rstrip("/").encode()).hexdigest()[:12]
     return f"{workspace.rstrip('/')}/riskloom/{tag}/{job}"
+
+
+def work_folder(spark: SparkSession) -> str:
+    """Where jobs publish their tables: the shared checkpoint folder, else the session's warehouse."""
+    folder = spark.conf.get("spark.checkpoint.dir", None)
+    if not folder:
+        ctx_dir = spark.sparkContext.getCheckpointDir()
+        folder = ctx_dir.rsplit("/", 1)[0] if ctx_dir else None
+    if not folder:
+        folder = spark.conf.get("spark.sql.warehouse.dir")
+    return folder.rstrip("/")
