@@ -27,6 +27,11 @@ def rnd(c: Column | str, n: int) -> Column:
     return F.round(fifteen_digits, n).cast("double")
 
 
+def rnd_sql(expr: str, n: int) -> str:
+    """``rnd`` as Spark SQL text, for projections written with ``selectExpr``."""
+    return f"CAST(round(try_cast(format_string('%.14e', CAST(({expr}) AS DOUBLE)) AS DECIMAL(38,18)), {n}) AS DOUBLE)"
+
+
 def round_decimal(c: Column | str, n: int) -> Column:
     """Round an exact decimal to ``n`` places, halves away from zero, as a double."""
     return F.round(col_of(c), n).cast("double")

@@ -13,8 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.functions.bands import TierRules, age_group, risk_tier
-from riskloom.functions.numeric import rnd, safe_div, whole_years
+from riskloom.functions.bands import PROFILE_AGE_EDGES, TierRules
+from riskloom.functions.numeric import rnd, rnd_sql, safe_div, whole_years
 from riskloom.functions.sqltext import R
 from riskloom.operators.features import (
     KEY,
@@ -70,49 +70,40 @@ def assemble_profile(applications: DataFrame, bureau: DataFrame, prior: DataFram
     m = payments.select(KEY, "total_installments", "late_payments")
     joined = apps.join(b, KEY, "left").join(p, KEY, "left").join(m, KEY, "left")
 
-    zero = F.lit(0)
-    filled = joined.select(
-        "*",
-        F.coalesce("num_bureau_credits", zero).alias("_nb"),
-        F.coalesce("active_credits", zero).alias("_ac"),
-        F.coalesce("avg_days_overdue", F.lit(0.0)).alias("_ov"),
-        F.coalesce("total_bureau_exposure", F.lit(0.0)).alias("_ex"),
-        F.coalesce("num_prev_applications", zero).alias("_np"),
-        F.coalesce("num_refusals", zero).alias("_nr"),
-        F.coalesce("total_installments", zero).alias("_ti"),
-        F.coalesce("late_payments", zero).alias("_lp"),
-        whole_years("days_birth").alias("_age"),
-        debt_to_income().alias("_dti"),
-    )
-    late_share = F.try_divide(F.col("_lp").cast("double"), F.col("_ti").cast("double"))
-    return filled.select(
-        F.col(KEY).alias("customer_id"),
-        F.col("target").alias("defaulted"),
-        F.col("_age").alias("age_years"),
-        F.col("code_gender").alias("gender"),
-        F.col("name_education_type").alias("education"),
-        F.col("name_income_type").alias("income_type"),
-        F.col("name_family_status").alias("family_status"),
-        F.col("cnt_children").cast("bigint").alias("num_children"),
-        employment_years().alias("years_employed"),
-        F.col("name_contract_type").alias("loan_type"),
-        rnd("amt_credit", 0).alias("loan_amount"),
-        rnd("amt_income_total", 0).alias("annual_income"),
-        rnd("amt_annuity", 0).alias("monthly_annuity"),
-        F.col("_dti").alias("debt_to_income_ratio"),
-        F.col("_nb").cast("bigint").alias("num_bureau_credits"),
-        F.col("_ac").cast("bigint").alias("active_credits"),
-        F.col("_ov").cast("double").alias("avg_days_overdue"),
-        F.col("_ex").cast("double").alias("total_bureau_exposure"),
-        F.col("_np").cast("bigint").alias("num_prev_applications"),
-        F.col("_nr").cast("bigint").alias("num_refusals"),
-        F.col("_ti").cast("bigint").alias("total_installments"),
-        F.col("_lp").cast("bigint").alias("late_payments"),
-        rnd(F.try_divide(F.col("_lp").cast("double") * F.lit(100.0), F.col("_ti").cast("double")), 0)
-        .alias("late_payment_rate_pct"),
-        age_group("_age").alias("age_group"),
-        risk_tier("_ov", "_dti", "_nr", "_lp", rules).alias("risk_tier"),
-        rnd(late_share * F.lit(lgd) * F.col("amt_credit"), 0).alias("expected_loss"),
+    ov, nb, ac, ex = ("coalesce(avg_days_overdue, 0D)", "coalesce(num_bureau_credits, 0)",
+                      "coalesce(active_credits, 0)", "coalesce(total_bureau_exposure, 0D)")
+    npv, nr, ti, lp = ("coalesce(num_prev_applications, 0)", "coalesce(num_refusals, 0)",
+                       "coalesce(total_installments, 0)", "coalesce(late_payments, 0)")
+    filled = joined.selectExpr(
+        "*", f"{ov} AS _ov", f"{nb} AS _nb", f"{ac} AS _ac", f"{ex} AS _ex", f"{npv} AS _np", f"{nr} AS _nr",
+        f"CAST({ti} AS bigint) AS _ti", f"CAST({lp} AS bigint) AS _lp",
+        "CAST(floor(abs(days_birth) / 365) AS bigint) AS _age",
+        f"{rnd_sql('try_divide(CAST(amt_credit AS DOUBLE), CAST(amt_income_total AS DOUBLE))', 2)} AS _dti")
+    r = rules
+    high = (f"_ov > {r.high_overdue_days} OR _dti > {r.high_dti} OR _nr > {r.high_refusals} "
+            f"OR _lp > {r.high_late}")
+    medium = (f"_ov > {r.medium_overdue_days} OR _dti > {r.medium_dti} OR _nr > {r.medium_refusals} "
+              f"OR _lp > {r.medium_late}")
+    e1, e2, e3 = PROFILE_AGE_EDGES
+    return filled.selectExpr(
+        f"{KEY} AS customer_id", "target AS defaulted", "_age AS age_years", "code_gender AS gender",
+        "name_education_type AS education", "name_income_type AS income_type",
+        "name_family_status AS family_status", "CAST(cnt_children AS bigint) AS num_children",
+        f"CASE WHEN days_employed = {EMPLOYMENT_PLACEHOLDER} THEN CAST(0 AS bigint) "
+        "ELSE CAST(floor(abs(days_employed) / 365) AS bigint) END AS years_employed",
+        "name_contract_type AS loan_type",
+        f"{rnd_sql('amt_credit', 0)} AS loan_amount", f"{rnd_sql('amt_income_total', 0)} AS annual_income",
+        f"{rnd_sql('amt_annuity', 0)} AS monthly_annuity", "_dti AS debt_to_income_ratio",
+        "CAST(_nb AS bigint) AS num_bureau_credits", "CAST(_ac AS bigint) AS active_credits",
+        "CAST(_ov AS double) AS avg_days_overdue", "CAST(_ex AS double) AS total_bureau_exposure",
+        "CAST(_np AS bigint) AS num_prev_applications", "CAST(_nr AS bigint) AS num_refusals",
+        "_ti AS total_installments", "_lp AS late_payments",
+        f"{rnd_sql('try_divide(CAST(_lp AS DOUBLE) * 100.0D, CAST(_ti AS DOUBLE))', 0)} AS late_payment_rate_pct",
+        f"CASE WHEN _age < {e1} THEN 'Under {e1}' WHEN _age < {e2} THEN '{e1}-{e2 - 1}' "
+        f"WHEN _age < {e3} THEN '{e2}-{e3 - 1}' ELSE '{e3}+' END AS age_group",
+        f"CASE WHEN {high} THEN 'High Risk' WHEN {medium} THEN 'Medium Risk' ELSE 'Low Risk' END AS risk_tier",
+        f"{rnd_sql(f'try_divide(CAST(_lp AS DOUBLE), CAST(_ti AS DOUBLE)) * {float(lgd)}D * amt_credit', 0)}"
+        " AS expected_loss",
     )
 
 
