@@ -6,6 +6,10 @@ hold half of all applicants.  A shuffle join would send that half to one
 task, so the small side is broadcast -- but only after its row count has been
 checked.  Beyond the limit the big side is salted over several tasks and the
 small side replicated once per salt.
+
+The small side is materialized once with a reliable checkpoint (in the
+session's checkpoint folder) before it is counted, so the count and the join
+both read the written rows instead of recomputing the aggregate behind them.
 """
 
 from __future__ import annotations
@@ -31,8 +35,8 @@ def join_dimension(big: DataFrame, small: DataFrame, keys: Sequence[str], how: s
     deterministic column of ``big`` used to spread rows when salting; it
     defaults to a hash of all of ``big``'s columns.
     """
-    renamed = small.select([F.col(k).alias(f"__dim_{k}") for k in keys]
-                           + [c for c in small.columns if c not in keys])
+    renamed = materialize(small.select([F.col(k).alias(f"__dim_{k}") for k in keys]
+                                       + [c for c in small.columns if c not in keys]))
     small_rows = renamed.count()
     if small_rows <= max_rows:
         right = F.broadcast(renamed)
@@ -47,6 +51,13 @@ def join_dimension(big: DataFrame, small: DataFrame, keys: Sequence[str], how: s
     return out.drop(*[f"__dim_{k}" for k in keys])
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` to the checkpoint folder and return the written copy; unchanged if none is set."""
+    if df.sparkSession.sparkContext.getCheckpointDir():
+        return df.checkpoint(eager=True)
+    return df
+
+
 def _key_condition(left: DataFrame, right: DataFrame, keys: Sequence[str], null_safe: bool) -> Column:
     cond = None
     for k in keys:

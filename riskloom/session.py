@@ -14,7 +14,12 @@ from pyspark.sql import SparkSession
 
 # Settings the jobs are written for: adaptive execution re-plans joins and
 # partition counts from measured sizes and splits skewed join partitions.
+# Broadcasts chosen from estimated sizes are switched off; a join side is
+# broadcast only when an explicit, size-checked hint asks for it or when the
+# runtime statistics of a finished shuffle prove it small.
 RECOMMENDED_CONF = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "32MB",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
