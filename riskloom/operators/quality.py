@@ -54,19 +54,41 @@ def quarantine_orphans(tables: LendingTables, folder: str) -> dict[str, str]:
     return paths
 
 
-def _repeated_rows(df: DataFrame) -> DataFrame:
-    """Rows minus distinct whole rows, from one grouping on every column."""
-    return (df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
-            .agg(F.coalesce(F.sum(F.col("_n") - 1), F.lit(0)).cast("bigint").alias("violations")))
-
-
-def _check(table: str, check: str, counted: DataFrame) -> DataFrame:
-    return counted.select(F.lit(table).alias("table_name"), F.lit(check).alias("check"),
-                          F.col("violations").cast("bigint"))
+def _child_checks(name: str, df: DataFrame, applications: DataFrame, status_col: str | None,
+                  statuses: tuple[str, ...] | None) -> DataFrame:
+    """Orphan, repeated and status (or undated) counts of one child table from one whole-row grouping.
+
+    Grouping on every column gives each distinct row with its copies; the
+    repeated rows, the status test and the orphan keys are then all read
+    from that grouped table, and the grouping's shuffle is reused by both
+    branches of the plan, so the raw table is scanned once.
+    """
+    grouped = df.groupBy(*[F.col(f"`{c}`") for c in df.columns]).agg(F.count(F.lit(1)).alias("_copies"))
+    if status_col:
+        bad = ~F.coalesce(F.col(status_col).isin(list(statuses)), F.lit(False))
+        third = "status_variants"
+    else:
+        bad = F.col("days_instalment").isNull() | F.col("days_entry_payment").isNull()
+        third = "undated_rows"
+    counts = grouped.agg(F.coalesce(F.sum(F.col("_copies") - 1), F.lit(0)).alias("repeated_rows"),
+                         F.coalesce(F.sum(F.when(bad, F.col("_copies"))), F.lit(0)).alias(third))
+    per_key = grouped.groupBy(F.col(KEY).cast("bigint").alias(KEY)).agg(F.sum("_copies").alias("_rows"))
+    orphans = (per_key.join(_applicant_keys(applications), KEY, "left_anti")
+               .agg(F.coalesce(F.sum("_rows"), F.lit(0)).alias("orphan_rows")))
+    wide = orphans.crossJoin(counts)
+    long = wide.selectExpr(f"stack(3, 'orphan_rows', orphan_rows, 'repeated_rows', repeated_rows, "
+                           f"'{third}', {third}) AS (check, violations)")
+    return long.select(F.lit(name).alias("table_name"), "check", F.col("violations").cast("bigint"))
 
 
 def staging_quality_checks(tables: LendingTables) -> DataFrame:
-    """The fixed list of 15 data-quality counts over the raw tables (exact text comparisons)."""
+    """The fixed list of data-quality counts over the raw tables (exact text comparisons).
+
+    Applications: employment placeholder, zero income, unknown birth day and
+    unknown income type.  Each child table: orphan rows, repeated rows, and
+    status variants (bureau and prior applications) or undated rows
+    (payments).
+    """
     a = tables.applications
     app = a.agg(
         F.count_if(F.col("days_employed") == EMPLOYMENT_PLACEHOLDER).alias("employment_placeholder"),
@@ -76,26 +98,12 @@ def staging_quality_checks(tables: LendingTables) -> DataFrame:
     app_rows = app.selectExpr(
         "stack(4, 'employment_placeholder', employment_placeholder, 'zero_income', zero_income, "
         "'null_birth', null_birth, 'null_income_type', null_income_type) AS (check, violations)")
-    parts = [app_rows.select(F.lit(APPLICATIONS).alias("table_name"), "check",
-                             F.col("violations").cast("bigint"))]
+    out = app_rows.select(F.lit(APPLICATIONS).alias("table_name"), "check", F.col("violations").cast("bigint"))
     children = ((BUREAU, tables.bureau, "credit_active", BUREAU_STATUSES),
                 (PRIOR, tables.prior, "name_contract_status", PRIOR_STATUSES),
                 (PAYMENTS, tables.payments, None, None))
     for name, df, status_col, statuses in children:
-        orphans = orphan_counts(df, a).agg(F.coalesce(F.sum("orphan_rows"), F.lit(0)).alias("violations"))
-        parts.append(_check(name, "orphan_rows", orphans))
-        parts.append(_check(name, "repeated_rows", _repeated_rows(df)))
-        if status_col:
-            bad = df.agg(F.count_if(~F.coalesce(F.col(status_col).isin(list(statuses)), F.lit(False)))
-                         .alias("violations"))
-            parts.append(_check(name, "status_variants", bad))
-        else:
-            undated = df.agg(F.count_if(F.col("days_instalment").isNull() | F.col("days_entry_payment").isNull())
-                             .alias("violations"))
-            parts.append(_check(name, "undated_rows", undated))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
+        out = out.unionByName(_child_checks(name, df, a, status_col, statuses))
     return out
 
 
@@ -132,7 +140,7 @@ def _orphans(table: str) -> str:
 ORPHAN_CHILD_ROWS_SQL = "\nUNION ALL\n".join(_orphans(t) for t in (BUREAU, PRIOR, PAYMENTS))
 
 
-def _child_checks(table: str, status_col: str | None, statuses: tuple[str, ...] | None) -> str:
+def _child_checks_sql(table: str, status_col: str | None, statuses: tuple[str, ...] | None) -> str:
     parts = [
         f"SELECT '{table}' AS table_name, 'orphan_rows' AS check, count(*)::BIGINT AS violations FROM {table} "
         f"WHERE SK_ID_CURR NOT IN (SELECT SK_ID_CURR FROM loan_applications)",
@@ -156,9 +164,9 @@ STAGING_QUALITY_CHECKS_SQL = "\nUNION ALL\n".join([
     f"SELECT '{APPLICATIONS}', 'null_birth', count(*) FILTER (WHERE DAYS_BIRTH IS NULL)::BIGINT FROM loan_applications",
     f"SELECT '{APPLICATIONS}', 'null_income_type', count(*) FILTER (WHERE NAME_INCOME_TYPE IS NULL)::BIGINT "
     f"FROM loan_applications",
-    _child_checks(BUREAU, "CREDIT_ACTIVE", BUREAU_STATUSES),
-    _child_checks(PRIOR, "NAME_CONTRACT_STATUS", PRIOR_STATUSES),
-    _child_checks(PAYMENTS, None, None),
+    _child_checks_sql(BUREAU, "CREDIT_ACTIVE", BUREAU_STATUSES),
+    _child_checks_sql(PRIOR, "NAME_CONTRACT_STATUS", PRIOR_STATUSES),
+    _child_checks_sql(PAYMENTS, None, None),
 ])
 
 PROFILE_VALIDATION_SQL = f"""
