@@ -30,11 +30,18 @@ LAST_BUCKET = 60
 
 
 def payment_horizon(payments: DataFrame, days: int = BUCKET_DAYS, lo: int = FIRST_BUCKET,
-                    hi: int = LAST_BUCKET) -> DataFrame:
-    """Dated payments due ``lo`` to ``hi`` buckets away, inclusive, in real division."""
+                    hi: int = LAST_BUCKET, mode: str = "half_even") -> DataFrame:
+    """Dated payments due ``lo`` to ``hi`` buckets away, inclusive.
+
+    The distance is a real quotient, or a whole-month quotient with
+    ``mode="floor"`` (the reading for integer day offsets).
+    """
     due = F.col("days_instalment")
     months = F.abs(due) / F.lit(float(days))
     lo_days, hi_days = float(lo * days), float(hi * days)
+    if mode == "floor":
+        months = F.floor(months)
+        hi_days = float((hi + 1) * days)
     prunable = ((due >= -hi_days) & (due <= -lo_days)) | ((due >= lo_days) & (due <= hi_days))
     return dated_payments(payments).where(prunable & months.between(float(lo), float(hi)))
 
@@ -50,7 +57,7 @@ def month_bucket(days: int = BUCKET_DAYS, mode: str = "half_even") -> Column:
 def bucket_counts(payments: DataFrame, *keys: Column | str, days: int = BUCKET_DAYS,
                   lo: int = FIRST_BUCKET, hi: int = LAST_BUCKET, mode: str = "half_even") -> DataFrame:
     """Payments and late payments per bucket (and optional extra keys), unrounded."""
-    return (payment_horizon(payments, days, lo, hi)
+    return (payment_horizon(payments, days, lo, hi, mode)
             .groupBy(*keys, month_bucket(days, mode).alias("month_bucket"))
             .agg(F.count(F.lit(1)).alias("total_payments"),
                  F.count_if(late_flag()).alias("late_payments")))

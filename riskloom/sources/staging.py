@@ -70,8 +70,13 @@ def csv_ingest(spark: SparkSession, path: str) -> DataFrame:
     """Read a CSV extract with a header, inferred types and doubled-quote escaping.
 
     Missing-value tokens become NULL and a NaN double becomes NULL, since
-    ``NaN > 5`` is true in Spark.
+    ``NaN > 5`` is true in Spark.  Spark renames header names that differ
+    only in case, so the raw header line is checked for such collisions
+    first.
     """
+    header = spark.read.csv(path, header=False, escape='"').first()
+    if header is not None:
+        check_names([str(v) for v in header])
     df = spark.read.csv(path, header=True, inferSchema=True, escape='"', multiLine=False)
     cleaned = []
     for field in df.schema.fields:
@@ -89,13 +94,18 @@ def read_extract(spark: SparkSession, path: str) -> DataFrame:
     return csv_ingest(spark, path) if path.lower().endswith(".csv") else spark.read.parquet(path)
 
 
-def normalize_columns(df: DataFrame) -> DataFrame:
-    """Lower-case every column name; raise ``ValueError`` if two names then collide."""
-    lowered = [c.lower() for c in df.columns]
+def check_names(names: Sequence[str]) -> list[str]:
+    """Lower-cased names; raise ``ValueError`` if two of them collide."""
+    lowered = [c.lower() for c in names]
     clashes = sorted({n for n in lowered if lowered.count(n) > 1})
     if clashes:
         raise ValueError(f"column names collide after lower-casing: {clashes}")
-    return df.toDF(*lowered)
+    return lowered
+
+
+def normalize_columns(df: DataFrame) -> DataFrame:
+    """Lower-case every column name; raise ``ValueError`` if two names then collide."""
+    return df.toDF(*check_names(df.columns))
 
 
 def typed(df: DataFrame, types: Sequence[tuple[str, str]]) -> DataFrame:

@@ -94,3 +94,62 @@ def test_repartitioning_changes_no_result(spark, sf001):
     b = profile.risk_summary(shuffled)
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
     assert a.where(F.col("late_payments") > F.col("total_installments")).count() == 0
+
+
+# Worked profile cases: (id, days_birth, days_employed, credit, income, overdue days per bureau row,
+# refused rows, (late, paid)) -> (age, age_group, years, DTI, late %, tier, EL).
+PROFILE_CASES = [
+    (1, -10949, -364, 300000, 100000, None, None, None, (29, "Under 30", 0, 3.00, None, "Low Risk", None)),
+    (2, -10950, 365243, 500400, 100000, None, None, (0, 2), (30, "30-44", 0, 5.00, 0.0, "Medium Risk", 0.0)),
+    (3, -16424, -365, 500500, 100000, None, None, None, (44, "30-44", 1, 5.01, None, "High Risk", None)),
+    (4, -16425, None, 500, 0, None, None, (1, 18), (45, "45-59", None, None, 6.0, "Low Risk", 13.0)),
+    (5, -21899, -3650, 100000, 100000, (60, 0), 2, (5, 8), (59, "45-59", 10, 1.00, 63.0, "Medium Risk", 28125.0)),
+    (6, -21900, -3650, 100000, 100000, (61, 0), None, None, (60, "60+", 10, 1.00, None, "High Risk", None)),
+    (7, None, -3650, 100000, 100000, None, 3, None, (None, "60+", 10, 1.00, None, "High Risk", None)),
+    (8, -14600, -3650, 100000, 100000, None, None, (6, 8), (40, "30-44", 10, 1.00, 75.0, "High Risk", 33750.0)),
+    (9, -14600, -3650, 100000, 100000, (10, 0), 0, (2, 16), (40, "30-44", 10, 1.00, 13.0, "Low Risk", 5625.0)),
+    (10, -14600, -3650, 100000, 100000, (11, 0), None, None, (40, "30-44", 10, 1.00, None, "Medium Risk", None)),
+    (11, -14600, -3650, 100000, 100000, None, 1, None, (40, "30-44", 10, 1.00, None, "Medium Risk", None)),
+    (12, -14600, -3650, 100000, 100000, None, None, (3, 3), (40, "30-44", 10, 1.00, 100.0, "Medium Risk", 45000.0)),
+]
+
+
+def test_worked_profile_cases(spark):
+    apps, bureau, prior, pay = [], [], [], []
+    for cid, birth, employed, credit, income, overdue, refused, paid, _ in PROFILE_CASES:
+        apps.append({"sk_id_curr": cid, "days_birth": birth, "days_employed": employed,
+                     "amt_credit": float(credit), "amt_income_total": float(income)})
+        for j, days in enumerate(overdue or ()):
+            bureau.append({"sk_id_curr": cid, "sk_id_bureau": cid * 10 + j, "credit_day_overdue": days})
+        if refused is not None:
+            for j in range(max(refused, 1)):
+                status = "Refused" if j < refused else "Approved"
+                prior.append({"sk_id_curr": cid, "sk_id_prev": cid * 10 + j, "name_contract_status": status})
+        if paid:
+            late, total = paid
+            for j in range(total):
+                due = -200.0 - j
+                pay.append({"sk_id_curr": cid, "sk_id_prev": cid, "days_instalment": due,
+                            "days_entry_payment": due + (3.0 if j < late else 0.0), "amt_payment": 1.0})
+    # A payment without a paid day and an orphan child row change nothing.
+    pay.append({"sk_id_curr": 8, "sk_id_prev": 8, "days_instalment": -5.0, "days_entry_payment": None})
+    bureau.append({"sk_id_curr": 999, "sk_id_bureau": 1, "credit_day_overdue": 500})
+    t = make_tables(spark, apps, bureau=bureau, prior=prior, pay=pay)
+    got = {r.customer_id: r for r in profile.risk_summary(t).collect()}
+    assert set(got) == {c[0] for c in PROFILE_CASES}
+    for cid, *_, expected in PROFILE_CASES:
+        r = got[cid]
+        assert (r.age_years, r.age_group, r.years_employed, r.debt_to_income_ratio, r.late_payment_rate_pct,
+                r.risk_tier, r.expected_loss) == expected, cid
+
+
+def test_month_buckets_in_both_readings(spark):
+    days = [-29, -30, -44, -45, -75, -76, -105, -1785, -1800, -1801, 45]
+    as_double = [None, 1, 1, 2, 2, 3, 4, 60, 60, None, 2]
+    as_whole = [None, 1, 1, 1, 2, 2, 3, 59, 60, 60, 1]
+    for mode, expected in (("half_even", as_double), ("floor", as_whole)):
+        for d, bucket in zip(days, expected):
+            pay = [{"sk_id_prev": 1, "sk_id_curr": 1, "days_instalment": float(d), "days_entry_payment": float(d)}]
+            t = make_tables(spark, [{"sk_id_curr": 1}], pay=pay)
+            got = [r.month_bucket for r in trend.payment_trend(t.payments, mode=mode).collect()]
+            assert got == ([] if bucket is None else [bucket]), (mode, d)

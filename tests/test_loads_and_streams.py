@@ -87,3 +87,32 @@ def test_incremental_refresh_equals_full_build(spark, sf001, tmp_path):
     full = rows_of(profile.risk_summary(t))
     assert rows_of(merged) == full
     assert rows_of(rerun) == full
+
+
+def test_csv_extract_is_staged_with_types_and_null_tokens(spark, tmp_path):
+    # Made-up extract: upper-case headers, reordered and extra columns, an empty number, an NA token,
+    # a quoted field with a comma and a doubled quote, and a day offset written as -30.0.
+    src = tmp_path / "bureau.csv"
+    src.write_text(
+        "CREDIT_TYPE,SK_ID_BUREAU,SK_ID_CURR,CREDIT_ACTIVE,CREDIT_CURRENCY,DAYS_CREDIT,CREDIT_DAY_OVERDUE,"
+        "DAYS_CREDIT_ENDDATE,AMT_CREDIT_SUM,AMT_CREDIT_SUM_DEBT,AMT_CREDIT_SUM_OVERDUE,EXTRA_NOTE\n"
+        '"Loan, ""special""",1,100,Active,currency 1,-300,0,-30.0,,NA,0.0,x\n'
+        "Credit card,2,101,Closed,currency 2,-20,5,,1000.5,10.0,0.0,NA\n")
+    out = str(tmp_path / "staging")
+    staged = staging.stage_extract(spark, str(src), "bureau_credits", out)
+    rows = {r.sk_id_bureau: r for r in staged.collect()}
+    types = dict(staged.dtypes)
+    again = staging.stage_extract(spark, str(src), "bureau_credits", out)
+    assert again.count() == 2
+    assert rows[1].credit_type == 'Loan, "special"' and rows[1].amt_credit_sum is None
+    assert rows[1].amt_credit_sum_debt is None and rows[1].days_credit_enddate == -30.0
+    assert rows[2].extra_note is None and rows[2].amt_credit_sum == 1000.5
+    assert types["sk_id_curr"] == "bigint" and types["days_credit_enddate"] == "double"
+
+
+def test_colliding_csv_headers_fail_before_writing(spark, tmp_path):
+    src = tmp_path / "apps.csv"
+    src.write_text("SK_ID_CURR,sk_id_curr\n1,2\n")
+    with pytest.raises(ValueError):
+        staging.stage_extract(spark, str(src), "loan_applications", str(tmp_path / "out"))
+    assert not (tmp_path / "out").exists()
