@@ -424,3 +424,41 @@ SELECT s.income_segment, s.total_segment_expected_loss AS segment_expected_loss,
        coalesce(c.el, 0)::DOUBLE AS customer_expected_loss, coalesce(c.no_el, 0)::BIGINT AS customers_without_el,
        (coalesce(c.el, 0) - s.total_segment_expected_loss)::DOUBLE AS difference
 FROM s LEFT JOIN c ON s.income_segment = c.income_type""")
+
+
+def bureau_exposure_by_credit_type(bureau: DataFrame, profile: DataFrame) -> DataFrame:
+    """Bureau credits, active credits, active exposure and overdue amount per credit type, currency and tier.
+
+    Bureau rows are first reduced to (applicant, credit type, currency); the
+    reduced rows take the applicant's risk tier from the profile (NULL for
+    applicants without a profile row) and are summed per group.  Active
+    means the status is exactly 'Active'; money is rounded to whole units.
+    """
+    active = F.col("credit_active") == "Active"
+    per_applicant = (bureau.groupBy(F.col("sk_id_curr").cast("bigint").alias("customer_id"), "credit_type",
+                                    "credit_currency")
+                     .agg(F.count(F.lit(1)).alias("_n"), F.count_if(active).alias("_active"),
+                          F.sum(F.when(active, F.col("amt_credit_sum"))).alias("_exposure"),
+                          F.sum("amt_credit_sum_overdue").alias("_overdue")))
+    tiers = profile.select("customer_id", "risk_tier")
+    g = (per_applicant.join(tiers, "customer_id", "left")
+         .groupBy("credit_type", "credit_currency", "risk_tier")
+         .agg(F.sum("_n").cast("bigint").alias("bureau_credits"), F.sum("_active").cast("bigint").alias("active_credits"),
+              F.sum("_exposure").alias("_e"), F.sum("_overdue").alias("_o")))
+    return (g.select("credit_type", "credit_currency", "risk_tier", "bureau_credits", "active_credits",
+                     F.coalesce(rnd("_e", 0), F.lit(0.0)).alias("active_exposure"),
+                     F.coalesce(rnd("_o", 0), F.lit(0.0)).alias("overdue_amount"))
+            .orderBy(F.col("credit_type").asc_nulls_first(), F.col("credit_currency").asc_nulls_first(),
+                     F.col("risk_tier").asc_nulls_first()))
+
+
+BUREAU_EXPOSURE_BY_CREDIT_TYPE_SQL = _over_profile(f"""
+, b AS (SELECT SK_ID_CURR, CREDIT_TYPE, CREDIT_CURRENCY, count(*) AS n,
+               count(*) FILTER (WHERE CREDIT_ACTIVE = 'Active') AS act,
+               sum(AMT_CREDIT_SUM) FILTER (WHERE CREDIT_ACTIVE = 'Active') AS e, sum(AMT_CREDIT_SUM_OVERDUE) AS o
+        FROM bureau_credits GROUP BY 1, 2, 3)
+SELECT b.CREDIT_TYPE AS credit_type, b.CREDIT_CURRENCY AS credit_currency, p.risk_tier,
+       sum(n)::BIGINT AS bureau_credits, sum(act)::BIGINT AS active_credits,
+       coalesce({R('sum(e)', 0)}, 0) AS active_exposure, coalesce({R('sum(o)', 0)}, 0) AS overdue_amount
+FROM b LEFT JOIN profile p ON b.SK_ID_CURR = p.customer_id
+GROUP BY 1, 2, 3""")

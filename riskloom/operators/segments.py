@@ -178,3 +178,36 @@ SELECT '{name}' AS dimension, segment, total_customers::BIGINT AS total_customer
          AS total_segment_expected_loss
 FROM ({_segment_sql(src)}) WHERE total_customers > {MIN_SEGMENT_SIZE} AND segment IS NOT NULL"""
                                                     for name, src in EL_DIMENSIONS)
+
+
+def refusal_rate_by_segment(prior: DataFrame, applications: DataFrame) -> DataFrame:
+    """Share of earlier applications refused, per applicant income segment and earlier contract type.
+
+    Earlier applications are first reduced to (applicant, contract type), so
+    an applicant with many earlier applications reaches the join as a few
+    rows; applicants missing from the applications get a NULL segment.
+    Refusals are rows whose status is exactly 'Refused'.
+    """
+    per_applicant = (prior.groupBy(F.col("sk_id_curr").cast("bigint").alias("sk_id_curr"),
+                                   F.col("name_contract_type").alias("prior_contract_type"))
+                     .agg(F.count(F.lit(1)).alias("_apps"),
+                          F.count_if(F.col("name_contract_status") == "Refused").alias("_refused")))
+    segs = applications.select(F.col("sk_id_curr").cast("bigint").alias("sk_id_curr"),
+                               F.col("name_income_type").alias("income_segment"))
+    g = (per_applicant.join(segs, "sk_id_curr", "left")
+         .groupBy("income_segment", "prior_contract_type")
+         .agg(F.sum("_apps").cast("bigint").alias("prior_applications"),
+              F.sum("_refused").cast("bigint").alias("refusals")))
+    return (g.select("income_segment", "prior_contract_type", "prior_applications", "refusals",
+                     rnd(F.try_divide(F.col("refusals").cast("double") * F.lit(100.0),
+                                      F.col("prior_applications").cast("double")), 2).alias("refusal_pct"))
+            .orderBy(F.col("income_segment").asc_nulls_first(), F.col("prior_contract_type").asc_nulls_first()))
+
+
+REFUSAL_RATE_BY_SEGMENT_SQL = f"""
+SELECT a.NAME_INCOME_TYPE AS income_segment, p.NAME_CONTRACT_TYPE AS prior_contract_type,
+       count(*)::BIGINT AS prior_applications,
+       count(*) FILTER (WHERE p.NAME_CONTRACT_STATUS = 'Refused')::BIGINT AS refusals,
+       {R("100.0 * count(*) FILTER (WHERE p.NAME_CONTRACT_STATUS = 'Refused') / count(*)", 2)} AS refusal_pct
+FROM prior_applications p LEFT JOIN loan_applications a ON p.SK_ID_CURR = a.SK_ID_CURR
+GROUP BY 1, 2"""

@@ -161,3 +161,38 @@ SELECT month_bucket, late_rate_pct,
        {R('avg(late_rate_pct) OVER (ORDER BY month_bucket RANGE BETWEEN CURRENT ROW AND 2 FOLLOWING)', 2)}
          AS rolling_late_rate_pct
 FROM t"""
+
+
+# Lateness bands of a paid installment, in days after the due day: (label, lowest, highest).
+LATENESS_BANDS = (("late_1_30", 1, 30), ("late_31_60", 31, 60), ("late_61_90", 61, 90))
+
+
+def late_payment_severity(payments: DataFrame, days: int = BUCKET_DAYS) -> DataFrame:
+    """Per due bucket, payments split by how many days after the due day they were paid.
+
+    Shows whether lateness deepens in older buckets: on time (on or before
+    the due day), 1-30, 31-60, 61-90 and over 90 days late, and the share
+    paid more than 60 days late.  One aggregate over the qualifying rows.
+    """
+    late_by = F.col("days_entry_payment") - F.col("days_instalment")
+    aggs = [F.count(F.lit(1)).alias("total_payments"), F.count_if(late_by <= 0).alias("on_time")]
+    aggs += [F.count_if(late_by.between(lo, hi)).alias(name) for name, lo, hi in LATENESS_BANDS]
+    aggs += [F.count_if(late_by > LATENESS_BANDS[-1][2]).alias("late_over_90"),
+             F.count_if(late_by > 60).alias("_severe")]
+    g = payment_horizon(payments, days).groupBy(month_bucket(days).alias("month_bucket")).agg(*aggs)
+    return (g.select("month_bucket", "total_payments", "on_time", *[b[0] for b in LATENESS_BANDS], "late_over_90",
+                     rnd(F.try_divide(F.col("_severe").cast("double") * F.lit(100.0),
+                                      F.col("total_payments").cast("double")), 2).alias("severe_late_pct"))
+            .orderBy("month_bucket"))
+
+
+LATE_PAYMENT_SEVERITY_SQL = f"""
+WITH p AS (SELECT round_even(abs(DAYS_INSTALMENT) / 30, 0)::INTEGER AS month_bucket,
+                  DAYS_ENTRY_PAYMENT - DAYS_INSTALMENT AS late_by {_QUALIFYING})
+SELECT month_bucket, count(*)::BIGINT AS total_payments, count(*) FILTER (WHERE late_by <= 0)::BIGINT AS on_time,
+       count(*) FILTER (WHERE late_by BETWEEN 1 AND 30)::BIGINT AS late_1_30,
+       count(*) FILTER (WHERE late_by BETWEEN 31 AND 60)::BIGINT AS late_31_60,
+       count(*) FILTER (WHERE late_by BETWEEN 61 AND 90)::BIGINT AS late_61_90,
+       count(*) FILTER (WHERE late_by > 90)::BIGINT AS late_over_90,
+       {PCT('count(*) FILTER (WHERE late_by > 60)', 'count(*)')} AS severe_late_pct
+FROM p GROUP BY 1"""

@@ -340,3 +340,17 @@ def streaming_default_rate_by_income_type(spark: SparkSession, folder: str) -> D
     stream = streams.open_stream(spark, folder, schema, name_pattern=f"{APPLICATIONS}.parquet")
     streams.run_to_end(streams.start_default_rates(stream, f"{work}/table", f"{work}/checkpoint"))
     return streams.read_default_rates(spark, f"{work}/table")
+
+
+# Further reports in the same domain.
+def late_payment_severity(spark: SparkSession, folder: str) -> DataFrame:
+    return trend.late_payment_severity(tables(spark, folder).payments)
+
+
+def refusal_rate_by_segment(spark: SparkSession, folder: str) -> DataFrame:
+    t = tables(spark, folder)
+    return segments.refusal_rate_by_segment(t.prior, t.applications)
+
+
+def bureau_exposure_by_credit_type(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.bureau_exposure_by_credit_type(tables(spark, folder).bureau, profile_table(spark, folder))

@@ -64,6 +64,9 @@ CASES = [
     (jobs.streaming_payment_features, features.PAYMENT_FEATURES_SQL),
     (jobs.streaming_payment_trend, trend.PAYMENT_TREND_SQL),
     (jobs.streaming_default_rate_by_income_type, reports.DEFAULT_RATE_BY_INCOME_TYPE_SQL),
+    (jobs.late_payment_severity, trend.LATE_PAYMENT_SEVERITY_SQL),
+    (jobs.refusal_rate_by_segment, segments.REFUSAL_RATE_BY_SEGMENT_SQL),
+    (jobs.bureau_exposure_by_credit_type, reports.BUREAU_EXPOSURE_BY_CREDIT_TYPE_SQL),
 ]
 
 
