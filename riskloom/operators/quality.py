@@ -131,6 +131,15 @@ def profile_validation(profile: DataFrame, applications: DataFrame) -> DataFrame
         "check", F.col("violations").cast("bigint"))
 
 
+def write_profile_status(report: DataFrame, path: str) -> str:
+    """Write ``publishable`` or ``not publishable`` at ``path`` from a validation report; return it."""
+    bad = report.agg(F.coalesce(F.sum(F.when(F.col("violations") > 0, 1)), F.lit(0)).alias("n"))
+    status = bad.select(F.when(F.col("n") == 0, F.lit("publishable")).otherwise(F.lit("not publishable"))
+                        .alias("value"))
+    status.coalesce(1).write.mode("overwrite").text(path)
+    return report.sparkSession.read.text(path).first().value
+
+
 # Reference SQL (DuckDB over the raw tables) for the quality reports.
 def _orphans(table: str) -> str:
     return (f"SELECT '{table}' AS source_table, SK_ID_CURR::BIGINT AS sk_id_curr, count(*)::BIGINT AS orphan_rows "

@@ -214,16 +214,17 @@ _SCORES = f"""
 t AS (SELECT *, character + capacity + capital + collateral + conditions AS total FROM s)"""
 
 
-def _scores_sql(select: str) -> str:
+def scores_sql(select: str) -> str:
+    """Reference SQL over the profile with the five-C and weighted scores as table ``t``."""
     return f"WITH profile AS ({RISK_SUMMARY_SQL}){_SCORES}\n{select}"
 
 
-WEIGHTED_RISK_SCORE_SQL = _scores_sql(f"SELECT customer_id, {R('weighted', 2)} AS risk_score FROM t")
+WEIGHTED_RISK_SCORE_SQL = scores_sql(f"SELECT customer_id, {R('weighted', 2)} AS risk_score FROM t")
 
-FIVE_C_SCORECARD_SQL = _scores_sql(
+FIVE_C_SCORECARD_SQL = scores_sql(
     "SELECT customer_id, " + ", ".join(f"{R(c, 2)} AS {c}" for c in FIVE_CS) + f", {R('total', 2)} AS total_score FROM t")
 
-FIVE_C_PROFILE_SQL = _scores_sql(
+FIVE_C_PROFILE_SQL = scores_sql(
     ", g AS (SELECT 'All' AS scope, count(*) AS customers, "
     + ", ".join(f"avg({c}) AS m_{c}" for c in FIVE_CS) + " FROM t UNION ALL SELECT risk_tier, count(*), "
     + ", ".join(f"avg({c})" for c in FIVE_CS) + " FROM t GROUP BY risk_tier)\n"
@@ -247,15 +248,15 @@ FROM (SELECT c.cutoff,
       FROM t, (SELECT {cutoff} AS cutoff) c GROUP BY c.cutoff) x"""
 
 
-SCORECARD_ACCURACY_SQL = _scores_sql(
+SCORECARD_ACCURACY_SQL = scores_sql(
     "SELECT tp, fp, tn, fn, accuracy, precision, recall FROM (" + _confusion_sql("50.0") + ")")
 
-SCORECARD_CUTOFF_SWEEP_SQL = _scores_sql(
+SCORECARD_CUTOFF_SWEEP_SQL = scores_sql(
     ", cuts AS (SELECT range::DOUBLE AS cutoff FROM range(0, 101, 5))\n"
     + _confusion_sql("c2.cutoff").replace("(SELECT c2.cutoff AS cutoff) c", "cuts c").replace(
         "SELECT c2.cutoff::DOUBLE AS cutoff", "SELECT cutoff::DOUBLE AS cutoff"))
 
-SCORE_BAND_DEFAULT_RATES_SQL = _scores_sql(f"""
+SCORE_BAND_DEFAULT_RATES_SQL = scores_sql(f"""
 , b AS (SELECT defaulted, {R('weighted', 2)} AS score FROM t)
 SELECT least(floor(score / 10) * 10, 90)::INTEGER AS band, count(*)::BIGINT AS customers,
        sum(defaulted)::BIGINT AS defaults, {PCT('sum(defaulted)', 'count(*)')} AS default_pct,

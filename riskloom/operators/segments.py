@@ -137,7 +137,7 @@ def segment_expected_loss_by_dimension(applications: DataFrame,
             .orderBy("dimension", F.col("total_segment_expected_loss").desc(), "segment"))
 
 
-def _segment_sql(column: str, size_above: int = MIN_SEGMENT_SIZE) -> str:
+def _segment_sql(column: str) -> str:
     return f"""
 SELECT {column} AS segment, count(*) AS total_customers, sum(TARGET) AS total_defaults,
        {R('avg(TARGET)', 4)} AS pd, {R('avg(AMT_CREDIT)', 0)} AS ead

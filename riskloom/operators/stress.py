@@ -22,7 +22,7 @@ from riskloom.functions.joins import join_dimension
 from riskloom.functions.numeric import rnd, round_decimal
 from riskloom.functions.sqltext import R
 from riskloom.operators.profile import RISK_SUMMARY_SQL
-from riskloom.operators.scoring import DEFAULT_CUTOFF, FIVE_CS, _scores_sql
+from riskloom.operators.scoring import DEFAULT_CUTOFF, FIVE_CS, scores_sql
 
 DEFAULT_LGD = 0.45
 # Stress grid: default-rate multipliers and loss-given-default values.
@@ -139,7 +139,7 @@ SELECT model.income_type, grid.pd_multiplier, grid.lgd,
        round(sum({_STRESSED}), 0)::DOUBLE AS segment_expected_loss
 FROM model, grid GROUP BY model.income_type, grid.pd_multiplier, grid.lgd"""
 
-WHAT_IF_STRESS_SQL = _scores_sql(f"""
+WHAT_IF_STRESS_SQL = scores_sql(f"""
 , lv AS (SELECT unnest([{', '.join(str(s) for s in STRESS_LEVELS)}])::DOUBLE AS s),
 x AS (SELECT lv.s, {' + '.join(f'least({c} * (1 + lv.s), 20)' for c in FIVE_CS)} AS total FROM t, lv)
 SELECT s AS stress_level, {R('avg(total)', 2)} AS avg_total_score,

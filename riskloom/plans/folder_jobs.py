@@ -254,9 +254,16 @@ def orphan_child_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def profile_validation(spark: SparkSession, folder: str) -> DataFrame:
-    """Invariant counts of the published profile, written next to it."""
+    """Invariant counts of the published profile, written next to it with a publishable flag.
+
+    ``profile_status`` beside the profile holds ``publishable`` when every
+    count is 0 and ``not publishable`` otherwise; reports can check it first.
+    """
+    out = _folder(spark, folder, "profile")
     report = quality.profile_validation(profile_table(spark, folder), tables(spark, folder).applications)
-    return publish_table(report, f"{_folder(spark, folder, 'profile')}/profile_validation")
+    written = publish_table(report, f"{out}/profile_validation")
+    quality.write_profile_status(written, f"{out}/profile_status")
+    return written
 
 
 # Loads and hand-over.

@@ -118,3 +118,11 @@ def test_weight_fit_ranks_defaulters_at_least_as_well(spark, profile):
         return [(r.s, r.defaulted) for r in profile.select(expr.alias("s"), "defaulted").collect()]
 
     assert _auc(scored(fitted.items())) >= _auc(scored(scoring.SCORE_FACTORS)) - 0.005
+
+
+def test_validation_marks_the_profile(spark, sf001, tmp_path):
+    from riskloom.operators.quality import write_profile_status
+    clean = jobs.profile_validation(spark, sf001)
+    assert write_profile_status(clean, str(tmp_path / "ok")) == "publishable"
+    broken = clean.withColumn("violations", F.when(F.col("check") == "missing_tier", F.lit(2)).otherwise(F.col("violations")))
+    assert write_profile_status(broken, str(tmp_path / "bad")) == "not publishable"
