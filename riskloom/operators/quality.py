@@ -74,11 +74,11 @@ def _child_checks(name: str, df: DataFrame, applications: DataFrame, status_col:
                          F.coalesce(F.sum(F.when(bad, F.col("_copies"))), F.lit(0)).alias(third))
     per_key = grouped.groupBy(F.col(KEY).cast("bigint").alias(KEY)).agg(F.sum("_copies").alias("_rows"))
     orphans = (per_key.join(_applicant_keys(applications), KEY, "left_anti")
-               .agg(F.coalesce(F.sum("_rows"), F.lit(0)).alias("orphan_rows")))
-    wide = orphans.crossJoin(counts)
-    long = wide.selectExpr(f"stack(3, 'orphan_rows', orphan_rows, 'repeated_rows', repeated_rows, "
-                           f"'{third}', {third}) AS (check, violations)")
-    return long.select(F.lit(name).alias("table_name"), "check", F.col("violations").cast("bigint"))
+               .agg(F.coalesce(F.sum("_rows"), F.lit(0)).alias("violations"))
+               .select(F.lit("orphan_rows").alias("check"), "violations"))
+    others = counts.selectExpr(f"stack(2, 'repeated_rows', repeated_rows, '{third}', {third}) AS (check, violations)")
+    return (orphans.unionByName(others)
+            .select(F.lit(name).alias("table_name"), "check", F.col("violations").cast("bigint")))
 
 
 def staging_quality_checks(tables: LendingTables) -> DataFrame:
@@ -122,13 +122,14 @@ def profile_validation(profile: DataFrame, applications: DataFrame) -> DataFrame
         F.count_if(F.col("expected_loss").isNotNull() & (F.col("total_installments") == 0))
         .alias("el_without_payments"),
         F.count_if(F.col("expected_loss") < 0).alias("negative_expected_loss"))
-    n = applications.agg(F.count(F.lit(1)).alias("_apps"))
-    wide = p.crossJoin(n).select(
-        F.abs(F.col("_rows") - F.col("_apps")).alias("row_count_difference"),
-        (F.col("_rows") - F.col("_distinct")).alias("duplicate_customers"), *PROFILE_CHECKS[2:])
-    entries = ", ".join(f"'{c}', {c}" for c in PROFILE_CHECKS)
-    return wide.selectExpr(f"stack({len(PROFILE_CHECKS)}, {entries}) AS (check, violations)").select(
-        "check", F.col("violations").cast("bigint"))
+    checks = p.select((F.col("_rows") - F.col("_distinct")).alias("duplicate_customers"), *PROFILE_CHECKS[2:])
+    entries = ", ".join(f"'{c}', {c}" for c in PROFILE_CHECKS[1:])
+    rest = checks.selectExpr(f"stack({len(PROFILE_CHECKS) - 1}, {entries}) AS (check, violations)")
+    # Each profile row adds 1 and each application row subtracts 1, so |sum| is the difference.
+    sizes = (profile.select(F.lit(1).alias("_sign")).unionByName(applications.select(F.lit(-1).alias("_sign")))
+             .agg(F.abs(F.sum("_sign")).alias("violations"))
+             .select(F.lit("row_count_difference").alias("check"), "violations"))
+    return sizes.unionByName(rest).select("check", F.col("violations").cast("bigint"))
 
 
 def write_profile_status(report: DataFrame, path: str) -> str:

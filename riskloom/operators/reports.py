@@ -167,7 +167,8 @@ def decomposition_tree(profile: DataFrame,
     """Customer EL split level by level along ``path`` with each node's share of its parent.
 
     ``rollup`` yields every node in one aggregate; each node then finds its
-    parent with a NULL-safe join on the node table (one row per node).
+    parent by an equi-join on (level, parent path) with NULL-safe keys
+    against the node table, which holds one row per node.
     """
     depth = len(path)
     g = (profile.rollup(*path)
@@ -178,14 +179,15 @@ def decomposition_tree(profile: DataFrame,
     for i in range(depth):
         level = level - F.col("_gid").bitwiseAND(F.lit(1 << (depth - 1 - i))).cast("boolean").cast("int")
     nodes = g.withColumn("level", level.cast("int")).drop("_gid")
+    # Each node names its parent: the first level-1 path columns, deeper ones rolled up (NULL).
+    keyed = nodes.select("*", *[F.when(F.col("level") - 1 > i, F.col(c)).alias(f"_k_{c}")
+                                for i, c in enumerate(path)])
     parents = nodes.select(*[F.col(c).alias(f"_p_{c}") for c in path],
-                           F.col("level").alias("_p_level"), F.col("total_expected_loss").alias("_p_total"))
-    cond = F.col("_p_level") == F.col("level") - 1
-    for i, c in enumerate(path):
-        # The parent keeps the first level-1 columns; deeper ones are rolled up (NULL).
-        same = F.col(f"_p_{c}").eqNullSafe(F.col(c))
-        cond = cond & F.when(F.col("_p_level") > i, same).otherwise(F.col(f"_p_{c}").isNull())
-    joined = nodes.join(parents, cond, "left")
+                           (F.col("level") + 1).alias("_child_level"), F.col("total_expected_loss").alias("_p_total"))
+    cond = F.col("level") == F.col("_child_level")
+    for c in path:
+        cond = cond & F.col(f"_k_{c}").eqNullSafe(F.col(f"_p_{c}"))
+    joined = keyed.join(parents, cond, "left")
     return (joined.select("level", *path, "customers", "total_expected_loss",
                           pct("total_expected_loss", "_p_total").alias("share_of_parent_pct"))
             .orderBy("level", *[F.col(c).asc_nulls_first() for c in path]))

@@ -7,8 +7,8 @@ the grid to the unit.
 
 The grid does not multiply the applicants by 25 scenarios: exposure is first
 summed per distinct PD (PD has 4 decimals in [0, 1], so there are at most
-10,001 such rows whatever the portfolio size), and only that table meets the
-broadcast 25-row scenario grid.
+10,001 such rows whatever the portfolio size), and the 25 cells are then 25
+conditional sums of one aggregate over that table, turned into rows.
 """
 
 from __future__ import annotations
@@ -52,20 +52,21 @@ def expected_loss_model(profile: DataFrame, applications: DataFrame, lgd: float
                          F.col("loan_amount").alias("ead"), product.cast("double").alias("expected_loss"))
 
 
-def _grid(spark) -> DataFrame:
-    rows = [(m, g, SCENARIOS.get((m, g))) for m in PD_MULTIPLIERS for g in LGD_VALUES]
-    return spark.createDataFrame(rows, "pd_multiplier double, lgd double, scenario string")
-
-
 def _stressed(exposure: DataFrame, keys: Sequence[str], out: str) -> DataFrame:
-    grid = F.broadcast(_grid(exposure.sparkSession))
-    stressed_pd = F.least(F.col("pd").cast("decimal(10,4)") * F.col("pd_multiplier").cast("decimal(3,1)"),
-                          F.lit(1).cast("decimal(14,5)"))
-    loss = stressed_pd * F.col("lgd").cast("decimal(3,2)") * F.col("_ead").cast("decimal(18,0)")
-    return (exposure.crossJoin(grid)
-            .groupBy(*keys, "pd_multiplier", "lgd", "scenario")
-            .agg(F.sum(loss).alias("_loss"))
-            .withColumn(out, round_decimal("_loss", 0)).drop("_loss"))
+    """Stressed EL of every grid cell as one conditional sum each, in a single aggregate, then one row per cell."""
+    ead = F.col("_ead").cast("decimal(18,0)")
+    pd_dec = F.col("pd").cast("decimal(10,4)")
+    cells = [(m, g) for m in PD_MULTIPLIERS for g in LGD_VALUES]
+    aggs = []
+    for i, (m, g) in enumerate(cells):
+        stressed_pd = F.least(pd_dec * F.lit(str(m)).cast("decimal(3,1)"), F.lit(1).cast("decimal(14,5)"))
+        aggs.append(F.sum(stressed_pd * F.lit(str(g)).cast("decimal(3,2)") * ead).alias(f"_c{i}"))
+    wide = exposure.groupBy(*keys).agg(*aggs)
+    entries = ", ".join(
+        f"{m}D, {g}D, {repr(SCENARIOS[(m, g)]) if (m, g) in SCENARIOS else 'CAST(NULL AS STRING)'}, _c{i}"
+        for i, (m, g) in enumerate(cells))
+    long = wide.selectExpr(*keys, f"stack({len(cells)}, {entries}) AS (pd_multiplier, lgd, scenario, _loss)")
+    return long.withColumn(out, round_decimal("_loss", 0)).drop("_loss")
 
 
 def _exposure_by_pd(profile: DataFrame, applications: DataFrame, *keys: str) -> DataFrame:
