@@ -19,15 +19,20 @@ bucket, which needs no join back to the distinct values.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from riskloom.functions.joins import join_dimension
+from riskloom.functions.joins import join_dimension, materialize
 from riskloom.operators.profile import RISK_SUMMARY_SQL
 
-# Buckets per segment for the exact ranks.
+# Buckets per segment for the exact ranks: at least this many, more for large segments so that a
+# bucket holds about RANK_BUCKET_VALUES distinct values, at most RANK_MAX_BUCKETS.
 RANK_BUCKETS = 64
+RANK_BUCKET_VALUES = 1_000_000
+RANK_MAX_BUCKETS = 20_000
 # Buckets per segment for the approximate percent rank; the error stays near 1/APPROX_BUCKETS.
 APPROX_BUCKETS = 400
 QUANTILE_ACCURACY = 10_000
@@ -51,13 +56,18 @@ def rows_before(df: DataFrame, seg: str, value: str, descending: bool = False,
     """Exact count of rows of the same segment strictly before each distinct non-NULL value.
 
     Returns one row per distinct (segment, value) with ``_before``.  The
-    order is ascending, or descending with ``descending=True``.
+    order is ascending, or descending with ``descending=True``.  ``buckets``
+    is the least number of buckets per segment; the widest segment raises
+    it so that a bucket holds about ``RANK_BUCKET_VALUES`` distinct values.
     """
     order = -F.col(value) if descending else F.col(value)
-    distinct = (df.where(F.col(value).isNotNull())
-                .groupBy(seg, value).agg(F.count(F.lit(1)).alias("_n"))
-                .withColumn("_o", order.cast("double")))
-    bounds = _bounds(distinct, seg, "_o", buckets, QUANTILE_ACCURACY)
+    # The distinct values are read three times (bounds, buckets, join back), so they are written once.
+    distinct = materialize(df.where(F.col(value).isNotNull())
+                           .groupBy(seg, value).agg(F.count(F.lit(1)).alias("_n"))
+                           .withColumn("_o", order.cast("double")))
+    widest = distinct.groupBy(seg).agg(F.count(F.lit(1)).alias("_values")).agg(F.max("_values")).first()[0] or 0
+    buckets = min(RANK_MAX_BUCKETS, max(buckets, math.ceil(widest / RANK_BUCKET_VALUES)))
+    bounds = _bounds(distinct, seg, "_o", buckets, max(QUANTILE_ACCURACY, 10 * buckets))
     bucketed = join_dimension(distinct, bounds, [seg]).withColumn("_bucket", _bucket_of("_o")).drop("_bounds")
     per_bucket = bucketed.groupBy(seg, "_bucket").agg(F.sum("_n").alias("_bucket_rows"))
     earlier = Window.partitionBy(seg).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
