@@ -67,12 +67,49 @@ def start_payment_features(stream: DataFrame, table: str, checkpoint: str, once:
     return _run(counts.writeStream.outputMode("update").foreachBatch(_changelog_writer(table)), checkpoint, once)
 
 
-def read_payment_features(spark: SparkSession, table: str) -> DataFrame:
-    """Current payment features: the newest row of every applicant in the changelog."""
+_FIGURES = ("total_installments", "late_payments", "paid_sum", "paid_count")
+
+
+def _latest_rows(spark: SparkSession, table: str, snapshots: str | None) -> DataFrame:
+    """Newest additive figures per applicant, with the batch they come from.
+
+    With ``snapshots``, the newest snapshot is read together with only the
+    changelog batches written after it (the batch folders are pruned by
+    their ``batch_id``).
+    """
     log = spark.read.parquet(table)
-    latest = log.groupBy(KEY).agg(F.max_by(F.struct("total_installments", "late_payments", "paid_sum",
-                                                    "paid_count"), "batch_id").alias("_s"))
-    return finish_payment_features(latest.select(KEY, "_s.*"))
+    rows = log.select(KEY, *_FIGURES, "batch_id")
+    top = None
+    if snapshots:
+        try:
+            snap = spark.read.parquet(snapshots)
+            top = snap.agg(F.max("upto")).first()[0]
+        except Exception as exc:  # no snapshot written yet
+            if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
+                raise
+    if top is not None:
+        base = snap.where(F.col("upto") == top).select(KEY, *_FIGURES, "batch_id")
+        rows = base.unionByName(rows.where(F.col("batch_id") > top))
+    return rows.groupBy(KEY).agg(F.max_by(F.struct(*_FIGURES), "batch_id").alias("_s"),
+                                 F.max("batch_id").alias("batch_id")).select(KEY, "_s.*", "batch_id")
+
+
+def read_payment_features(spark: SparkSession, table: str, snapshots: str | None = None) -> DataFrame:
+    """Current payment features: the newest row of every applicant in the changelog."""
+    return finish_payment_features(_latest_rows(spark, table, snapshots))
+
+
+def snapshot_payment_features(spark: SparkSession, table: str, snapshots: str) -> int:
+    """Write the current figures as a new snapshot ``upto=N`` (N = newest batch folded in); return N.
+
+    Later reads start from the newest snapshot, so their cost follows the
+    number of applicants and of newer batches, not the stream's age.
+    Writing the same snapshot again replaces it with the same rows.
+    """
+    current = _latest_rows(spark, table, snapshots)
+    upto = spark.read.parquet(table).agg(F.max("batch_id")).first()[0]
+    current.write.mode("overwrite").parquet(f"{snapshots.rstrip('/')}/upto={upto}")
+    return int(upto)
 
 
 def start_payment_trend(stream: DataFrame, table: str, checkpoint: str, once: bool = True) -> StreamingQuery:

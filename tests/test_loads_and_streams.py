@@ -69,9 +69,12 @@ def test_streams_restart_without_double_counting(spark, tmp_path):
             streams.run_to_end(streams.start_payment_features(stream, tables_out, ck))
             stream = streams.open_stream(spark, str(landing), stream_schema)
             streams.run_to_end(streams.start_payment_trend(stream, trend_out, tck))
+        if part == 1:
+            streams.snapshot_payment_features(spark, tables_out, str(tmp_path / "snap"))
     batch_payments = make_tables(spark, [{"sk_id_curr": 1}], pay=rows).payments
-    assert rows_of(streams.read_payment_features(spark, tables_out)) == rows_of(
-        features.payment_features(batch_payments))
+    expected = rows_of(features.payment_features(batch_payments))
+    assert rows_of(streams.read_payment_features(spark, tables_out)) == expected
+    assert rows_of(streams.read_payment_features(spark, tables_out, str(tmp_path / "snap"))) == expected
     assert rows_of(streams.read_payment_trend(spark, trend_out)) == rows_of(trend.payment_trend(batch_payments))
 
 
