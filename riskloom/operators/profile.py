@@ -50,6 +50,28 @@ def debt_to_income(credit: str = "amt_credit", income: str = "amt_income_total")
     return rnd(safe_div(credit, income), 2)
 
 
+def late_payment_rate(late: str = "late_payments", total: str = "total_installments"):
+    """Late payments as a whole percentage of dated payments; NULL without payments."""
+    return rnd(F.try_divide(F.col(late).cast("double") * F.lit(100.0), F.col(total).cast("double")), 0)
+
+
+def customer_expected_loss(late: str = "late_payments", total: str = "total_installments",
+                           credit: str = "amt_credit", lgd: float = DEFAULT_LGD):
+    """Unrounded late share x LGD x unrounded loan, to whole units; NULL without payments."""
+    share = F.try_divide(F.col(late).cast("double"), F.col(total).cast("double"))
+    return rnd(share * F.lit(float(lgd)) * F.col(credit), 0)
+
+
+def rounded_amounts(df: DataFrame, cols=("amt_credit", "amt_income_total", "amt_annuity")) -> DataFrame:
+    """Replace money columns by their whole-unit values."""
+    return df.withColumns({c: rnd(c, 0) for c in cols})
+
+
+def fill_missing_history(df: DataFrame, cols) -> DataFrame:
+    """Zero-fill history columns left NULL by the left joins (applicants without such rows)."""
+    return df.fillna(0, subset=list(cols))
+
+
 def assemble_profile(applications: DataFrame, bureau: DataFrame, prior: DataFrame,
                      payments: DataFrame, lgd: float = DEFAULT_LGD,
                      rules: TierRules = TierRules()) -> DataFrame:

@@ -163,17 +163,19 @@ def risk_heatmap(profile: DataFrame, rows: str = "education", cols: str = "age_g
 
 
 def decomposition_tree(profile: DataFrame,
-                       path: Sequence[str] = ("risk_tier", "income_type", "education")) -> DataFrame:
-    """Customer EL split level by level along ``path`` with each node's share of its parent.
+                       path: Sequence[str] = ("risk_tier", "income_type", "education"),
+                       measure: str = "expected_loss") -> DataFrame:
+    """A measure (customer EL by default) split level by level along ``path``, with each node's share of its parent.
 
     ``rollup`` yields every node in one aggregate; each node then finds its
     parent by an equi-join on (level, parent path) with NULL-safe keys
     against the node table, which holds one row per node.
     """
     depth = len(path)
+    total = F.coalesce(F.sum(measure), F.lit(0.0)).cast("double")
     g = (profile.rollup(*path)
          .agg(F.grouping_id().alias("_gid"), F.count(F.lit(1)).alias("customers"),
-              _el_sum().alias("total_expected_loss")))
+              total.alias("total_expected_loss")))
     # grouping_id has bit (depth-1-i) set when path[i] is rolled up; level = columns kept.
     level = F.lit(depth)
     for i in range(depth):
@@ -214,12 +216,13 @@ def slice_portfolio(profile: DataFrame, selections: Mapping[str, Sequence[str]])
 
 def cohort_reconciliation(left: DataFrame, right: DataFrame, keys: tuple[str, str] = ("segment", "segment"),
                           counts: Sequence[tuple[str, str]] = (("customers", "customers"),
-                                                               ("defaults", "defaults"))) -> DataFrame:
+                                                               ("defaults", "defaults")),
+                          tol: int = 0) -> DataFrame:
     """Full NULL-safe match of two keyed reports with a status per key.
 
     ``left`` and ``right`` hold one row per key; ``counts`` pairs the columns
-    compared.  Status is ``left_only``, ``right_only``, ``match`` or
-    ``mismatch``.
+    compared, which match when they differ by at most ``tol``.  Status is
+    ``left_only``, ``right_only``, ``match`` or ``mismatch``.
     """
     lk, rk = keys
     lsel = left.select(F.col(lk).alias("_lk"), F.lit(True).alias("_l"),
@@ -229,7 +232,8 @@ def cohort_reconciliation(left: DataFrame, right: DataFrame, keys: tuple[str, st
     j = lsel.join(rsel, lsel["_lk"].eqNullSafe(rsel["_rk"]), "full")
     agree = F.lit(True)
     for a, b in counts:
-        agree = agree & F.col(f"left_{a}").eqNullSafe(F.col(f"right_{b}"))
+        gap = F.abs(F.col(f"left_{a}") - F.col(f"right_{b}"))
+        agree = agree & F.coalesce(gap <= tol, F.col(f"left_{a}").isNull() & F.col(f"right_{b}").isNull())
     status = (F.when(F.col("_r").isNull(), "left_only").when(F.col("_l").isNull(), "right_only")
               .when(agree, "match").otherwise("mismatch"))
     seg = F.when(F.col("_l").isNotNull(), F.col("_lk")).otherwise(F.col("_rk"))

@@ -35,32 +35,48 @@ STRESS_LEVELS = (0.0, 0.1, 0.2, 0.3, 0.4, 0.5)
 MAX_C = 20.0
 
 
+def segment_pd_table(applications: DataFrame, source: str = "name_income_type",
+                     name: str = "income_type") -> DataFrame:
+    """PD to 4 places of every value of an application column, NULL included, no size threshold."""
+    return applications.groupBy(F.col(source).alias(name)).agg(rnd(F.avg("target"), 4).alias("pd"))
+
+
 def income_type_pd(applications: DataFrame) -> DataFrame:
-    """PD to 4 places of every income type, NULL included, no size threshold."""
-    return (applications.groupBy(F.col("name_income_type").alias("income_type"))
-            .agg(rnd(F.avg("target"), 4).alias("pd")))
+    """PD to 4 places of every income type."""
+    return segment_pd_table(applications)
 
 
-def expected_loss_model(profile: DataFrame, applications: DataFrame, lgd: float = DEFAULT_LGD) -> DataFrame:
-    """PD x LGD x EAD per applicant, with PD from its income segment, as an exact product."""
-    seg = income_type_pd(applications)
-    joined = join_dimension(profile.select("customer_id", "income_type", "loan_amount"), seg, ["income_type"],
-                            salt_by=F.col("customer_id"))
+def expected_loss_model(profile: DataFrame, applications: DataFrame, lgd: float = DEFAULT_LGD,
+                        segment: tuple[str, str] = ("income_type", "name_income_type"),
+                        ead: str = "loan_amount") -> DataFrame:
+    """PD x LGD x EAD per applicant as an exact product.
+
+    PD is the observed default rate of the applicant's segment
+    (``segment`` = profile column, application column), joined NULL-safe;
+    EAD is the profile column ``ead``.
+    """
+    name, source = segment
+    seg = segment_pd_table(applications, source, name)
+    joined = join_dimension(profile.select("customer_id", name, ead), seg, [name], salt_by=F.col("customer_id"))
     product = (F.col("pd").cast("decimal(10,4)") * F.lit(str(lgd)).cast("decimal(6,4)")
-               * F.col("loan_amount").cast("decimal(18,0)"))
-    return joined.select("customer_id", "income_type", "pd", F.lit(lgd).alias("lgd"),
-                         F.col("loan_amount").alias("ead"), product.cast("double").alias("expected_loss"))
+               * F.col(ead).cast("decimal(18,0)"))
+    return joined.select("customer_id", name, "pd", F.lit(lgd).alias("lgd"),
+                         F.col(ead).alias("ead"), product.cast("double").alias("expected_loss"))
 
 
-def _stressed(exposure: DataFrame, keys: Sequence[str], out: str) -> DataFrame:
+def _stressed(exposure: DataFrame, keys: Sequence[str], out: str, multipliers: Sequence[float],
+              lgds: Sequence[float]) -> DataFrame:
     """Stressed EL of every grid cell as one conditional sum each, in a single aggregate, then one row per cell."""
     ead = F.col("_ead").cast("decimal(18,0)")
     pd_dec = F.col("pd").cast("decimal(10,4)")
-    cells = [(m, g) for m in PD_MULTIPLIERS for g in LGD_VALUES]
+    cells = [(float(m), float(g)) for m in multipliers for g in lgds]
     aggs = []
     for i, (m, g) in enumerate(cells):
-        stressed_pd = F.least(pd_dec * F.lit(str(m)).cast("decimal(3,1)"), F.lit(1).cast("decimal(14,5)"))
-        aggs.append(F.sum(stressed_pd * F.lit(str(g)).cast("decimal(3,2)") * ead).alias(f"_c{i}"))
+        stressed_pd = F.least(pd_dec * F.lit(str(m)).cast("decimal(6,3)"), F.lit(1).cast("decimal(17,7)"))
+        # The loss rate has at most 11 decimals (PD 4, multiplier 3, LGD 4), so this cast is exact and
+        # keeps rate x exposure within 38 digits without losing scale.
+        rate = (stressed_pd * F.lit(str(g)).cast("decimal(5,4)")).cast("decimal(13,11)")
+        aggs.append(F.sum(rate * ead).alias(f"_c{i}"))
     wide = exposure.groupBy(*keys).agg(*aggs)
     entries = ", ".join(
         f"{m}D, {g}D, {repr(SCENARIOS[(m, g)]) if (m, g) in SCENARIOS else 'CAST(NULL AS STRING)'}, _c{i}"
@@ -74,16 +90,20 @@ def _exposure_by_pd(profile: DataFrame, applications: DataFrame, *keys: str) ->
     return model.groupBy(*keys, "pd").agg(F.sum(F.col("ead").cast("decimal(18,0)")).alias("_ead"))
 
 
-def stress_grid(profile: DataFrame, applications: DataFrame) -> DataFrame:
-    """Portfolio EL over the 5 x 5 grid of PD multipliers and LGDs, with base, best and worst named."""
-    s = _stressed(_exposure_by_pd(profile, applications), [], "portfolio_expected_loss")
+def stress_grid(profile: DataFrame, applications: DataFrame, pd_multipliers: Sequence[float] = PD_MULTIPLIERS,
+                lgds: Sequence[float] = LGD_VALUES) -> DataFrame:
+    """Portfolio EL over the grid of PD multipliers and LGDs, with base, best and worst named."""
+    s = _stressed(_exposure_by_pd(profile, applications), [], "portfolio_expected_loss", pd_multipliers, lgds)
     return (s.select("pd_multiplier", "lgd", "portfolio_expected_loss", "scenario")
             .orderBy("pd_multiplier", "lgd"))
 
 
-def stress_grid_by_segment(profile: DataFrame, applications: DataFrame) -> DataFrame:
+def stress_grid_by_segment(profile: DataFrame, applications: DataFrame,
+                           pd_multipliers: Sequence[float] = PD_MULTIPLIERS,
+                           lgds: Sequence[float] = LGD_VALUES) -> DataFrame:
     """Stressed EL per income segment over the same grid."""
-    s = _stressed(_exposure_by_pd(profile, applications, "income_type"), ["income_type"], "segment_expected_loss")
+    s = _stressed(_exposure_by_pd(profile, applications, "income_type"), ["income_type"], "segment_expected_loss",
+                  pd_multipliers, lgds)
     return (s.select("income_type", "pd_multiplier", "lgd", "segment_expected_loss")
             .orderBy(F.col("income_type").asc_nulls_first(), "pd_multiplier", "lgd"))
 

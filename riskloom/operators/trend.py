@@ -111,15 +111,21 @@ def payment_trend_by_risk_tier(payments: DataFrame, profile: DataFrame) -> DataF
     return trend_by_attribute(payments, attrs, "risk_tier")
 
 
-def rolling_late_rate(trend: DataFrame, width: int = 3) -> DataFrame:
-    """Mean late % over the current bucket and the ``width - 1`` older ones that exist.
+def rolling_average(trend: DataFrame, metric: str, width: int, order: str = "month_bucket") -> Column:
+    """Mean of ``metric`` over the rows whose ``order`` lies in [current, current + width - 1].
 
-    The trend has at most one row per bucket, so the unpartitioned window
-    runs over a few dozen rows.
+    Meant for aggregated series (one row per bucket), where the
+    unpartitioned window runs over a few dozen rows; missing buckets are
+    skipped, not counted as zero.
     """
-    w = Window.orderBy("month_bucket").rangeBetween(0, width - 1)
+    w = Window.orderBy(order).rangeBetween(0, width - 1)
+    return F.avg(metric).over(w)
+
+
+def rolling_late_rate(trend: DataFrame, width: int = 3) -> DataFrame:
+    """Mean late % over the current bucket and the ``width - 1`` older ones that exist."""
     return (trend.select("month_bucket", "late_rate_pct",
-                         rnd(F.avg("late_rate_pct").over(w), 2).alias("rolling_late_rate_pct"))
+                         rnd(rolling_average(trend, "late_rate_pct", width), 2).alias("rolling_late_rate_pct"))
             .orderBy("month_bucket"))
 
 

@@ -23,9 +23,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.functions.bands import TierRules, risk_tier
-from riskloom.functions.numeric import rnd
 from riskloom.operators.features import KEY, bureau_features, payment_counts, previous_application_features
-from riskloom.operators.profile import DEFAULT_LGD, PROFILE_COLUMNS, assemble_profile
+from riskloom.operators.profile import (
+    DEFAULT_LGD,
+    PROFILE_COLUMNS,
+    assemble_profile,
+    customer_expected_loss,
+    late_payment_rate,
+)
 from riskloom.sources.tables import LendingTables
 
 PROFILE_BUCKETS = 64
@@ -106,13 +111,11 @@ def merge_payment_load(path: str, load: DataFrame, applications: DataFrame, load
         ti = F.col("total_installments") + F.coalesce(F.col("_d_ti"), F.lit(0))
         lp = F.col("late_payments") + F.coalesce(F.col("_d_lp"), F.lit(0))
         merged = merged.withColumns({"_ti": ti.cast("bigint"), "_lp": lp.cast("bigint")})
-        share = F.try_divide(F.col("_lp").cast("double"), F.col("_ti").cast("double"))
         updates = {
             "total_installments": F.col("_ti"),
             "late_payments": F.col("_lp"),
-            "late_payment_rate_pct": rnd(F.try_divide(F.col("_lp").cast("double") * F.lit(100.0),
-                                                      F.col("_ti").cast("double")), 0),
-            "expected_loss": rnd(share * F.lit(lgd) * F.col("_credit"), 0),
+            "late_payment_rate_pct": late_payment_rate("_lp", "_ti"),
+            "expected_loss": customer_expected_loss("_lp", "_ti", "_credit", lgd),
             "risk_tier": risk_tier("avg_days_overdue", "debt_to_income_ratio", "num_refusals", "_lp", rules),
         }
         out = merged.select(*[F.when(changed, updates[c]).otherwise(F.col(c)).alias(c) if c in updates
