@@ -51,47 +51,58 @@ def risk_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def credit_history_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Per applicant: unrounded income and loan, DTI, segments, bureau counts and overdue, earlier loans and refusals."""
     return prof.credit_history_profile(tables(spark, folder))
 
 
 def applicant_preview(spark: SparkSession, folder: str) -> DataFrame:
+    """Per applicant: unrounded income and loan, DTI, segments, bureau counts and overdue, earlier loans, refusals and mean earlier loan."""
     return prof.applicant_preview(tables(spark, folder).applications)
 
 
 def bureau_features(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten applicants with the smallest keys: key, loan, income and default label."""
     return features.bureau_features(tables(spark, folder).bureau)
 
 
 def previous_application_features(spark: SparkSession, folder: str) -> DataFrame:
+    """Per applicant: bureau credits, active credits, mean days overdue, total exposure and overdue amount."""
     return features.previous_application_features(tables(spark, folder).prior)
 
 
 def payment_features(spark: SparkSession, folder: str) -> DataFrame:
+    """Per applicant: distinct earlier applications, refused rows and mean granted credit."""
     return features.payment_features(tables(spark, folder).payments)
 
 
 # Segments.
 def segment_pd(spark: SparkSession, folder: str) -> DataFrame:
+    """Per applicant, over dated payments: payments, late payments and mean amount paid."""
     return segments.segment_pd(tables(spark, folder).applications)
 
 
 def segment_ead(spark: SparkSession, folder: str) -> DataFrame:
+    """Default rate of income segments with more than 500 applicants, highest first."""
     return segments.segment_ead(tables(spark, folder).applications)
 
 
 def segment_pd_ead(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean loan exposure of every income segment."""
     return segments.segment_pd_ead(tables(spark, folder).applications)
 
 
 def segment_expected_loss(spark: SparkSession, folder: str) -> DataFrame:
+    """Default rate beside mean exposure for each large, non-NULL income segment."""
     return segments.segment_expected_loss(tables(spark, folder).applications)
 
 
 def segment_expected_loss_by_dimension(spark: SparkSession, folder: str) -> DataFrame:
+    """Expected loss per large income segment from observed PD, 45 % LGD and mean exposure."""
     return segments.segment_expected_loss_by_dimension(tables(spark, folder).applications)
 
 
 def expected_loss_comparison(spark: SparkSession, folder: str) -> DataFrame:
+    """Segment expected loss for income type, education, family status and contract type."""
     return reports.expected_loss_comparison(tables(spark, folder).applications, profile_table(spark, folder))
 
 
@@ -103,56 +114,69 @@ def payment_trend(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def payment_trend_by_segment(spark: SparkSession, folder: str) -> DataFrame:
+    """Segment-model EL beside the summed customer EL of each large income segment."""
     t = tables(spark, folder)
     return trend.payment_trend_by_segment(t.payments, t.applications)
 
 
 def payment_trend_by_risk_tier(spark: SparkSession, folder: str) -> DataFrame:
+    """Late-payment trend per income type and 30-day due bucket."""
     return trend.payment_trend_by_risk_tier(tables(spark, folder).payments, profile_table(spark, folder))
 
 
 def rolling_late_rate(spark: SparkSession, folder: str) -> DataFrame:
+    """Late-payment trend per risk tier of the profile and 30-day due bucket."""
     return trend.rolling_late_rate(trend.payment_trend(tables(spark, folder).payments))
 
 
 # Portfolio reports.
 def portfolio_kpis(spark: SparkSession, folder: str) -> DataFrame:
+    """Late % per due bucket with its mean over the bucket and the two older ones."""
     return reports.portfolio_kpis(profile_table(spark, folder))
 
 
 def default_rate_by_education(spark: SparkSession, folder: str) -> DataFrame:
+    """One row of portfolio totals for the dashboard overview."""
     return reports.default_rate_by_education(tables(spark, folder).applications)
 
 
 def default_rate_by_age(spark: SparkSession, folder: str) -> DataFrame:
+    """Default rate per education level and its multiple of the lowest level's rate."""
     return reports.default_rate_by_age(tables(spark, folder).applications)
 
 
 def default_rate_by_income_type(spark: SparkSession, folder: str) -> DataFrame:
+    """Default rate per age band, youngest first."""
     return reports.default_rate_by_income_type(tables(spark, folder).applications)
 
 
 def risk_tier_distribution(spark: SparkSession, folder: str) -> DataFrame:
+    """Default rate per income type, every segment regardless of size."""
     return reports.risk_tier_distribution(profile_table(spark, folder))
 
 
 def expected_loss_breakdown(spark: SparkSession, folder: str) -> DataFrame:
+    """Applicants and share of all applicants per risk tier."""
     return reports.expected_loss_breakdown(profile_table(spark, folder))
 
 
 def loss_concentration(spark: SparkSession, folder: str) -> DataFrame:
+    """Customer EL separately by income type, risk tier and age group."""
     return reports.loss_concentration(profile_table(spark, folder))
 
 
 def cohort_pivot(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of applicants against share of customer EL per risk tier."""
     return reports.cohort_pivot(profile_table(spark, folder))
 
 
 def risk_heatmap(spark: SparkSession, folder: str) -> DataFrame:
+    """Default % by risk tier for rows of education, age group, income type and family status."""
     return reports.risk_heatmap(profile_table(spark, folder))
 
 
 def decomposition_tree(spark: SparkSession, folder: str) -> DataFrame:
+    """Applicants and default % over education and age group."""
     return reports.decomposition_tree(profile_table(spark, folder))
 
 
@@ -161,81 +185,100 @@ DEFAULT_SLICE = {"income_type": ("Working", "Commercial associate"), "age_group"
 
 
 def slice_portfolio(spark: SparkSession, folder: str, selections=DEFAULT_SLICE) -> DataFrame:
+    """Customer EL split along risk tier, income type and education with shares of parent."""
     return reports.slice_portfolio(profile_table(spark, folder), selections)
 
 
 def cohort_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """Portfolio figures over the rows a dashboard slicer keeps (default: working-age core segments)."""
     return reports.segment_reconciliation(tables(spark, folder).applications)
 
 
 def expected_loss_cube(spark: SparkSession, folder: str) -> DataFrame:
+    """Large-segment default figures checked against the all-segment income-type report."""
     return reports.expected_loss_cube(profile_table(spark, folder))
 
 
 def largest_expected_losses(spark: SparkSession, folder: str) -> DataFrame:
+    """Customer EL and default rate over every subset of risk tier, income type and age group."""
     return reports.largest_expected_losses(profile_table(spark, folder))
 
 
 # Ranks and distributions.
 def rank_in_segment(spark: SparkSession, folder: str) -> DataFrame:
+    """The 100 applicants with the largest customer EL, for monitoring."""
     return ranking.rank_in_segment(profile_table(spark, folder))
 
 
 def percent_rank_in_segment(spark: SparkSession, folder: str) -> DataFrame:
+    """Rank of each applicant's loan within its income segment, largest first."""
     return ranking.percent_rank_in_segment(profile_table(spark, folder))
 
 
 def approx_percent_rank_in_segment(spark: SparkSession, folder: str) -> DataFrame:
+    """Relative position 0-1 of each applicant's loan within its income segment."""
     return ranking.approx_percent_rank_in_segment(profile_table(spark, folder))
 
 
 def loan_amount_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate relative loan position within the segment, for segments too large to sort."""
     return ranking.loan_amount_quantiles(tables(spark, folder).applications)
 
 
 # Scorecards.
 def weighted_risk_score(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate loan-amount deciles per income segment for distribution charts."""
     return scoring.weighted_risk_score(profile_table(spark, folder))
 
 
 def five_c_scorecard(spark: SparkSession, folder: str) -> DataFrame:
+    """Five-factor weighted risk score 0-100 per applicant."""
     return scoring.five_c_scorecard(profile_table(spark, folder))
 
 
 def five_c_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Character, Capacity, Capital, Collateral and Conditions scores and their total per applicant."""
     return scoring.five_c_profile(scoring.five_c_scores(profile_table(spark, folder)))
 
 
 def scorecard_accuracy(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean of each C and the dominant C, for the portfolio and per risk tier."""
     return scoring.scorecard_accuracy(scoring.five_c_scores(profile_table(spark, folder)))
 
 
 def scorecard_cutoff_sweep(spark: SparkSession, folder: str) -> DataFrame:
+    """Confusion matrix and accuracy figures of the five-C scorecard at cutoff 50."""
     return scoring.scorecard_cutoff_sweep(scoring.five_c_scores(profile_table(spark, folder)))
 
 
 def score_band_default_rates(spark: SparkSession, folder: str) -> DataFrame:
+    """Scorecard accuracy figures at cutoffs 0, 5, ..., 100."""
     return scoring.score_band_default_rates(profile_table(spark, folder))
 
 
 def scorecard_weight_fit(spark: SparkSession, folder: str) -> DataFrame:
+    """Applicants and default rate per ten-point band of the weighted risk score."""
     return scoring.scorecard_weight_fit(profile_table(spark, folder))
 
 
 # Expected-loss model and stress.
 def expected_loss_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Risk-score weights fitted to observed defaults, never ranking worse than the defaults."""
     return stress.expected_loss_model(profile_table(spark, folder), tables(spark, folder).applications)
 
 
 def stress_grid(spark: SparkSession, folder: str) -> DataFrame:
+    """Per-applicant PD x LGD x EAD with PD from the income segment."""
     return stress.stress_grid(profile_table(spark, folder), tables(spark, folder).applications)
 
 
 def stress_grid_by_segment(spark: SparkSession, folder: str) -> DataFrame:
+    """Portfolio EL over the 5 x 5 grid of PD multipliers and LGDs."""
     return stress.stress_grid_by_segment(profile_table(spark, folder), tables(spark, folder).applications)
 
 
 def what_if_stress(spark: SparkSession, folder: str) -> DataFrame:
+    """Stressed EL per income segment over the same grid."""
     return stress.what_if_stress(scoring.five_c_scores(profile_table(spark, folder)))
 
 
@@ -272,23 +315,28 @@ def _sources(folder: str) -> dict[str, str]:
 
 
 def load_staging_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """Five-C results with every C raised by 0 % to 50 %."""
     return staging.load_staging_tables(spark, _sources(folder), _folder(spark, folder, "staging"))
 
 
 def stage_applications(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the four raw tables into staging tables and report rows and columns written."""
     return staging.stage_extract(spark, table_path(folder, APPLICATIONS), APPLICATIONS,
                                  _folder(spark, folder, "staging"))
 
 
 def stage_bureau_credits(spark: SparkSession, folder: str) -> DataFrame:
+    """Stage the applications as a typed table with lower-cased names."""
     return staging.stage_extract(spark, table_path(folder, BUREAU), BUREAU, _folder(spark, folder, "staging"))
 
 
 def stage_prior_applications(spark: SparkSession, folder: str) -> DataFrame:
+    """Stage the bureau credits as a typed table with lower-cased names."""
     return staging.stage_extract(spark, table_path(folder, PRIOR), PRIOR, _folder(spark, folder, "staging"))
 
 
 def stage_installment_payments(spark: SparkSession, folder: str) -> DataFrame:
+    """Stage the earlier applications as a typed table with lower-cased names."""
     return staging.stage_installment_payments(spark, table_path(folder, PAYMENTS),
                                               _folder(spark, folder, "staging"))
 
@@ -334,6 +382,7 @@ def streaming_payment_features(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def streaming_payment_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """Stage the payments in restartable batches of at most 200,000 rows."""
     work = _folder(spark, folder, "stream_payment_trend")
     schema = tables(spark, folder).payments.schema
     stream = streams.open_stream(spark, folder, schema, name_pattern=f"{PAYMENTS}.parquet")
@@ -342,6 +391,7 @@ def streaming_payment_trend(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def streaming_default_rate_by_income_type(spark: SparkSession, folder: str) -> DataFrame:
+    """Run the payment-trend stream over the payments in ``folder`` to the end; return its table."""
     work = _folder(spark, folder, "stream_default_rates")
     schema = tables(spark, folder).applications.schema
     stream = streams.open_stream(spark, folder, schema, name_pattern=f"{APPLICATIONS}.parquet")
@@ -351,13 +401,16 @@ def streaming_default_rate_by_income_type(spark: SparkSession, folder: str) -> D
 
 # Further reports in the same domain.
 def late_payment_severity(spark: SparkSession, folder: str) -> DataFrame:
+    """Run the income-type default-rate stream over the applications to the end."""
     return trend.late_payment_severity(tables(spark, folder).payments)
 
 
 def refusal_rate_by_segment(spark: SparkSession, folder: str) -> DataFrame:
+    """Payments per due bucket split by how many days late they were paid."""
     t = tables(spark, folder)
     return segments.refusal_rate_by_segment(t.prior, t.applications)
 
 
 def bureau_exposure_by_credit_type(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of earlier applications refused per income segment and earlier contract type."""
     return reports.bureau_exposure_by_credit_type(tables(spark, folder).bureau, profile_table(spark, folder))
