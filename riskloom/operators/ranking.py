@@ -14,7 +14,7 @@ all applicants for the largest one -- into one task.  Instead:
    values, so no task sees a whole segment.
 
 The approximate variant stops after step 3 and interpolates inside the
-bucket, which needs no join back to the distinct values.
+bucket instead of running the window of step 4.
 """
 
 from __future__ import annotations
@@ -116,30 +116,34 @@ def approx_percent_rank_in_segment(profile: DataFrame, by: str = "income_type",
     Rows strictly before a value are taken exactly up to its bucket; inside
     the bucket they are interpolated linearly between the bucket's smallest
     and largest value, except at the largest value, which is exact.  The
-    bucket bounds are row-weighted quantiles, so the interpolated part of a
-    bucket holds about ``1/buckets`` of the segment's rows.
+    bucket bounds are row-weighted quantiles from mergeable sketches, so the
+    interpolated part of a bucket holds about ``1/buckets`` of the segment's
+    rows.  Bucketing and interpolation run on the distinct values only (no
+    window over them); rows then take their value's position by a join.
     """
     p = profile.select("customer_id", by, metric)
     valued = p.where(F.col(metric).isNotNull())
     bounds = _bounds(valued.withColumn("_o", F.col(metric).cast("double")), by, "_o", buckets,
-                     QUANTILE_ACCURACY)
-    distinct = (valued.groupBy(by, metric).agg(F.count(F.lit(1)).alias("_n"))
-                .withColumn("_o", F.col(metric).cast("double")))
-    bucketed = join_dimension(distinct, bounds, [by]).withColumn("_bucket", _bucket_of("_o"))
+                     max(QUANTILE_ACCURACY, 10 * buckets))
+    distinct = materialize(valued.groupBy(by, metric).agg(F.count(F.lit(1)).alias("_n"))
+                           .withColumn("_o", F.col(metric).cast("double")))
+    bucketed = join_dimension(distinct, bounds, [by]).withColumn("_bucket", _bucket_of("_o")).drop("_bounds")
     stats = (bucketed.groupBy(by, "_bucket")
              .agg(F.sum("_n").alias("_c"), F.min("_o").alias("_lo"), F.max("_o").alias("_hi"),
                   F.max_by("_n", "_o").alias("_c_hi")))
     earlier = Window.partitionBy(by).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     stats = stats.withColumn("_lower", F.coalesce(F.sum("_c").over(earlier), F.lit(0)))
-    sizes = _segment_sizes(p, by, metric)
-    rows = join_dimension(p.withColumn("_o", F.col(metric).cast("double")), bounds, [by])
-    rows = rows.withColumn("_bucket", F.when(F.col("_o").isNotNull(), _bucket_of("_o"))).drop("_bounds")
-    rows = join_dimension(rows, stats, [by, "_bucket"])
-    rows = join_dimension(rows, sizes, [by])
+    placed = join_dimension(bucketed, stats, [by, "_bucket"])
     spread = (F.col("_c") - F.col("_c_hi")).cast("double")
     frac = F.coalesce(F.try_divide(F.col("_o") - F.col("_lo"), F.col("_hi") - F.col("_lo")), F.lit(0.0))
     inside = F.when(F.col("_o") == F.col("_hi"), spread).otherwise(spread * frac)
-    before = F.when(F.col("_o").isNull(), F.col("_seg_valued").cast("double")).otherwise(F.col("_lower") + inside)
+    positions = placed.select(F.col(by).alias("_bseg"), F.col(metric).alias("_bval"),
+                              (F.col("_lower") + inside).alias("_before"))
+    # One row per distinct value on the right; a value shared by many rows is split by adaptive skew handling.
+    cond = F.col(by).eqNullSafe(F.col("_bseg")) & (F.col(metric) == F.col("_bval"))
+    rows = join_dimension(p.join(positions, cond, "left").drop("_bseg", "_bval"), _segment_sizes(p, by, metric),
+                          [by])
+    before = F.when(F.col(metric).isNull(), F.col("_seg_valued").cast("double")).otherwise(F.col("_before"))
     n = F.col("_seg_rows")
     pr = F.when(n <= 1, F.lit(0.0)).otherwise(before / (n - 1).cast("double"))
     return rows.select("customer_id", by, metric, pr.alias("approx_percent_rank"))
