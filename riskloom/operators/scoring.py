@@ -16,7 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.functions.numeric import clamp01, pct, rnd, safe_div
+from riskloom.functions.numeric import clamp01, pct, rnd, rnd_sql
 from riskloom.functions.sqltext import PCT, R
 from riskloom.operators.profile import RISK_SUMMARY_SQL
 
@@ -99,25 +99,23 @@ def five_c_profile(scores: DataFrame) -> DataFrame:
             .orderBy("scope"))
 
 
-def _confusion_aggs(total: Column, actual: Column, cutoff: float, tag: str) -> list[Column]:
-    predicted = total >= F.lit(float(cutoff))
-    return [F.count_if(predicted & actual).alias(f"tp_{tag}"), F.count_if(predicted & ~actual).alias(f"fp_{tag}"),
-            F.count_if(~predicted & ~actual).alias(f"tn_{tag}"), F.count_if(~predicted & actual).alias(f"fn_{tag}")]
-
-
 def _confusion_rows(scores: DataFrame, cutoffs: Sequence[float]) -> DataFrame:
-    actual = F.col("defaulted") == 1
-    aggs = [a for i, c in enumerate(cutoffs) for a in _confusion_aggs(F.col("total_score"), actual, c, str(i))]
-    wide = scores.agg(*aggs)
+    # Written as SQL text: one expression per count keeps plan construction cheap for many cutoffs.
+    aggs = []
+    for i, c in enumerate(cutoffs):
+        hit, miss = f"total_score >= {float(c)}D", f"NOT (total_score >= {float(c)}D)"
+        aggs += [f"count_if({hit} AND defaulted = 1) AS tp_{i}",
+                 f"count_if({hit} AND NOT (defaulted = 1)) AS fp_{i}",
+                 f"count_if({miss} AND NOT (defaulted = 1)) AS tn_{i}",
+                 f"count_if({miss} AND defaulted = 1) AS fn_{i}"]
+    wide = scores.selectExpr(*aggs)
     entries = ", ".join(f"{float(c)}D, tp_{i}, fp_{i}, tn_{i}, fn_{i}" for i, c in enumerate(cutoffs))
     long = wide.selectExpr(f"stack({len(cutoffs)}, {entries}) AS (cutoff, tp, fp, tn, fn)")
-    return long.select(
-        F.col("cutoff").cast("double").alias("cutoff"),
-        *[F.col(c).cast("bigint").alias(c) for c in ("tp", "fp", "tn", "fn")],
-        rnd(safe_div(F.col("tp") + F.col("tn"), F.col("tp") + F.col("fp") + F.col("tn") + F.col("fn")), 4)
-        .alias("accuracy"),
-        rnd(safe_div("tp", F.col("tp") + F.col("fp")), 4).alias("precision"),
-        rnd(safe_div("tp", F.col("tp") + F.col("fn")), 4).alias("recall"))
+    return long.selectExpr(
+        "CAST(cutoff AS double) AS cutoff", *[f"CAST({c} AS bigint) AS {c}" for c in ("tp", "fp", "tn", "fn")],
+        f"{rnd_sql('try_divide(CAST(tp + tn AS DOUBLE), CAST(tp + fp + tn + fn AS DOUBLE))', 4)} AS accuracy",
+        f"{rnd_sql('try_divide(CAST(tp AS DOUBLE), CAST(tp + fp AS DOUBLE))', 4)} AS precision",
+        f"{rnd_sql('try_divide(CAST(tp AS DOUBLE), CAST(tp + fn AS DOUBLE))', 4)} AS recall")
 
 
 def scorecard_accuracy(scores: DataFrame, cutoff: float = DEFAULT_CUTOFF) -> DataFrame:

@@ -116,12 +116,9 @@ def what_if_stress(scores: DataFrame, levels: Sequence[float] = STRESS_LEVELS,
     """
     aggs = []
     for i, s in enumerate(levels):
-        total = None
-        for c in FIVE_CS:
-            term = F.least(F.col(c) * F.lit(1.0 + s), F.lit(MAX_C))
-            total = term if total is None else total + term
-        aggs += [F.avg(total).alias(f"avg_{i}"), F.count_if(total >= F.lit(cutoff)).alias(f"n_{i}")]
-    wide = scores.agg(*aggs)
+        total = " + ".join(f"least({c} * {1.0 + s}D, {MAX_C}D)" for c in FIVE_CS)
+        aggs += [f"avg({total}) AS avg_{i}", f"count_if(({total}) >= {float(cutoff)}D) AS n_{i}"]
+    wide = scores.selectExpr(*aggs)
     entries = ", ".join(f"{float(s)}D, avg_{i}, n_{i}" for i, s in enumerate(levels))
     long = wide.selectExpr(f"stack({len(levels)}, {entries}) AS (stress_level, avg_total, n)")
     return (long.select(F.col("stress_level").cast("double").alias("stress_level"),
