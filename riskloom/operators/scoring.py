@@ -58,22 +58,25 @@ def weighted_risk_score(profile: DataFrame, weights: Sequence[tuple[str, float]]
     return profile.select("customer_id", rnd(weighted_score(weights), 2).alias("risk_score"))
 
 
+def _clamp_sql(x: str) -> str:
+    return f"least(greatest(coalesce(CAST(({x}) AS DOUBLE), 0D), 0D), 1D)"
+
+
 def five_c_scores(profile: DataFrame) -> DataFrame:
-    """Unrounded five-C scores (each 0-20) and their total, with label and tier kept."""
-    capital_ratio = F.try_divide(F.col("total_bureau_exposure").cast("double"),
-                                 (F.lit(5.0) * F.col("annual_income")).cast("double"))
-    scored = profile.select(
+    """Unrounded five-C scores (each 0-20) and their total, with label and tier kept.
+
+    Capital compares bureau exposure with five years of income; a zero or
+    unknown income gives 0.  Collateral is a proxy: no collateral column
+    exists, so active bureau credits stand in for pledged security.
+    """
+    scored = profile.selectExpr(
         "customer_id", "defaulted", "risk_tier",
-        (10 * clamp01(F.col("late_payment_rate_pct") / 100) + 10 * clamp01(F.col("num_refusals") / 5))
-        .alias("character"),
-        (20 * clamp01(F.col("debt_to_income_ratio") / 5)).alias("capacity"),
-        (20 * clamp01(capital_ratio)).alias("capital"),
-        # Proxy: no collateral column exists, so active credits stand in for pledged security.
-        (20 * clamp01(F.col("active_credits") / 5)).alias("collateral"),
-        (20 * clamp01(1 - F.col("years_employed") / 10)).alias("conditions"),
-    )
-    total = F.col("character") + F.col("capacity") + F.col("capital") + F.col("collateral") + F.col("conditions")
-    return scored.withColumn("total_score", total)
+        f"10 * {_clamp_sql('late_payment_rate_pct / 100')} + 10 * {_clamp_sql('num_refusals / 5')} AS character",
+        f"20 * {_clamp_sql('debt_to_income_ratio / 5')} AS capacity",
+        f"20 * {_clamp_sql('try_divide(CAST(total_bureau_exposure AS DOUBLE), 5D * annual_income)')} AS capital",
+        f"20 * {_clamp_sql('active_credits / 5')} AS collateral",
+        f"20 * {_clamp_sql('1 - years_employed / 10')} AS conditions")
+    return scored.selectExpr("*", "character + capacity + capital + collateral + conditions AS total_score")
 
 
 def five_c_scorecard(profile: DataFrame) -> DataFrame:
