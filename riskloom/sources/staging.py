@@ -8,11 +8,13 @@ types.  Values are never trimmed, filled or de-duplicated.
 
 The payments extract is loaded in batches of bounded size.  Rows are dealt
 to batches by a hash of the whole row, so the assignment depends only on the
-data, not on how files are split into tasks; the plan (batch count and rows
-per batch) and each finished batch are recorded beside the table.  The first
-batch replaces the table, later ones add their own partition, and a restart
-skips recorded batches and redoes an unrecorded one in place, so a stopped
-load finishes with every source row exactly once.
+data, not on how files are split into tasks; the plan (batch count and the
+largest batch) and each finished batch are recorded beside the table.  The
+first batch replaces the table, later ones add their own partition, and a
+restart skips recorded batches and redoes an unrecorded one in place, so a
+stopped load finishes with every source row exactly once.  Batches are
+written a group at a time, so the source is scanned a bounded number of
+times however many batches there are.
 """
 
 from __future__ import annotations
@@ -141,18 +143,19 @@ def _write_json_line(spark: SparkSession, path: str, record: Mapping, mode: str)
         .coalesce(1).write.mode(mode).text(path)
 
 
-def plan_batches(df: DataFrame, batch_rows: int = BATCH_ROWS) -> tuple[int, dict[int, int]]:
+def plan_batches(df: DataFrame, batch_rows: int = BATCH_ROWS) -> tuple[int, int]:
     """Choose a batch count so that every hash batch holds at most ``batch_rows`` rows.
 
-    Returns the batch count and the rows per batch (one small aggregate per try).
+    Returns the batch count and the largest batch; each try is one
+    aggregate that brings a single row to the driver.
     """
     total = df.count()
     batches = max(1, math.ceil(total / (batch_rows * 0.8)))
     while True:
-        sizes = {r["b"]: r["n"] for r in df.groupBy(_batch_of(df, batches).alias("b"))
-                 .agg(F.count(F.lit(1)).alias("n")).collect()}
-        if not sizes or max(sizes.values()) <= batch_rows:
-            return batches, sizes
+        largest = (df.groupBy(_batch_of(df, batches).alias("b")).agg(F.count(F.lit(1)).alias("n"))
+                   .agg(F.max("n")).first()[0]) or 0
+        if largest <= batch_rows:
+            return batches, int(largest)
         batches *= 2
 
 
@@ -160,39 +163,48 @@ def _batch_of(df: DataFrame, batches: int):
     return F.pmod(F.xxhash64(*[F.col(f"`{c}`") for c in df.columns]), F.lit(batches)).cast("int")
 
 
+# Most source scans one load makes: batches are written in at most this many jobs.
+MAX_LOAD_JOBS = 8
+
+
 def append_batches(df: DataFrame, path: str, progress: str, batch_rows: int = BATCH_ROWS,
-                   max_batches: int | None = None) -> bool:
+                   max_batches: int | None = None, max_jobs: int = MAX_LOAD_JOBS) -> bool:
     """Load ``df`` into the table at ``path`` in bounded batches; return True when complete.
 
-    ``progress`` is a folder recording the plan and finished batches.  With
-    ``max_batches`` at most that many batches run in this call; calling
-    again continues where the last call stopped.
+    Every batch is its own ``load_batch`` partition.  Consecutive batches
+    are written together by one job (at most ``max_jobs`` jobs, so the
+    source is scanned at most that many times); the first job replaces the
+    table, later ones replace only their own partitions, which appends
+    them.  ``progress`` records the plan and the finished batches; with
+    ``max_batches`` this call stops after about that many batches, and the
+    next call continues where it stopped.
     """
     spark = df.sparkSession
     source = {"files": sorted(df.inputFiles()), "columns": df.columns}
     plans = _read_json_lines(spark, f"{progress}/plan")
     plan = plans[0] if plans else None
     if plan is None or plan["source"] != source or plan["batch_rows"] != batch_rows:
-        batches, sizes = plan_batches(df, batch_rows)
-        plan = {"source": source, "batch_rows": batch_rows, "batches": batches,
-                "sizes": {str(k): v for k, v in sizes.items()}}
+        batches, largest = plan_batches(df, batch_rows)
+        plan = {"source": source, "batch_rows": batch_rows, "batches": batches, "largest": largest}
         _write_json_line(spark, f"{progress}/plan", plan, "overwrite")
         _write_json_line(spark, f"{progress}/done", {"batch": -1}, "overwrite")
     done = {r["batch"] for r in _read_json_lines(spark, f"{progress}/done")}
-    order = sorted(int(b) for b in plan["sizes"])
+    batches = plan["batches"]
+    per_job = max(1, math.ceil(batches / max_jobs))
+    batch = _batch_of(df, batches)
     ran = 0
-    for b in order:
-        if b in done:
+    for start in range(0, batches, per_job):
+        wave = [b for b in range(start, min(start + per_job, batches)) if b not in done]
+        if not wave:
             continue
         if max_batches is not None and ran >= max_batches:
             return False
-        rows = df.where(_batch_of(df, plan["batches"]) == b).withColumn("load_batch", F.lit(b))
-        first = b == order[0]
-        # The first batch replaces the whole table; a later one replaces only its own partition.
-        (rows.write.mode("overwrite").option("partitionOverwriteMode", "static" if first else "dynamic")
-         .partitionBy("load_batch").parquet(path))
-        _write_json_line(spark, f"{progress}/done", {"batch": b}, "append")
-        ran += 1
+        rows = df.withColumn("load_batch", batch).where(F.col("load_batch").isin(wave))
+        mode = "static" if start == 0 else "dynamic"
+        rows.write.mode("overwrite").option("partitionOverwriteMode", mode).partitionBy("load_batch").parquet(path)
+        for b in wave:
+            _write_json_line(spark, f"{progress}/done", {"batch": b}, "append")
+        ran += len(wave)
     return True
 
 

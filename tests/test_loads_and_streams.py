@@ -119,3 +119,17 @@ def test_colliding_csv_headers_fail_before_writing(spark, tmp_path):
     with pytest.raises(ValueError):
         staging.stage_extract(spark, str(src), "loan_applications", str(tmp_path / "out"))
     assert not (tmp_path / "out").exists()
+
+
+def test_grouped_batches_resume_without_doubling(spark, sf001, tmp_path):
+    full = spark.read.parquet(table_path(sf001, "installment_payments"))
+    staged = staging.typed(staging.normalize_columns(full), staging.STAGING_TYPES["installment_payments"])
+    path, progress = str(tmp_path / "table"), str(tmp_path / "progress")
+    assert not staging.append_batches(staged, path, progress, batch_rows=6_000, max_batches=1, max_jobs=3)
+    partial = spark.read.parquet(path).count()
+    assert 0 < partial < full.count()
+    assert staging.append_batches(staged, path, progress, batch_rows=6_000, max_jobs=3)
+    loaded = spark.read.parquet(path)
+    assert loaded.groupBy("load_batch").count().agg(F.max("count")).first()[0] <= 6_000
+    back = loaded.drop("load_batch")
+    assert back.exceptAll(staged).count() == 0 and staged.exceptAll(back).count() == 0
