@@ -82,5 +82,6 @@ def test_job_matches_sql(spark, folder, job, sql):
 
 
 def test_profile_database_round_trip(spark, sf001):
-    back = jobs.profile_database_export(spark, sf001)
+    back = jobs.profile_database_export(spark, sf001, partitions=4)
+    assert back.rdd.getNumPartitions() == 4
     assert rows_of(back) == sql_rows(duck(sf001), profile.RISK_SUMMARY_SQL)
