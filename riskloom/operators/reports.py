@@ -468,3 +468,28 @@ SELECT b.CREDIT_TYPE AS credit_type, b.CREDIT_CURRENCY AS credit_currency, p.ris
        coalesce({R('sum(e)', 0)}, 0) AS active_exposure, coalesce({R('sum(o)', 0)}, 0) AS overdue_amount
 FROM b LEFT JOIN profile p ON b.SK_ID_CURR = p.customer_id
 GROUP BY 1, 2, 3""")
+
+
+def vintage_default_rates(applications: DataFrame, bureau: DataFrame, days_per_year: int = 365) -> DataFrame:
+    """Default rate by the age of the applicant's oldest bureau credit, in whole years before application.
+
+    Bureau rows are reduced to the earliest opening day per applicant before
+    the join, so each applicant meets the applications as one row however
+    many credits it holds.  ``history_years`` is the whole number of years
+    between that opening and the application; applicants without a dated
+    bureau credit form the NULL group.
+    """
+    earliest = (bureau.groupBy(F.col("sk_id_curr").cast("bigint").alias("sk_id_curr"))
+                .agg(F.min("days_credit").alias("_earliest")))
+    apps = applications.select(F.col("sk_id_curr").cast("bigint").alias("sk_id_curr"), "target")
+    years = F.floor(-F.col("_earliest") / F.lit(days_per_year))
+    return (default_rates(apps.join(earliest, "sk_id_curr", "left"), years, "history_years", "target")
+            .orderBy(F.col("history_years").asc_nulls_first()))
+
+
+VINTAGE_DEFAULT_RATES_SQL = f"""
+WITH e AS (SELECT SK_ID_CURR, min(DAYS_CREDIT) AS earliest FROM bureau_credits GROUP BY 1)
+SELECT floor(-e.earliest / 365.0)::BIGINT AS history_years, count(*)::BIGINT AS customers,
+       sum(a.TARGET)::BIGINT AS defaults, {PCT('sum(a.TARGET)', 'count(*)')} AS default_pct
+FROM loan_applications a LEFT JOIN e ON a.SK_ID_CURR = e.SK_ID_CURR
+GROUP BY 1"""

@@ -414,3 +414,9 @@ def refusal_rate_by_segment(spark: SparkSession, folder: str) -> DataFrame:
 def bureau_exposure_by_credit_type(spark: SparkSession, folder: str) -> DataFrame:
     """Bureau credits, active exposure and overdue amount per credit type, currency and tier."""
     return reports.bureau_exposure_by_credit_type(tables(spark, folder).bureau, profile_table(spark, folder))
+
+
+def vintage_default_rates(spark: SparkSession, folder: str) -> DataFrame:
+    """Default rate by whole years of bureau credit history before the application."""
+    t = tables(spark, folder)
+    return reports.vintage_default_rates(t.applications, t.bureau)

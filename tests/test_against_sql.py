@@ -67,6 +67,7 @@ CASES = [
     (jobs.late_payment_severity, trend.LATE_PAYMENT_SEVERITY_SQL),
     (jobs.refusal_rate_by_segment, segments.REFUSAL_RATE_BY_SEGMENT_SQL),
     (jobs.bureau_exposure_by_credit_type, reports.BUREAU_EXPOSURE_BY_CREDIT_TYPE_SQL),
+    (jobs.vintage_default_rates, reports.VINTAGE_DEFAULT_RATES_SQL),
 ]
 
 
