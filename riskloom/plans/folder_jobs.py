@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from riskloom.operators import features, profile as prof, quality, ranking, reports, scoring, segments, stress
+from riskloom.operators import columns, features, profile as prof, quality, ranking, reports, scoring, segments, stress
 from riskloom.operators import trend
 from riskloom.plans.publish import TREND_VIEW, build_profile_table, publish_table
 from riskloom.session import dataset_folder, work_folder
@@ -420,3 +420,61 @@ def vintage_default_rates(spark: SparkSession, folder: str) -> DataFrame:
     """Default rate by whole years of bureau credit history before the application."""
     t = tables(spark, folder)
     return reports.vintage_default_rates(t.applications, t.bureau)
+
+
+# The profile's column rules, each as a table of its own.
+def dated_payments(spark: SparkSession, folder: str) -> DataFrame:
+    """Payment rows that carry both a due day and a paid day."""
+    return features.dated_payments(tables(spark, folder).payments)
+
+
+def payment_horizon(spark: SparkSession, folder: str) -> DataFrame:
+    """Dated payment rows due 1 to 60 months away, inclusive."""
+    return columns.horizon_payments(tables(spark, folder).payments)
+
+
+def late_payment_flag(spark: SparkSession, folder: str) -> DataFrame:
+    """Dated payment rows with a 0/1 flag for payment after the due day."""
+    return columns.late_payment_flags(tables(spark, folder).payments)
+
+
+def applicant_age(spark: SparkSession, folder: str) -> DataFrame:
+    """Whole years of age per applicant."""
+    return columns.applicant_ages(tables(spark, folder).applications)
+
+
+def employment_tenure(spark: SparkSession, folder: str) -> DataFrame:
+    """Whole years employed per applicant, the placeholder offset read as 0."""
+    return columns.employment_tenures(tables(spark, folder).applications)
+
+
+def debt_to_income(spark: SparkSession, folder: str) -> DataFrame:
+    """Loan over annual income to 2 places per applicant."""
+    return columns.debt_to_income_ratios(tables(spark, folder).applications)
+
+
+def rounded_amounts(spark: SparkSession, folder: str) -> DataFrame:
+    """Loan, income and annuity in whole units per applicant."""
+    return columns.whole_unit_amounts(tables(spark, folder).applications)
+
+
+def age_group(spark: SparkSession, folder: str) -> DataFrame:
+    """Age and profile age group per applicant."""
+    return columns.applicant_age_groups(tables(spark, folder).applications)
+
+
+def late_payment_rate(spark: SparkSession, folder: str) -> DataFrame:
+    """Dated and late payments and the whole-percent late share of every applicant."""
+    t = tables(spark, folder)
+    return columns.late_payment_rates(t.applications, t.payments)
+
+
+def customer_expected_loss(spark: SparkSession, folder: str) -> DataFrame:
+    """Late share x 45 % x loan of every applicant; NULL without dated payments."""
+    t = tables(spark, folder)
+    return columns.customer_expected_losses(t.applications, t.payments)
+
+
+def risk_tier(spark: SparkSession, folder: str) -> DataFrame:
+    """The tier rule's four inputs and its tier for every customer of the published profile."""
+    return columns.risk_tiers(profile_table(spark, folder))

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from conftest import duck, rows_of, sql_rows
-from riskloom.operators import features, profile, quality, ranking, reports, scoring, segments, stress, trend
+from riskloom.operators import columns, features, profile, quality, ranking, reports, scoring, segments, stress, trend
 from riskloom.plans import folder_jobs as jobs
 from riskloom.sources import staging
 
@@ -68,6 +68,17 @@ CASES = [
     (jobs.refusal_rate_by_segment, segments.REFUSAL_RATE_BY_SEGMENT_SQL),
     (jobs.bureau_exposure_by_credit_type, reports.BUREAU_EXPOSURE_BY_CREDIT_TYPE_SQL),
     (jobs.vintage_default_rates, reports.VINTAGE_DEFAULT_RATES_SQL),
+    (jobs.dated_payments, columns.DATED_PAYMENTS_SQL),
+    (jobs.payment_horizon, columns.PAYMENT_HORIZON_SQL),
+    (jobs.late_payment_flag, columns.LATE_PAYMENT_FLAG_SQL),
+    (jobs.applicant_age, columns.APPLICANT_AGE_SQL),
+    (jobs.employment_tenure, columns.EMPLOYMENT_TENURE_SQL),
+    (jobs.debt_to_income, columns.DEBT_TO_INCOME_SQL),
+    (jobs.rounded_amounts, columns.ROUNDED_AMOUNTS_SQL),
+    (jobs.age_group, columns.AGE_GROUP_SQL),
+    (jobs.late_payment_rate, columns.LATE_PAYMENT_RATE_SQL),
+    (jobs.customer_expected_loss, columns.CUSTOMER_EXPECTED_LOSS_SQL),
+    (jobs.risk_tier, columns.RISK_TIER_SQL),
 ]
 
 
