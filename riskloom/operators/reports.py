@@ -296,6 +296,24 @@ def expected_loss_comparison(applications: DataFrame, profile: DataFrame) -> Dat
             .orderBy("income_segment"))
 
 
+def default_rate_by_refusals(profile: DataFrame, top: int = 3) -> DataFrame:
+    """Default rate per count of refused earlier applications; ``top`` or more refusals form one group.
+
+    Pooling the long tail keeps each group large enough for its rate to mean
+    something; no customer is left out.
+    """
+    n = F.col("num_refusals")
+    label = F.when(n >= top, F.lit(f"{top}+")).otherwise(n.cast("string"))
+    return (default_rates(profile, label, "refusals", "defaulted")
+            .orderBy(F.regexp_extract("refusals", r"^(\d+)", 1).cast("int")))
+
+
+def default_rate_by_risk_tier(profile: DataFrame) -> DataFrame:
+    """Default rate per risk tier, High to Low, to check that the tiers order actual defaults."""
+    order = F.when(F.col("risk_tier") == "High Risk", 0).when(F.col("risk_tier") == "Medium Risk", 1).otherwise(2)
+    return default_rates(profile, F.col("risk_tier"), "risk_tier", "defaulted").orderBy(order)
+
+
 # Reference SQL (DuckDB over the raw tables) for the reports.
 def _over_profile(select: str) -> str:
     return f"WITH profile AS ({RISK_SUMMARY_SQL})\n{select}"
@@ -493,3 +511,15 @@ SELECT floor(-e.earliest / 365.0)::BIGINT AS history_years, count(*)::BIGINT AS
        sum(a.TARGET)::BIGINT AS defaults, {PCT('sum(a.TARGET)', 'count(*)')} AS default_pct
 FROM loan_applications a LEFT JOIN e ON a.SK_ID_CURR = e.SK_ID_CURR
 GROUP BY 1"""
+
+
+DEFAULT_RATE_BY_REFUSALS_SQL = _over_profile(f"""
+SELECT CASE WHEN num_refusals >= 3 THEN '3+' ELSE num_refusals::VARCHAR END AS refusals,
+       count(*)::BIGINT AS customers, sum(defaulted)::BIGINT AS defaults,
+       {PCT('sum(defaulted)', 'count(*)')} AS default_pct
+FROM profile GROUP BY 1""")
+
+DEFAULT_RATE_BY_RISK_TIER_SQL = _over_profile(f"""
+SELECT risk_tier, count(*)::BIGINT AS customers, sum(defaulted)::BIGINT AS defaults,
+       {PCT('sum(defaulted)', 'count(*)')} AS default_pct
+FROM profile GROUP BY 1""")

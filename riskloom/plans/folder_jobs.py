@@ -478,3 +478,13 @@ def customer_expected_loss(spark: SparkSession, folder: str) -> DataFrame:
 def risk_tier(spark: SparkSession, folder: str) -> DataFrame:
     """The tier rule's four inputs and its tier for every customer of the published profile."""
     return columns.risk_tiers(profile_table(spark, folder))
+
+
+def default_rate_by_refusals(spark: SparkSession, folder: str) -> DataFrame:
+    """Default rate per count of refused earlier applications, 3 or more pooled."""
+    return reports.default_rate_by_refusals(profile_table(spark, folder))
+
+
+def default_rate_by_risk_tier(spark: SparkSession, folder: str) -> DataFrame:
+    """Default rate per risk tier of the published profile."""
+    return reports.default_rate_by_risk_tier(profile_table(spark, folder))

@@ -68,6 +68,8 @@ CASES = [
     (jobs.refusal_rate_by_segment, segments.REFUSAL_RATE_BY_SEGMENT_SQL),
     (jobs.bureau_exposure_by_credit_type, reports.BUREAU_EXPOSURE_BY_CREDIT_TYPE_SQL),
     (jobs.vintage_default_rates, reports.VINTAGE_DEFAULT_RATES_SQL),
+    (jobs.default_rate_by_refusals, reports.DEFAULT_RATE_BY_REFUSALS_SQL),
+    (jobs.default_rate_by_risk_tier, reports.DEFAULT_RATE_BY_RISK_TIER_SQL),
     (jobs.dated_payments, columns.DATED_PAYMENTS_SQL),
     (jobs.payment_horizon, columns.PAYMENT_HORIZON_SQL),
     (jobs.late_payment_flag, columns.LATE_PAYMENT_FLAG_SQL),
