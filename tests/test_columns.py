@@ -26,7 +26,8 @@ def test_column_tables_on_edge_rows(spark):
     ]
     t = make_tables(spark, apps, pay=pay)
 
-    flags = sorted((r.SK_ID_CURR, r.DAYS_INSTALMENT, r.is_late) for r in columns.late_payment_flags(t.payments).collect())
+    flagged = columns.late_payment_flags(t.payments).collect()
+    flags = sorted((r.SK_ID_CURR, r.DAYS_INSTALMENT, r.is_late) for r in flagged)
     assert flags == [(3, -100.0, 0), (3, -70.0, 1), (3, -29.0, 0), (99, -30.0, 1)]
     horizon = sorted(r.DAYS_INSTALMENT for r in columns.horizon_payments(t.payments).collect())
     assert horizon == [-100.0, -70.0, -30.0]
@@ -42,7 +43,8 @@ def test_column_tables_on_edge_rows(spark):
     assert set(rates) == {1, 2, 3}
     assert (rates[3].total_installments, rates[3].late_payments, rates[3].late_payment_rate_pct) == (3, 1, 33.0)
     assert (rates[1].total_installments, rates[1].late_payment_rate_pct) == (0, None)
-    losses = {r.customer_id: r.expected_loss for r in columns.customer_expected_losses(t.applications, t.payments).collect()}
+    losses = {r.customer_id: r.expected_loss
+              for r in columns.customer_expected_losses(t.applications, t.payments).collect()}
     # 1/3 x 0.45 x 500 = 75.
     assert losses[3] == 75.0 and losses[1] is None
 
