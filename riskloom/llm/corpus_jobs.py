@@ -6,15 +6,37 @@ one compact row per document, page or query, so that two runs can be compared.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
-from riskloom.llm import block_naming
+from riskloom.llm import block_naming, packing, token_archive
+from riskloom.llm.storage import Scratch
+
+SEQUENCE_LENGTH = 1024
+END_ID = 2
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def _tokenizer(name: str) -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
+def token_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Write all documents as token-id shards and read every document back from the files."""
+    path = Scratch(spark, "tokens").path("archive")
+    token_archive.write_archive(_table(spark, folder, "documents"), path, _tokenizer("word_bpe_49k.json"), END_ID)
+    return token_archive.read_archive(spark, path)
+
+
+def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each piece of each document lies in training sequences of 1024 tokens."""
+    return packing.pack(_table(spark, folder, "documents"), _tokenizer("byte_bpe_50k.json"), END_ID, SEQUENCE_LENGTH)
+
+
 def duplicate_texts(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of equal documents, white space aside, and the row of each group that stays."""
     return block_naming.duplicate_groups(_table(spark, folder, "documents"))
