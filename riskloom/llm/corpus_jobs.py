@@ -9,13 +9,33 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from riskloom.llm import block_naming, packing, token_archive
+from riskloom.llm import block_naming, license_scan, mixing, packing, parity_join, token_archive, toxicity, url_reputation
 from riskloom.llm.storage import Scratch
+from riskloom.llm.url_reputation import Rule
 
 SEQUENCE_LENGTH = 1024
 END_ID = 2
 
+URL_RULES = (
+    Rule("allow", "org", "/"),
+    Rule("block", "example.org", "/es/"),
+    Rule("block", "example.org", "/en/1"),
+    Rule("allow", "com", "/fr/"),
+    Rule("block", "com", "/de/"),
+)
+
+LICENCE_PHRASES = {
+    "gnu general public license": "gpl",
+    "apache license": "apache",
+    "cc by": "cc-by",
+    "mit license": "mit",
+}
+
+#: Shares of the tokens for texts labelled as good and as poor.
+QUALITY_TARGETS = [0.95, 0.05]
+
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
@@ -40,3 +60,30 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
 def duplicate_texts(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of equal documents, white space aside, and the row of each group that stays."""
     return block_naming.duplicate_groups(_table(spark, folder, "documents"))
+
+
+def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Allow or block for every page, by rule or by the reputation of its host."""
+    return url_reputation.judge(_table(spark, folder, "pages"), URL_RULES)
+
+
+def toxic_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """A toxicity score for every document, from a network trained on the labelled ones."""
+    docs = _table(spark, folder, "documents")
+    return toxicity.score_texts(docs, toxicity.fit(docs, _table(spark, folder, "labels")))
+
+
+def similar_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Components of documents that share nine tenths of their three-word shingles."""
+    return parity_join.similar_documents(_table(spark, folder, "documents"), words=3, percent=90)
+
+
+def licences(spark: SparkSession, folder: str) -> DataFrame:
+    """Licences named or quoted in every document."""
+    return license_scan.licences(_table(spark, folder, "documents"), LICENCE_PHRASES)
+
+
+def mixing_rates(spark: SparkSession, folder: str) -> DataFrame:
+    """How often each document belongs into a training mix with the wanted share of good text."""
+    return mixing.mixing_rates(_table(spark, folder, "documents"), _table(spark, folder, "labels"),
+                               1 - F.col("quality"), QUALITY_TARGETS)

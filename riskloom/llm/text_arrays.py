@@ -66,14 +66,17 @@ class Slice:
         np.cumsum(_BYTE_VALUE[self.data] * powers(len(self.data)), out=sums[1:])
         return sums
 
-    def words(self, is_word: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Hashes, text numbers and byte starts of all maximal runs of bytes marked in ``is_word``."""
-        inside = np.zeros(len(self.data) + 2, dtype=bool)
-        inside[1:-1] = is_word[self.data]
-        edge = np.zeros(len(self.data) + 1, dtype=bool)
+    def words(self, kinds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Hashes, text numbers and byte starts of all maximal runs of bytes of one kind.
+
+        ``kinds`` gives the kind of every byte; bytes of kind 0 (or False) are in no word.
+        """
+        kind = np.zeros(len(self.data) + 2, dtype=kinds.dtype)
+        kind[1:-1] = kinds[self.data]
+        edge = kind[1:] != kind[:-1]
         edge[self.starts] = True
-        begin = np.flatnonzero(inside[1:] & (~inside[:-1] | edge))
-        end = np.flatnonzero(inside[:-1] & (~inside[1:] | edge))
+        begin = np.flatnonzero(edge & (kind[1:] != 0))
+        end = np.flatnonzero(edge & (kind[:-1] != 0))
         sums = self.prefix_sums()
         hashes = mix((sums[end] - sums[begin]) * powers(len(self.data) + 1, inverse=True)[begin])
         return hashes, np.searchsorted(self.starts, begin, side="right") - 1, begin
@@ -126,3 +129,19 @@ def shingles(hashes: np.ndarray, owner: np.ndarray, size: int, rows: int) -> tup
         extra[more] = mix(extra[more] + hashes[first[short[more]] + k] + np.uint64(k + 1))
     extra = mix(extra ^ count[short].astype(np.uint64))
     return np.concatenate((out, extra)), np.concatenate((own, short))
+
+
+#: Marks ASCII digits, small letters and every byte of a character outside ASCII.
+LETTERS = np.ones(256, dtype=bool)
+LETTERS[:0x30] = LETTERS[0x3A:0x61] = LETTERS[0x7B:0x80] = False
+
+
+#: Runs of letters and digits are words, and so are runs of other visible characters.
+LETTERS_AND_SIGNS = np.where(LETTERS, 1, 2).astype(np.uint8)
+LETTERS_AND_SIGNS[:0x21] = 0
+
+
+def word_buckets(part: Slice, bits: int, kinds: np.ndarray = LETTERS) -> tuple[np.ndarray, np.ndarray]:
+    """A number below 2**bits for every word of a slice, and how many words each text has."""
+    hashes, owner, _ = part.words(kinds)
+    return (hashes >> np.uint64(64 - bits)).astype(np.int32), np.bincount(owner, minlength=part.rows)
