@@ -11,7 +11,18 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.llm import block_naming, license_scan, mixing, packing, parity_join, token_archive, toxicity, url_reputation
+from riskloom.llm import (
+    block_naming,
+    hilbert_search,
+    license_scan,
+    mixing,
+    packing,
+    parity_join,
+    repeated_spans,
+    token_archive,
+    toxicity,
+    url_reputation,
+)
 from riskloom.llm.storage import Scratch
 from riskloom.llm.url_reputation import Rule
 
@@ -87,3 +98,15 @@ def mixing_rates(spark: SparkSession, folder: str) -> DataFrame:
     """How often each document belongs into a training mix with the wanted share of good text."""
     return mixing.mixing_rates(_table(spark, folder, "documents"), _table(spark, folder, "labels"),
                                1 - F.col("quality"), QUALITY_TARGETS)
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest vectors by inner product for every twentieth vector."""
+    return hilbert_search.nearest(_table(spark, folder, "embeddings"), every=20, count=20)
+
+
+def texts_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without the long strings that stand earlier in the corpus."""
+    return repeated_spans.remove_repeats(_table(spark, folder, "documents")).select(
+        "doc_id", "n_bytes", F.aggregate("sizes", F.lit(0).cast("long"), lambda a, x: a + x).alias("n_removed"),
+        F.size("starts").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
