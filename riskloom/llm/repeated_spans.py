@@ -86,16 +86,21 @@ def anchored_runs(part: Slice) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.n
 
 
 def _runs(docs: DataFrame) -> DataFrame:
+    """All runs.  One that stands earlier among the same task's texts is known to repeat and is dealt out alone."""
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch.column("text")):
                 gram, run, owner, place = anchored_runs(part)
+                ids = batch.column("doc_id").slice(part.first, part.rows).take(pa.array(owner))
+                order = np.lexsort((place, ids.fill_null(-1 << 63).to_numpy(), run))
+                known = np.zeros(len(run), dtype=bool)
+                known[order[1:]] = run[order[1:]] == run[order[:-1]]
+                alone = mix(run + place.view(np.uint64))
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(gram.view(np.int64)), pa.array(run.view(np.int64)),
-                     batch.column("doc_id").slice(part.first, part.rows).take(pa.array(owner)), pa.array(place)],
-                    ["gram", "run", "doc_id", "place"])
+                    [pa.array(np.where(known, alone, gram).view(np.int64)), pa.array(run.view(np.int64)), ids, pa.array(place), pa.array(known)],
+                    ["gram", "run", "doc_id", "place", "known"])
 
-    return docs.mapInArrow(find, "gram long, run long, doc_id long, place long")
+    return docs.mapInArrow(find, "gram long, run long, doc_id long, place long, known boolean")
 
 
 def _strings(docs: DataFrame) -> DataFrame:
@@ -163,7 +168,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     by_gram = Window.partitionBy("gram")
     found = (_runs(texts).withColumns({"first": F.min(own).over(Window.partitionBy("gram", "run")),
                                        "low": F.min("run").over(by_gram), "high": F.max("run").over(by_gram)})
-             .select("doc_id", "place", (F.col("first") < own).alias("repeats"), (F.col("low") < F.col("high")).alias("mixed"))
+             .select("doc_id", "place", (F.col("known") | (F.col("first") < own)).alias("repeats"), (F.col("low") < F.col("high")).alias("mixed"))
              .where("repeats or mixed"))
     found = scratch.save(found, "runs")
     undecided = found.where("not repeats").distinct()
