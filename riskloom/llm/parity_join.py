@@ -7,9 +7,10 @@ k + 1 cells one cell at least is equal.  So documents meet by equal cells, withi
 sizes that share k, and no similar pair is missed.  Pairs that met are then verified on their
 whole sets.
 
-The result is the components of the links.  A group that shares a cell is first compared with
-one of its members; more comparisons follow only between members that are still apart, so a
-large group of near copies never forms all its pairs.
+The result is the components of the links.  Sets that share a cell are first compared with the
+middle of their group, which joins most near copies.  Members that are still apart afterwards are
+compared by a second, coarse sketch of the whole set, in blocks of bounded size inside the tasks;
+only pairs whose sketches differ in few enough bits leave a task and are verified.
 """
 
 from __future__ import annotations
@@ -28,6 +29,9 @@ from riskloom.llm.text_arrays import LOWER, WHITE_SPACE, Slice, mix, shingles, s
 SHINGLE = 5
 PERCENT = 80
 BROADCAST_IDS = 1_000_000
+MIDDLE_ROUNDS = 2
+COARSE_BITS = 2048
+BLOCK = 4096
 
 _WORDS = word_bytes(WHITE_SPACE)
 _ODD = np.uint64(0x9E3779B97F4A7C15)
@@ -82,16 +86,74 @@ def cell_keys(found: np.ndarray, sizes: np.ndarray, percent: int) -> tuple[np.nd
     return np.concatenate(keys), np.concatenate(owners)
 
 
+def coarse_sketches(found: np.ndarray, sizes: np.ndarray) -> list[bytes]:
+    """The parity of the shingles that fall on each of a fixed number of bits, for every set."""
+    out, ends = [], np.cumsum(sizes)
+    bit = (found >> np.uint64(7)).astype(np.int64) % COARSE_BITS
+    for first in range(0, len(sizes), 1024):
+        some = sizes[first:first + 1024]
+        own = bit[ends[first] - sizes[first]:ends[first + len(some) - 1]]
+        flips = np.bincount(np.repeat(np.arange(len(some)), some) * COARSE_BITS + own, minlength=len(some) * COARSE_BITS)
+        packed = np.packbits((flips & 1).astype(np.uint8).reshape(len(some), -1), axis=1)
+        out += [row.tobytes() for row in packed]
+    return out
+
+
+def _close_pairs(members: DataFrame, percent: int) -> DataFrame:
+    """Pairs within a group, of different components, whose coarse sketches allow them to be similar.
+
+    ``members`` has ``cell``, ``set_id``, ``component``, ``n_shingles``, ``sketch`` and ``members``, the
+    size of the group.  A large group is dealt into blocks, and every two blocks meet in one place.
+    """
+    blocks = F.ceil(F.col("members") / BLOCK).cast("int")
+    own = F.pmod(F.xxhash64("set_id"), blocks).cast("int")
+    dealt = members.select("*", own.alias("own"), F.explode(F.sequence(F.lit(0), blocks - 1)).alias("other")).select(
+        F.xxhash64("cell", F.least("own", "other"), F.greatest("own", "other")).alias("place"), "set_id", "component", "n_shingles", "sketch")
+
+    def compare(table: pa.Table) -> pa.RecordBatch:
+        place, ids, component, sizes = (table[c].to_numpy() for c in ("place", "set_id", "component", "n_shingles"))
+        sketches = np.frombuffer(b"".join(table["sketch"].to_pylist()), np.uint64).reshape(len(ids), -1)
+        left, right, here, step = [], [], np.arange(len(ids)), 0
+        while len(here):
+            step += 1
+            here = here[here + step < len(ids)]
+            here = here[place[here] == place[here + step]]
+            for part in np.array_split(here, len(here) // 50_000 + 1):
+                part = part[component[part] != component[part + step]]
+                apart = np.bitwise_count(sketches[part] ^ sketches[part + step]).sum(axis=1, dtype=np.int64)
+                near = part[apart * (100 + percent) <= (sizes[part] + sizes[part + step]) * (100 - percent)]
+                left.append(ids[near])
+                right.append(ids[near + step])
+        none = [np.zeros(0, np.int64)]
+        return pa.RecordBatch.from_arrays([pa.array(np.concatenate(none + left)), pa.array(np.concatenate(none + right))], ["a", "b"])
+
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rest = None
+        for batch in batches:
+            table = pa.Table.from_batches([batch])
+            table = table if rest is None else pa.concat_tables([rest, table])
+            place = table["place"].to_numpy()
+            whole = int(np.searchsorted(place, place[-1])) if len(place) else 0  # the last group may go on
+            yield compare(table.slice(0, whole))
+            rest = table.slice(whole)
+        if rest is not None:
+            yield compare(rest)
+
+    pairs = dealt.repartition("place").sortWithinPartitions("place").mapInArrow(find, "a long, b long")
+    return pairs.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
+
+
 def _identified(docs: DataFrame, words: int) -> DataFrame:
     def identify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch.column("text"), LOWER):
-                _, sizes, ids = shingle_sets(part, words)
+                found, sizes, ids = shingle_sets(part, words)
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("doc_id").slice(part.first, part.rows), pa.array(sizes.astype(np.int64)),
-                     pa.array(ids.view(np.int64), mask=sizes == 0)], ["doc_id", "n_shingles", "set_id"])
+                     pa.array(ids.view(np.int64), mask=sizes == 0), pa.array(coarse_sketches(found, sizes), pa.binary())],
+                    ["doc_id", "n_shingles", "set_id", "sketch"])
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(identify, "doc_id long, n_shingles long, set_id long")
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(identify, "doc_id long, n_shingles long, set_id long, sketch binary")
 
 
 def _cells(docs: DataFrame, words: int, percent: int) -> DataFrame:
@@ -130,6 +192,18 @@ class _Links:
         self._edges: DataFrame | None = None
         self.components: DataFrame | None = None
 
+    def apart(self, met: DataFrame) -> DataFrame:
+        """The rows of ``met`` whose cell still has several components, with their ``component`` and the cell's ``members``.
+
+        Members of joined components count as less central, so that the next middle is another one.
+        """
+        joined = self.components.withColumnRenamed("node", "set_id")
+        rows = met.join(joined, "set_id", "left").select(
+            "cell", "set_id", F.when(F.col("component").isNull(), F.col("meetings")).otherwise(0).alias("meetings"),
+            F.coalesce("component", "set_id").alias("component"))
+        split = rows.groupBy("cell").agg(F.min("component").alias("x"), F.max("component").alias("y"), F.count(F.lit(1)).alias("members"))
+        return self._scratch.save(rows.join(split.where("x < y").select("cell", "members"), "cell"), "apart")
+
     def add(self, pairs: DataFrame) -> None:
         """Verify ``pairs`` (``a``, ``b``) and add those that are similar."""
         pairs = self._scratch.save(pairs, "pairs")
@@ -162,30 +236,22 @@ def similar_documents(docs: DataFrame, words: int = SHINGLE, percent: int = PERC
     known = scratch.save(_identified(docs, words), "identified")
     by_cell = Window.partitionBy("cell")
     met = (_cells(docs.where("doc_id is not null"), words, percent)
-           .withColumns({"lead": F.min("set_id").over(by_cell), "last": F.max("set_id").over(by_cell)})
-           .where("lead < last").select("cell", "set_id", "lead"))
+           .withColumns({"low": F.min("set_id").over(by_cell), "high": F.max("set_id").over(by_cell)})
+           .where("low < high").select("cell", "set_id"))
     met = scratch.save(met, "met")
     links = _Links(docs, known, words, percent, scratch)
     if not met.isEmpty():
-        # first only the member with which a set shares the most cells
-        shares = met.where("set_id > lead").groupBy("set_id", "lead").count()
-        links.add(shares.groupBy(F.col("set_id").alias("a")).agg(F.max_by("lead", F.struct("count", "lead")).alias("b")))
-        done, pivots = 0, 1
-        while True:
-            apart = (met.join(links.components.withColumnRenamed("node", "set_id"), "set_id", "left")
-                     .select("cell", "set_id", F.coalesce("component", "set_id").alias("component")))
-            split = apart.groupBy("cell").agg(F.min("component").alias("x"), F.max("component").alias("y"),
-                                              F.count(F.lit(1)).alias("members")).where(f"x < y and members > {done}")
-            apart = apart.join(split.select("cell"), "cell").distinct().withColumn(
-                "rank", F.row_number().over(by_cell.orderBy("set_id")))
-            apart = scratch.save(apart, "apart")
-            if apart.isEmpty():
-                break
-            some = apart.where(f"rank > {done} and rank <= {pivots}").select(
-                "cell", F.col("set_id").alias("b"), F.col("component").alias("other"), F.col("rank").alias("at"))
-            links.add(apart.join(some, "cell").where("component <> other and (rank > at)")
-                      .select(F.col("set_id").alias("a"), "b").distinct())
-            done, pivots = pivots, pivots * 8
+        # a set that meets others in many cells is the middle of a group; every set is first compared with one of these
+        met = scratch.save(met.join(met.groupBy("set_id").agg(F.count(F.lit(1)).alias("meetings")), "set_id"), "met")
+        apart = met.withColumn("component", F.col("set_id"))
+        for _ in range(MIDDLE_ROUNDS):
+            middles = apart.groupBy("cell").agg(F.max(F.struct("meetings", "set_id", "component")).alias("middle"))
+            shares = (apart.join(middles, "cell").where("component <> middle.component")
+                      .groupBy("set_id", "middle.meetings", F.col("middle.set_id").alias("b")).count())
+            links.add(shares.groupBy(F.col("set_id").alias("a")).agg(F.max(F.struct("count", "meetings", "b")).alias("best")).select("a", "best.b"))
+            apart = links.apart(met)
+        sizes = known.where("set_id is not null").select("set_id", "n_shingles", "sketch").dropDuplicates(["set_id"])
+        links.add(_close_pairs(apart.join(sizes, "set_id"), percent))
     grouped = known.withColumn("component", F.col("set_id"))
     if links.components is not None:
         grouped = (known.join(links.components.withColumnRenamed("node", "set_id"), "set_id", "left")
