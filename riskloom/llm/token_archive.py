@@ -130,9 +130,10 @@ def write_archive(docs: DataFrame, path: str, tokenizer_file: str, end_id: int,
         if rows:
             yield shard()
 
-    frames = docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(encode, _FRAMES)
-    order = ["doc_id", "n_tokens", "checksum"]
-    shards = frames.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(assemble, "shard binary")
+    # texts are dealt out before they are encoded: finding the ranges reads the input twice
+    texts = docs.select(F.col("doc_id").cast("long"), "text").repartitionByRange("doc_id")
+    frames = texts.mapInArrow(encode, _FRAMES).sortWithinPartitions("doc_id", "n_tokens", "checksum")
+    shards = frames.mapInArrow(assemble, "shard binary")
     # Spark's text writer puts a row's bytes and then a line end.  With one row a file and the
     # format's own last byte as line end, the file is the shard.
     (shards.select(F.col("shard").cast("string")).write.option("maxRecordsPerFile", 1)
