@@ -9,6 +9,8 @@ expression; apply them to aggregated rows, not to raw payment rows.
 
 from __future__ import annotations
 
+import sys
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -21,15 +23,21 @@ def col_of(c: Column | str) -> Column:
 def rnd(c: Column | str, n: int) -> Column:
     """Round a double to 15 significant digits, then to ``n`` decimals, halves away from zero.
 
-    NULL, NaN and infinities give NULL.  The result is a double.
+    NULL, NaN and infinities give NULL.  From 1e15 up a number of 15 digits is whole already.
+    The result is a double.
     """
-    fifteen_digits = F.format_string("%.14e", col_of(c).cast("double")).try_cast("decimal(38,18)")
-    return F.round(fifteen_digits, n).cast("double")
+    value = col_of(c).cast("double")
+    digits = F.format_string("%.14e", value)
+    whole = F.abs(value).between(1e15, sys.float_info.max)
+    return F.when(whole, digits.try_cast("double")).otherwise(F.round(digits.try_cast("decimal(38,18)"), n).cast("double"))
 
 
 def rnd_sql(expr: str, n: int) -> str:
     """``rnd`` as Spark SQL text, for projections written with ``selectExpr``."""
-    return f"CAST(round(try_cast(format_string('%.14e', CAST(({expr}) AS DOUBLE)) AS DECIMAL(38,18)), {n}) AS DOUBLE)"
+    value = f"CAST(({expr}) AS DOUBLE)"
+    digits = f"format_string('%.14e', {value})"
+    return (f"CASE WHEN abs({value}) BETWEEN 1e15D AND {sys.float_info.max!r}D THEN try_cast({digits} AS DOUBLE) "
+            f"ELSE CAST(round(try_cast({digits} AS DECIMAL(38,18)), {n}) AS DOUBLE) END")
 
 
 def round_decimal(c: Column | str, n: int) -> Column:

@@ -13,14 +13,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.operators import columns, features, profile as prof, quality, ranking, reports, scoring, segments, stress
 from riskloom.operators import trend
-from riskloom.plans.publish import TREND_VIEW, build_profile_table, publish_table
+from riskloom.plans.publish import PROFILE_VIEW, TREND_VIEW, build_profile_table, named_table, publish_table
 from riskloom.session import dataset_folder, work_folder
 from riskloom.sources import sinks, staging
 from riskloom.sources.tables import APPLICATIONS, PAYMENTS, PRIOR, BUREAU, RAW_TABLES, LendingTables
-from riskloom.sources.tables import read_lending_tables, table_path
+from riskloom.sources.tables import read_lending_tables, table_path, table_state
 from riskloom.streaming import jobs as streams
 
-_BUILT_PROFILES: dict[tuple[str, str], str] = {}
+# What the raw tables looked like when the profile was built, and where it lies.
+_BUILT_PROFILES: dict[tuple[str, str], tuple[list, str]] = {}
 
 
 def _folder(spark: SparkSession, folder: str, job: str) -> str:
@@ -33,15 +34,14 @@ def tables(spark: SparkSession, folder: str) -> LendingTables:
 
 
 def profile_table(spark: SparkSession, folder: str, refresh: bool = False) -> DataFrame:
-    """The published risk profile of ``folder``; built on first use in this application."""
+    """The published risk profile of ``folder``; built on first use and after the raw tables changed."""
     key = (spark.sparkContext.applicationId, folder.rstrip("/"))
-    if refresh or key not in _BUILT_PROFILES:
-        out = _folder(spark, folder, "profile")
-        build_profile_table(tables(spark, folder), out)
-        _BUILT_PROFILES[key] = f"{out}/risk_profile"
-    table = spark.read.parquet(_BUILT_PROFILES[key])
-    table.createOrReplaceTempView("risk_summary")
-    return table
+    state = [table_state(spark, table_path(folder, name)) for name in RAW_TABLES]
+    built, path = _BUILT_PROFILES.get(key, (None, ""))
+    if refresh or built != state:
+        path = build_profile_table(tables(spark, folder), _folder(spark, folder, "profile"))
+        _BUILT_PROFILES[key] = (state, path)
+    return named_table(spark, path, PROFILE_VIEW)
 
 
 # Per-applicant figures and the profile.
@@ -376,7 +376,7 @@ def streaming_payment_features(spark: SparkSession, folder: str) -> DataFrame:
     """Run the payment-features stream over the payments in ``folder`` to the end; return its table."""
     work = _folder(spark, folder, "stream_payment_features")
     schema = tables(spark, folder).payments.schema
-    stream = streams.open_stream(spark, folder, schema, name_pattern=f"{PAYMENTS}.parquet")
+    stream = streams.open_stream(spark, f"{table_path(folder, PAYMENTS)}*", schema)
     streams.run_to_end(streams.start_payment_features(stream, f"{work}/table", f"{work}/checkpoint"))
     return streams.read_payment_features(spark, f"{work}/table")
 
@@ -385,7 +385,7 @@ def streaming_payment_trend(spark: SparkSession, folder: str) -> DataFrame:
     """Run the payment-trend stream over the payments in ``folder`` to the end; return its table."""
     work = _folder(spark, folder, "stream_payment_trend")
     schema = tables(spark, folder).payments.schema
-    stream = streams.open_stream(spark, folder, schema, name_pattern=f"{PAYMENTS}.parquet")
+    stream = streams.open_stream(spark, f"{table_path(folder, PAYMENTS)}*", schema)
     streams.run_to_end(streams.start_payment_trend(stream, f"{work}/table", f"{work}/checkpoint"))
     return streams.read_payment_trend(spark, f"{work}/table")
 
@@ -394,7 +394,7 @@ def streaming_default_rate_by_income_type(spark: SparkSession, folder: str) -> D
     """Run the income-type default-rate stream over the applications to the end."""
     work = _folder(spark, folder, "stream_default_rates")
     schema = tables(spark, folder).applications.schema
-    stream = streams.open_stream(spark, folder, schema, name_pattern=f"{APPLICATIONS}.parquet")
+    stream = streams.open_stream(spark, f"{table_path(folder, APPLICATIONS)}*", schema)
     streams.run_to_end(streams.start_default_rates(stream, f"{work}/table", f"{work}/checkpoint"))
     return streams.read_default_rates(spark, f"{work}/table")
 

@@ -1,25 +1,18 @@
-"""Incremental refresh of the profile table as payment loads arrive.
-
-The profile table is stored in hash buckets of ``customer_id``.  A new
-payment load is reduced to per-applicant counts; only applicants with dated
-payments in it change.  Their payment columns, late rate, customer expected
-loss and risk tier are recomputed from the stored row plus the load's counts
-(the other history columns do not depend on payments), and only the buckets
-holding them are rewritten.
-
-The merge is exactly-once per load id: the new contents of the touched
-buckets are first written to a pending folder and recorded, then copied over
-the table's buckets and the load is recorded as merged.  A rerun of a merged
-load does nothing; a rerun after a stop between the two steps finishes the
-copy from the pending folder, which holds final values, not increments.
+"""Keeping the risk profile current as payments arrive, without rebuilding it.
+
+The profile is a table of versions.  The first is a full build.  Merging a payment load writes
+only the applicants whose figures it changes, as the next version; readers take the newest row
+of every applicant.  ``compact_profile`` writes all current rows as one complete version from
+time to time, after which readers skip the older ones.
+
+Every row names the load it came from.  A load that was merged since the last full build is
+skipped, and one that was stopped left nothing behind, so each load counts exactly once however
+often it is run.  Old versions are never removed, so a report that is running still finishes.
 """
 
 from __future__ import annotations
 
-import json
-import uuid
-
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.functions.bands import TierRules, risk_tier
@@ -33,96 +26,71 @@ from riskloom.operators.profile import (
 )
 from riskloom.sources.tables import LendingTables
 
-PROFILE_BUCKETS = 64
+BUILD = "build"
+
 
+def _write(rows: DataFrame, path: str, version: int, load_id: str, complete: bool) -> None:
+    labelled = rows.select(*PROFILE_COLUMNS, F.lit(load_id).alias("load_id"), F.lit(complete).alias("complete"))
+    labelled.write.mode("overwrite").parquet(f"{path.rstrip('/')}/version={version}")
 
-def _bucket(col: str = "customer_id"):
-    return F.pmod(F.xxhash64(F.col(col)), F.lit(PROFILE_BUCKETS)).cast("int")
 
+def _next_version(spark: SparkSession, path: str) -> int:
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    if not folder.getFileSystem(spark._jsc.hadoopConfiguration()).exists(folder):
+        return 0
+    return spark.read.parquet(path).agg(F.coalesce(F.max("version"), F.lit(-1))).first()[0] + 1
 
-def build_bucketed_profile(tables: LendingTables, path: str, lgd: float = DEFAULT_LGD,
-                           rules: TierRules = TierRules()) -> DataFrame:
-    """Build the profile from the tables (payments = the loads so far) into a bucketed table at ``path``."""
+
+def build_versioned_profile(tables: LendingTables, path: str, lgd: float = DEFAULT_LGD,
+                            rules: TierRules = TierRules()) -> DataFrame:
+    """Build the profile from the tables (payments = the loads so far) into the table at ``path``."""
     profile = assemble_profile(tables.applications, bureau_features(tables.bureau),
                                previous_application_features(tables.prior), payment_counts(tables.payments),
                                lgd, rules)
     spark = profile.sparkSession
-    profile.withColumn("bucket", _bucket()).write.mode("overwrite") \
-        .option("partitionOverwriteMode", "static").partitionBy("bucket").parquet(path)
-    # A new build starts a new merge history: loads merged into an earlier build do not count.
-    spark.createDataFrame([(uuid.uuid4().hex,)], "value string").coalesce(1) \
-        .write.mode("overwrite").text(f"{path.rstrip('/')}_build")
+    _write(profile, path, _next_version(spark, path), BUILD, True)
     return read_profile(spark, path)
 
 
-def read_profile(spark, path: str) -> DataFrame:
-    """The stored profile without its storage bucket."""
-    return spark.read.parquet(path).select(*PROFILE_COLUMNS)
-
-
-def _build_id(spark, path: str) -> str:
-    return spark.read.text(f"{path.rstrip('/')}_build").first().value
-
-
-def _log(spark, path: str) -> dict[str, str]:
-    try:
-        rows = spark.read.text(path).collect()
-    except Exception as exc:  # a missing folder means nothing recorded yet
-        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-            return {}
-        raise
-    state: dict[str, str] = {}
-    for r in rows:
-        entry = json.loads(r.value)
-        if state.get(entry["load"]) != "merged":
-            state[entry["load"]] = entry["status"]
-    return state
-
-
-def _record(spark, path: str, load_id: str, status: str) -> None:
-    spark.createDataFrame([(json.dumps({"load": load_id, "status": status}),)], "value string") \
-        .coalesce(1).write.mode("append").text(path)
+def read_profile(spark: SparkSession, path: str) -> DataFrame:
+    """The newest row of every applicant."""
+    table = spark.read.parquet(path)
+    start = table.where("complete").agg(F.max("version")).first()[0] or 0
+    newest = F.max_by(F.struct(*PROFILE_COLUMNS), "version").alias("row")
+    return table.where(F.col("version") >= start).groupBy("customer_id").agg(newest).select("row.*")
 
 
 def merge_payment_load(path: str, load: DataFrame, applications: DataFrame, load_id: str,
                        lgd: float = DEFAULT_LGD, rules: TierRules = TierRules()) -> DataFrame:
-    """Merge one payment load into the bucketed profile table at ``path`` by ``customer_id``."""
+    """Add the payments of ``load`` to the profile at ``path``; return the current profile."""
     spark = load.sparkSession
-    build = _build_id(spark, path)
-    log_path = f"{path.rstrip('/')}_merges"
-    pending = f"{path.rstrip('/')}_pending/{build}/{load_id}"
-    entry = f"{build}/{load_id}"
-    status = _log(spark, log_path).get(entry)
-    if status == "merged":
+    table = spark.read.parquet(path)
+    built = table.where(F.col("load_id") == BUILD).agg(F.max("version")).first()[0] or 0
+    if not table.where((F.col("version") > built) & (F.col("load_id") == load_id)).isEmpty():
         return read_profile(spark, path)
-    if status != "staged":
-        delta = (payment_counts(load)
-                 .select(F.col(KEY).alias("customer_id"), F.col("total_installments").alias("_d_ti"),
-                         F.col("late_payments").alias("_d_lp"))
-                 .where(F.col("_d_ti") > 0))
-        stored = spark.read.parquet(path)
-        touched = (stored.join(delta.select("customer_id"), "customer_id", "left_semi")
-                   .select("bucket").distinct())
-        credit = applications.select(F.col("sk_id_curr").cast("bigint").alias("customer_id"),
-                                     F.col("amt_credit").alias("_credit"))
-        current = stored.join(touched, "bucket", "left_semi")
-        merged = current.join(delta, "customer_id", "left").join(credit, "customer_id", "left")
-        changed = F.col("_d_ti").isNotNull()
-        ti = F.col("total_installments") + F.coalesce(F.col("_d_ti"), F.lit(0))
-        lp = F.col("late_payments") + F.coalesce(F.col("_d_lp"), F.lit(0))
-        merged = merged.withColumns({"_ti": ti.cast("bigint"), "_lp": lp.cast("bigint")})
-        updates = {
-            "total_installments": F.col("_ti"),
-            "late_payments": F.col("_lp"),
-            "late_payment_rate_pct": late_payment_rate("_lp", "_ti"),
-            "expected_loss": customer_expected_loss("_lp", "_ti", "_credit", lgd),
-            "risk_tier": risk_tier("avg_days_overdue", "debt_to_income_ratio", "num_refusals", "_lp", rules),
-        }
-        out = merged.select(*[F.when(changed, updates[c]).otherwise(F.col(c)).alias(c) if c in updates
-                              else F.col(c) for c in PROFILE_COLUMNS], "bucket")
-        out.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("bucket").parquet(pending)
-        _record(spark, log_path, entry, "staged")
-    staged = spark.read.schema(spark.read.parquet(path).schema).parquet(pending)
-    staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(path)
-    _record(spark, log_path, entry, "merged")
+    delta = (payment_counts(load).where("total_installments > 0")
+             .select(F.col(KEY).alias("customer_id"), F.col("total_installments").alias("_more"),
+                     F.col("late_payments").alias("_more_late")))
+    credit = applications.select(F.col("sk_id_curr").cast("bigint").alias("customer_id"), F.col("amt_credit").alias("_credit"))
+    changed = read_profile(spark, path).join(delta, "customer_id").join(credit, "customer_id", "left").withColumns({
+        "_all": (F.col("total_installments") + F.col("_more")).cast("bigint"),
+        "_late": (F.col("late_payments") + F.col("_more_late")).cast("bigint")})
+    updates = {
+        "total_installments": F.col("_all"),
+        "late_payments": F.col("_late"),
+        "late_payment_rate_pct": late_payment_rate("_late", "_all"),
+        "expected_loss": customer_expected_loss("_late", "_all", "_credit", lgd),
+        "risk_tier": risk_tier("avg_days_overdue", "debt_to_income_ratio", "num_refusals", "_late", rules),
+    }
+    rows = changed.select(*[updates.get(c, F.col(c)).alias(c) for c in PROFILE_COLUMNS])
+    _write(rows, path, _next_version(spark, path), load_id, False)
+    return read_profile(spark, path)
+
+
+def compact_profile(spark: SparkSession, path: str) -> DataFrame:
+    """Write all current rows as one complete version, from which later reads start.
+
+    A load merged before keeps its own version and stays known.
+    """
+    _write(read_profile(spark, path), path, _next_version(spark, path), "compaction", True)
     return read_profile(spark, path)

@@ -8,7 +8,9 @@ scans only the columns it needs from the columnar files.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.operators.profile import DEFAULT_LGD, risk_summary
 from riskloom.functions.bands import TierRules
@@ -18,27 +20,29 @@ PROFILE_VIEW = "risk_summary"
 TREND_VIEW = "payment_trend"
 
 
-def publish_table(df: DataFrame, path: str, view: str | None = None,
-                  partition_by: tuple[str, ...] = ()) -> DataFrame:
-    """Write ``df`` as Parquet at ``path`` (replacing it), and return the written table.
+def named_table(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """The table at ``path``, which SQL finds under ``name`` from now on.
 
-    With ``view`` the table is also registered under that name for SQL.
+    The name is in the session's catalog: other sessions see it, and with a metastore so do other applications.
     """
-    writer = df.write.mode("overwrite")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
-    table = df.sparkSession.read.parquet(path)
-    if view:
-        table.createOrReplaceTempView(view)
-    return table
+    spark.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT * FROM parquet.`{path}`")
+    return spark.read.parquet(path)
 
 
-def build_profile_table(tables: LendingTables, folder: str, lgd: float = DEFAULT_LGD,
-                        rules: TierRules = TierRules()) -> DataFrame:
-    """Build the risk profile from the raw tables, write it under ``folder`` and return it.
+def publish_table(df: DataFrame, path: str, view: str | None = None) -> DataFrame:
+    """Write ``df`` as a new build below ``path`` and return the written table.
 
-    The table is registered as the view ``risk_summary``.
+    Earlier builds stay, so a report that was opened before still finishes.  With ``view`` the
+    table is also registered under that name for SQL.
     """
-    profile = risk_summary(tables, lgd, rules)
-    return publish_table(profile, f"{folder.rstrip('/')}/risk_profile", PROFILE_VIEW)
+    build = f"{path.rstrip('/')}/build-{uuid.uuid4().hex}"
+    df.write.parquet(build)
+    return named_table(df.sparkSession, build, view) if view else df.sparkSession.read.parquet(build)
+
+
+def build_profile_table(tables: LendingTables, folder: str, lgd: float = DEFAULT_LGD,
+                        rules: TierRules = TierRules()) -> str:
+    """Build the risk profile from the raw tables as a new table under ``folder`` and return its path."""
+    path = f"{folder.rstrip('/')}/risk_profile/build-{uuid.uuid4().hex}"
+    risk_summary(tables, lgd, rules).write.parquet(path)
+    return path

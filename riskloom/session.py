@@ -23,7 +23,6 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.sql.session.timeZone": "UTC",
     # Streaming state (one entry per applicant for the payment features) lives off-heap in RocksDB.
     "spark.sql.streaming.stateStore.providerClass":
@@ -38,23 +37,6 @@ def configure(spark: SparkSession) -> SparkSession:
     return spark
 
 
-def shared_folder(spark: SparkSession, fallback: str | None = None) -> str:
-    """The cluster's shared checkpoint folder.
-
-    Reads ``spark.checkpoint.dir`` (or the context's checkpoint directory).
-    Only when neither is set is ``fallback`` installed as the checkpoint
-    folder; without a fallback an unset folder is an error.
-    """
-    folder = spark.conf.get("spark.checkpoint.dir", None)
-    if folder:
-        return folder.rstrip("/")
-    if fallback is None:
-        raise RuntimeError("spark.checkpoint.dir is not set and no fallback folder was given")
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(fallback)
-    return fallback.rstrip("/")
-
-
 def dataset_folder(workspace: str, source: str, job: str) -> str:
     """A stable sub-folder of ``workspace`` for one job over one input folder."""
     tag = hashlib.sha1(source.rstrip("/").encode()).hexdigest()[:12]

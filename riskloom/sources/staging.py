@@ -9,12 +9,11 @@ types.  Values are never trimmed, filled or de-duplicated.
 The payments extract is loaded in batches of bounded size.  Rows are dealt
 to batches by a hash of the whole row, so the assignment depends only on the
 data, not on how files are split into tasks; the plan (batch count and the
-largest batch) and each finished batch are recorded beside the table.  The
-first batch replaces the table, later ones add their own partition, and a
-restart skips recorded batches and redoes an unrecorded one in place, so a
-stopped load finishes with every source row exactly once.  Batches are
-written a group at a time, so the source is scanned a bounded number of
-times however many batches there are.
+largest batch) and each finished group of batches are recorded beside the table.
+A group is written by one job and recorded by one write after it, so it is either
+done or redone as a whole: a stopped load finishes with every source row exactly
+once.  The first group replaces the table.  An extract that was replaced under the
+same name has another size or date and is loaded anew.
 """
 
 from __future__ import annotations
@@ -26,7 +25,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.sources.tables import APPLICATIONS, BUREAU, PAYMENTS, PRIOR
+from riskloom.sources.tables import APPLICATIONS, BUREAU, PAYMENTS, PRIOR, table_state
 
 # Staging table name of each raw extract.
 STAGING_NAMES = {
@@ -76,10 +75,10 @@ def csv_ingest(spark: SparkSession, path: str) -> DataFrame:
     only in case, so the raw header line is checked for such collisions
     first.
     """
-    header = spark.read.csv(path, header=False, escape='"').first()
+    header = spark.read.csv(path, header=False, escape='"', multiLine=True).first()
     if header is not None:
         check_names([str(v) for v in header])
-    df = spark.read.csv(path, header=True, inferSchema=True, escape='"', multiLine=False)
+    df = spark.read.csv(path, header=True, inferSchema=True, escape='"', multiLine=True)
     cleaned = []
     for field in df.schema.fields:
         c = F.col(f"`{field.name}`")
@@ -147,14 +146,16 @@ def plan_batches(df: DataFrame, batch_rows: int = BATCH_ROWS) -> tuple[int, int]
     """Choose a batch count so that every hash batch holds at most ``batch_rows`` rows.
 
     Returns the batch count and the largest batch; each try is one
-    aggregate that brings a single row to the driver.
+    aggregate that brings a single row to the driver.  Copies of one row share a
+    batch, so a row that repeats more often than ``batch_rows`` makes its batch larger.
     """
     total = df.count()
     batches = max(1, math.ceil(total / (batch_rows * 0.8)))
+    most = batches * MAX_SPLIT
     while True:
         largest = (df.groupBy(_batch_of(df, batches).alias("b")).agg(F.count(F.lit(1)).alias("n"))
                    .agg(F.max("n")).first()[0]) or 0
-        if largest <= batch_rows:
+        if largest <= batch_rows or batches >= most:
             return batches, int(largest)
         batches *= 2
 
@@ -163,12 +164,15 @@ def _batch_of(df: DataFrame, batches: int):
     return F.pmod(F.xxhash64(*[F.col(f"`{c}`") for c in df.columns]), F.lit(batches)).cast("int")
 
 
+# How many times smaller batches may get in the search for an even deal; beyond it only copies of one row are left.
+MAX_SPLIT = 16
 # Most source scans one load makes: batches are written in at most this many jobs.
 MAX_LOAD_JOBS = 8
 
 
 def append_batches(df: DataFrame, path: str, progress: str, batch_rows: int = BATCH_ROWS,
-                   max_batches: int | None = None, max_jobs: int = MAX_LOAD_JOBS) -> bool:
+                   max_batches: int | None = None, max_jobs: int = MAX_LOAD_JOBS,
+                   state: Sequence[int] = ()) -> bool:
     """Load ``df`` into the table at ``path`` in bounded batches; return True when complete.
 
     Every batch is its own ``load_batch`` partition.  Consecutive batches
@@ -177,18 +181,19 @@ def append_batches(df: DataFrame, path: str, progress: str, batch_rows: int = BA
     table, later ones replace only their own partitions, which appends
     them.  ``progress`` records the plan and the finished batches; with
     ``max_batches`` this call stops after about that many batches, and the
-    next call continues where it stopped.
+    next call continues where it stopped.  ``state`` tells apart versions of
+    the source that have the same file names.
     """
     spark = df.sparkSession
-    source = {"files": sorted(df.inputFiles()), "columns": df.columns}
+    source = {"files": sorted(df.inputFiles()), "columns": df.columns, "state": list(state)}
     plans = _read_json_lines(spark, f"{progress}/plan")
     plan = plans[0] if plans else None
     if plan is None or plan["source"] != source or plan["batch_rows"] != batch_rows:
         batches, largest = plan_batches(df, batch_rows)
         plan = {"source": source, "batch_rows": batch_rows, "batches": batches, "largest": largest}
+        _write_json_line(spark, f"{progress}/done", {"batches": []}, "overwrite")
         _write_json_line(spark, f"{progress}/plan", plan, "overwrite")
-        _write_json_line(spark, f"{progress}/done", {"batch": -1}, "overwrite")
-    done = {r["batch"] for r in _read_json_lines(spark, f"{progress}/done")}
+    done = {b for r in _read_json_lines(spark, f"{progress}/done") for b in r["batches"]}
     batches = plan["batches"]
     per_job = max(1, math.ceil(batches / max_jobs))
     batch = _batch_of(df, batches)
@@ -200,10 +205,10 @@ def append_batches(df: DataFrame, path: str, progress: str, batch_rows: int = BA
         if max_batches is not None and ran >= max_batches:
             return False
         rows = df.withColumn("load_batch", batch).where(F.col("load_batch").isin(wave))
-        mode = "static" if start == 0 else "dynamic"
+        mode = "dynamic" if done else "static"
         rows.write.mode("overwrite").option("partitionOverwriteMode", mode).partitionBy("load_batch").parquet(path)
-        for b in wave:
-            _write_json_line(spark, f"{progress}/done", {"batch": b}, "append")
+        _write_json_line(spark, f"{progress}/done", {"batches": wave}, "append")
+        done.update(wave)
         ran += len(wave)
     return True
 
@@ -214,7 +219,8 @@ def stage_installment_payments(spark: SparkSession, source: str, folder: str, ba
     staged = typed(normalize_columns(read_extract(spark, source)), STAGING_TYPES[PAYMENTS])
     name = STAGING_NAMES[PAYMENTS]
     path = f"{folder.rstrip('/')}/{name}"
-    append_batches(staged, path, f"{folder.rstrip('/')}/_load_progress/{name}", batch_rows, max_batches)
+    append_batches(staged, path, f"{folder.rstrip('/')}/_load_progress/{name}", batch_rows, max_batches,
+                   state=table_state(spark, source))
     return spark.read.parquet(path).drop("load_batch")
 
 

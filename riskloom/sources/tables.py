@@ -33,6 +33,14 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
+def table_state(spark: SparkSession, path: str) -> list[int]:
+    """Size, number of files and latest change of the files at ``path``; they differ once the table was replaced."""
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    files = target.getFileSystem(spark._jsc.hadoopConfiguration())
+    summary = files.getContentSummary(target)
+    return [summary.getLength(), summary.getFileCount(), files.getFileStatus(target).getModificationTime()]
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Open one raw table as a DataFrame (lazy; nothing is read yet)."""
     return spark.read.parquet(table_path(folder, name))

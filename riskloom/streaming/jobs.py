@@ -28,19 +28,15 @@ from riskloom.operators.features import KEY, finish_payment_features, payment_co
 from riskloom.operators.trend import bucket_counts, with_late_rate
 
 
-def open_stream(spark: SparkSession, folder: str, schema: StructType, files_per_batch: int | None = None,
-                name_pattern: str | None = None) -> DataFrame:
-    """Read Parquet files appearing in ``folder`` as a stream with a fixed schema.
+def open_stream(spark: SparkSession, path: str, schema: StructType, files_per_batch: int | None = None) -> DataFrame:
+    """Read Parquet files appearing at ``path`` as a stream with a fixed schema.
 
-    ``name_pattern`` keeps only files whose name matches the glob, so one
-    folder can carry several tables.
+    ``path`` is a folder of part files, or a pattern that a single file or such a folder matches.
     """
     reader = spark.readStream.schema(schema)
-    if name_pattern:
-        reader = reader.option("pathGlobFilter", name_pattern)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder)
+    return reader.parquet(path)
 
 
 def _changelog_writer(table: str):

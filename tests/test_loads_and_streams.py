@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from builders import make_tables
 from conftest import rows_of
 from riskloom.operators import features, profile, trend
-from riskloom.plans import incremental
+from riskloom.functions import numeric
+from riskloom.plans import folder_jobs, incremental
 from riskloom.sources import sinks, staging
 from riskloom.sources.tables import LendingTables, read_lending_tables, table_path
 from riskloom.streaming import jobs as streams
@@ -36,7 +37,7 @@ def test_batched_load_resumes_without_doubling(spark, sf001, tmp_path):
 
 def test_csv_round_trip_keeps_quotes_commas_and_nulls(spark, tmp_path):
     # Invented rows with awkward text.
-    df = spark.createDataFrame([(1, 'say "hi", then leave', None), (2, "", 1.5), (3, None, -0.25)],
+    df = spark.createDataFrame([(1, 'say "hi", then leave', None), (4, "  padded ", 2.0), (5, "two\nlines", 3.0), (2, "", 1.5), (3, None, -0.25)],
                                "customer_id bigint, education string, loan_amount double")
     sinks.export_csv(df, str(tmp_path / "csv"))
     sinks.export_csv(df, str(tmp_path / "csv"))
@@ -84,12 +85,83 @@ def test_incremental_refresh_equals_full_build(spark, sf001, tmp_path):
     first = LendingTables(t.applications, t.bureau, t.prior, t.payments.where(early))
     second = t.payments.where(~F.coalesce(early, F.lit(False)))
     path = str(tmp_path / "profile")
-    incremental.build_bucketed_profile(first, path)
+    incremental.build_versioned_profile(first, path)
     merged = incremental.merge_payment_load(path, second, t.applications, "second")
     rerun = incremental.merge_payment_load(path, second, t.applications, "second")
     full = rows_of(profile.risk_summary(t))
     assert rows_of(merged) == full
     assert rows_of(rerun) == full
+    assert rows_of(incremental.compact_profile(spark, path)) == full
+
+
+def test_a_small_load_writes_only_changed_applicants(spark, sf001, tmp_path):
+    t = read_lending_tables(spark, sf001)
+    path = str(tmp_path / "profile")
+    incremental.build_versioned_profile(t, path)
+    some = [r.SK_ID_CURR for r in t.applications.select("SK_ID_CURR").limit(5).collect()]
+    load = t.payments.where(F.col("sk_id_curr").isin(some) & F.col("days_entry_payment").isNotNull() & F.col("days_instalment").isNotNull())
+    incremental.merge_payment_load(path, load, t.applications, "small")
+    written = spark.read.parquet(path).where("version = 1").count()
+    assert written == load.select("sk_id_curr").distinct().count()
+
+
+class _Stop(Exception):
+    pass
+
+
+def test_a_load_stopped_before_its_first_record_keeps_every_row(spark, sf001, tmp_path, monkeypatch):
+    source, out = table_path(sf001, "installment_payments"), str(tmp_path / "staging")
+    write = staging._write_json_line
+
+    def stop(spark, path, record, mode):
+        if mode == "append":
+            raise _Stop
+        write(spark, path, record, mode)
+
+    monkeypatch.setattr(staging, "_write_json_line", stop)
+    with pytest.raises(_Stop):
+        staging.stage_installment_payments(spark, source, out, batch_rows=6_000)
+    monkeypatch.undo()
+    staged = staging.stage_installment_payments(spark, source, out, batch_rows=6_000)
+    full = spark.read.parquet(source)
+    lowered = full.toDF(*[c.lower() for c in full.columns])
+    assert staged.count() == full.count() and staged.exceptAll(lowered).count() == 0
+
+
+def test_a_replaced_extract_and_a_much_repeated_row_load_whole(spark, tmp_path):
+    source, out = str(tmp_path / "payments.parquet"), str(tmp_path / "staging")
+    first = make_tables(spark, [{"sk_id_curr": 1}], pay=_payment_rows(0, 400)).payments
+    first.write.parquet(source)
+    assert staging.stage_installment_payments(spark, source, out, batch_rows=50).count() == 400
+    again = make_tables(spark, [{"sk_id_curr": 1}], pay=_payment_rows(0, 1) * 90 + _payment_rows(5, 10)).payments
+    again.write.mode("overwrite").parquet(source)
+    staged = staging.stage_installment_payments(spark, source, out, batch_rows=50)
+    assert rows_of(staged) == rows_of(again)
+
+
+def test_streams_read_tables_of_one_and_of_many_files(spark, sf001, tmp_path):
+    t = read_lending_tables(spark, sf001)
+    t.payments.repartition(3).write.parquet(str(tmp_path / "installment_payments.parquet"))
+    expected = rows_of(trend.payment_trend(t.payments))
+    for i, folder in enumerate((sf001, str(tmp_path))):
+        out, checkpoint = str(tmp_path / f"trend{i}"), str(tmp_path / f"checkpoint{i}")
+        stream = streams.open_stream(spark, f"{table_path(folder, 'installment_payments')}*", t.payments.schema)
+        streams.run_to_end(streams.start_payment_trend(stream, out, checkpoint))
+        assert rows_of(streams.read_payment_trend(spark, out)) == expected
+
+
+def test_a_report_opened_before_a_rebuild_still_finishes(spark, sf001):
+    opened = folder_jobs.portfolio_kpis(spark, sf001)
+    folder_jobs.risk_summary(spark, sf001)
+    assert opened.count() == 1
+    assert spark.newSession().sql("SELECT count(*) FROM risk_summary").first()[0] > 0
+
+
+def test_large_numbers_survive_rounding(spark):
+    df = spark.createDataFrame([(1e20,), (-3.5e25,), (1e15,), (12.499999999999998,), (float("nan"),), (float("inf"),)], "x double")
+    expected = [1e20, -3.5e25, 1e15, 13.0, None, None]
+    assert [r[0] for r in df.select(numeric.rnd("x", 0)).collect()] == expected
+    assert [r[0] for r in df.selectExpr(numeric.rnd_sql("x", 0)).collect()] == expected
 
 
 def test_csv_extract_is_staged_with_types_and_null_tokens(spark, tmp_path):
