@@ -9,8 +9,8 @@ whole sets.
 
 The result is the components of the links.  Sets that share a cell are first compared with the
 middle of their group, which joins most near copies.  Members that are still apart afterwards are
-compared by a second, coarse sketch of the whole set, in blocks of bounded size inside the tasks;
-only pairs whose sketches differ in few enough bits leave a task and are verified.
+compared with each other, those of a large group in blocks of bounded size inside the tasks.  Before
+whole sets are fetched, a short sketch of each set rules out pairs that differ in too many bits.
 """
 
 from __future__ import annotations
@@ -30,7 +30,8 @@ SHINGLE = 5
 PERCENT = 80
 BROADCAST_IDS = 1_000_000
 MIDDLE_ROUNDS = 2
-COARSE_BITS = 2048
+COARSE_BITS = 1024
+FEW = 16
 BLOCK = 4096
 
 _WORDS = word_bytes(WHITE_SPACE)
@@ -86,17 +87,16 @@ def cell_keys(found: np.ndarray, sizes: np.ndarray, percent: int) -> tuple[np.nd
     return np.concatenate(keys), np.concatenate(owners)
 
 
-def coarse_sketches(found: np.ndarray, sizes: np.ndarray) -> list[bytes]:
+def coarse_sketches(found: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     """The parity of the shingles that fall on each of a fixed number of bits, for every set."""
-    out, ends = [], np.cumsum(sizes)
+    out, ends = [np.zeros((0, COARSE_BITS // 64), np.int64)], np.cumsum(sizes)
     bit = (found >> np.uint64(7)).astype(np.int64) % COARSE_BITS
     for first in range(0, len(sizes), 1024):
         some = sizes[first:first + 1024]
         own = bit[ends[first] - sizes[first]:ends[first + len(some) - 1]]
         flips = np.bincount(np.repeat(np.arange(len(some)), some) * COARSE_BITS + own, minlength=len(some) * COARSE_BITS)
-        packed = np.packbits((flips & 1).astype(np.uint8).reshape(len(some), -1), axis=1)
-        out += [row.tobytes() for row in packed]
-    return out
+        out.append(np.packbits((flips & 1).astype(np.uint8).reshape(len(some), -1), axis=1).view(np.int64))
+    return np.concatenate(out)
 
 
 def _close_pairs(members: DataFrame, percent: int) -> DataFrame:
@@ -112,7 +112,7 @@ def _close_pairs(members: DataFrame, percent: int) -> DataFrame:
 
     def compare(table: pa.Table) -> pa.RecordBatch:
         place, ids, component, sizes = (table[c].to_numpy() for c in ("place", "set_id", "component", "n_shingles"))
-        sketches = np.frombuffer(b"".join(table["sketch"].to_pylist()), np.uint64).reshape(len(ids), -1)
+        sketches = table["sketch"].combine_chunks().flatten().to_numpy().reshape(len(ids), -1)
         left, right, here, step = [], [], np.arange(len(ids)), 0
         while len(here):
             step += 1
@@ -120,7 +120,7 @@ def _close_pairs(members: DataFrame, percent: int) -> DataFrame:
             here = here[place[here] == place[here + step]]
             for part in np.array_split(here, len(here) // 50_000 + 1):
                 part = part[component[part] != component[part + step]]
-                apart = np.bitwise_count(sketches[part] ^ sketches[part + step]).sum(axis=1, dtype=np.int64)
+                apart = np.bitwise_count((sketches[part] ^ sketches[part + step]).view(np.uint64)).sum(axis=1, dtype=np.int64)
                 near = part[apart * (100 + percent) <= (sizes[part] + sizes[part + step]) * (100 - percent)]
                 left.append(ids[near])
                 right.append(ids[near + step])
@@ -143,6 +143,10 @@ def _close_pairs(members: DataFrame, percent: int) -> DataFrame:
     return pairs.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
 
 
+def _rows(matrix: np.ndarray) -> pa.ListArray:
+    return pa.ListArray.from_arrays(pa.array(np.arange(len(matrix) + 1) * matrix.shape[1], pa.int32()), pa.array(matrix.ravel()))
+
+
 def _identified(docs: DataFrame, words: int) -> DataFrame:
     def identify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -150,10 +154,10 @@ def _identified(docs: DataFrame, words: int) -> DataFrame:
                 found, sizes, ids = shingle_sets(part, words)
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("doc_id").slice(part.first, part.rows), pa.array(sizes.astype(np.int64)),
-                     pa.array(ids.view(np.int64), mask=sizes == 0), pa.array(coarse_sketches(found, sizes), pa.binary())],
+                     pa.array(ids.view(np.int64), mask=sizes == 0), _rows(coarse_sketches(found, sizes))],
                     ["doc_id", "n_shingles", "set_id", "sketch"])
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(identify, "doc_id long, n_shingles long, set_id long, sketch binary")
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(identify, "doc_id long, n_shingles long, set_id long, sketch array<long>")
 
 
 def _cells(docs: DataFrame, words: int, percent: int) -> DataFrame:
@@ -190,6 +194,7 @@ class _Links:
     def __init__(self, docs: DataFrame, known: DataFrame, words: int, percent: int, scratch: Scratch):
         self._docs, self._known, self._words, self._percent, self._scratch = docs, known, words, percent, scratch
         self._edges: DataFrame | None = None
+        self.sizes = scratch.save(known.where("set_id is not null").select("set_id", "n_shingles", "sketch").dropDuplicates(["set_id"]), "sizes")
         self.components: DataFrame | None = None
 
     def apart(self, met: DataFrame) -> DataFrame:
@@ -206,7 +211,11 @@ class _Links:
 
     def add(self, pairs: DataFrame) -> None:
         """Verify ``pairs`` (``a``, ``b``) and add those that are similar."""
-        pairs = self._scratch.save(pairs, "pairs")
+        one, other = (self.sizes.select(F.col("set_id").alias(c), F.col("n_shingles").alias(f"n_{c}"), F.col("sketch").alias(f"sketch_{c}"))
+                      for c in "ab")
+        bits = F.aggregate(F.zip_with("sketch_a", "sketch_b", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda n, x: n + x)
+        near = bits * (100 + self._percent) <= (F.col("n_a") + F.col("n_b")) * (100 - self._percent)
+        pairs = self._scratch.save(pairs.join(one, "a").join(other, "b").where(near).select("a", "b"), "pairs")
         wanted = pairs.select(F.col("a").alias("set_id")).union(pairs.select("b")).distinct()
         one = self._known.join(wanted, "set_id", "left_semi").groupBy("set_id").agg(F.min("doc_id").alias("_id")).select("_id").distinct()
         one = self._scratch.save(one, "wanted")
@@ -250,8 +259,11 @@ def similar_documents(docs: DataFrame, words: int = SHINGLE, percent: int = PERC
                       .groupBy("set_id", "middle.meetings", F.col("middle.set_id").alias("b")).count())
             links.add(shares.groupBy(F.col("set_id").alias("a")).agg(F.max(F.struct("count", "meetings", "b")).alias("best")).select("a", "best.b"))
             apart = links.apart(met)
-        sizes = known.where("set_id is not null").select("set_id", "n_shingles", "sketch").dropDuplicates(["set_id"])
-        links.add(_close_pairs(apart.join(sizes, "set_id"), percent))
+        few = apart.where(F.col("members") <= FEW).select("cell", "set_id", "component")
+        other = few.select("cell", F.col("set_id").alias("b"), F.col("component").alias("its"))
+        pairs = few.join(other, "cell").where("set_id > b and component <> its").select(F.col("set_id").alias("a"), "b")
+        large = _close_pairs(apart.where(F.col("members") > FEW).join(links.sizes, "set_id"), percent)
+        links.add(pairs.unionByName(large).distinct())
     grouped = known.withColumn("component", F.col("set_id"))
     if links.components is not None:
         grouped = (known.join(links.components.withColumnRenamed("node", "set_id"), "set_id", "left")

@@ -163,7 +163,7 @@ def test_sketches_never_differ_more_than_their_sets():
         other = np.sort(np.concatenate((one[size // 20:], rng.integers(0, 1 << 63, size // 20, dtype=np.uint64))))
         keys, owner = parity_join.cell_keys(np.concatenate((one, other)), np.array([size, size]), 90)
         assert set(keys[owner == 0]) & set(keys[owner == 1])
-        a, b = (np.frombuffer(x, np.uint8) for x in parity_join.coarse_sketches(np.concatenate((one, other)), np.array([size, size])))
+        a, b = parity_join.coarse_sketches(np.concatenate((one, other)), np.array([size, size])).view(np.uint64)
         assert np.bitwise_count(a ^ b).sum() <= len(set(one.tolist()) ^ set(other.tolist()))
 
 
