@@ -1,10 +1,12 @@
 """Similarity join of documents by the Jaccard similarity of their word shingles.
 
-Every set of shingles becomes a sketch of 64-bit cells.  A shingle flips one bit of one cell,
+Every set of shingles becomes a sketch of 64-bit cells.  A shingle's hash is XORed into one cell,
 so cells that differ between two sketches cannot outnumber the shingles that only one set has.
 Sets of similar size whose similarity reaches the threshold differ in at most k shingles; with
-k + 1 cells one cell at least is equal.  So documents meet by equal cells, within bands of set
-sizes that share k, and no similar pair is missed.  Pairs that met are then verified on their
+k + 1 + s cells more than s cells are equal.  So documents meet by equal cells, within bands of set
+sizes that share k, and no similar pair is missed.  Empty cells say little and are left out, except
+for sets with more than s of them: two similar sets that only had empty cells in common would both
+be of that kind.  Pairs that met are then verified on their
 whole sets.
 
 The result is the components of the links.  Sets that share a cell are first compared with the
@@ -70,20 +72,26 @@ def cell_keys(found: np.ndarray, sizes: np.ndarray, percent: int) -> tuple[np.nd
         band = np.searchsorted(starts, sizes, side="right") - 1 + up
         cells = np.where(sizes > 0, 2 * (starts[np.maximum(band, 0) + 1] - 1) * (100 - percent) // (100 + percent) + 1, 0)
         cells[cells == 1] = 0  # only equal sets are similar there
+        spare = np.where(cells > 0, 3 + cells // 16, 0)
+        cells += spare
         offsets = np.cumsum(cells) - cells
         text = np.repeat(np.arange(len(sizes)), sizes)
-        # the upper half of a hash picks the cell, so a sorted set is sorted by cell; the lowest bits pick the bit
+        # the upper half of a hash picks the cell, so a sorted set is sorted by cell
         cell = ((found >> np.uint64(32)) * cells[text].astype(np.uint64) >> np.uint64(32)).astype(np.int64) + offsets[text]
         some = cells[text] > 0
-        cell, bits = cell[some], np.uint64(1) << (found[some] & np.uint64(63))
+        cell, bits = cell[some], mix(found[some] ^ _ODD)
         sketch = np.zeros(int(cells.sum()), dtype=np.uint64)
+        full = np.zeros(len(sketch), dtype=bool)
         if len(cell):
             first = np.flatnonzero(np.concatenate(([True], cell[1:] != cell[:-1])))
             sketch[cell[first]] = np.bitwise_xor.reduceat(bits, first)
+            full[cell[first]] = True
         owner = np.repeat(np.arange(len(sizes)), cells)
         place = (np.arange(len(sketch)) - offsets[owner]).astype(np.uint64)
-        keys.append(mix(mix(sketch + _ODD) + place * _ODD + mix(band[owner].astype(np.uint64) + np.uint64(1))))
-        owners.append(owner)
+        empty = np.bincount(owner[~full], minlength=len(sizes))
+        told = full | (empty > spare)[owner]
+        keys.append(mix(mix(sketch + _ODD) + place * _ODD + mix(band[owner].astype(np.uint64) + np.uint64(1)))[told])
+        owners.append(owner[told])
     return np.concatenate(keys), np.concatenate(owners)
 
 
