@@ -19,6 +19,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from riskloom.session import work_folder
+
 # Largest dimension table broadcast to every task.
 BROADCAST_ROW_LIMIT = 200_000
 # Salts used when the dimension table is too large to broadcast.
@@ -52,10 +54,11 @@ def join_dimension(big: DataFrame, small: DataFrame, keys: Sequence[str], how: s
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Write ``df`` to the checkpoint folder and return the written copy; unchanged if none is set."""
-    if df.sparkSession.sparkContext.getCheckpointDir():
-        return df.checkpoint(eager=True)
-    return df
+    """Write ``df`` to the checkpoint folder, by default below the session's work folder; return the written copy."""
+    context = df.sparkSession.sparkContext
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(work_folder(df.sparkSession))
+    return df.checkpoint(eager=True)
 
 
 def _key_condition(left: DataFrame, right: DataFrame, keys: Sequence[str], null_safe: bool) -> Column:

@@ -7,9 +7,13 @@ child table reaches the join as one row.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from riskloom.functions.joins import join_dimension
 from riskloom.operators.features import KEY
 from riskloom.operators.profile import RISK_SUMMARY_SQL
 from riskloom.sources.tables import APPLICATIONS, BUREAU, PAYMENTS, PRIOR, LendingTables
@@ -30,28 +34,19 @@ def orphan_counts(child: DataFrame, applications: DataFrame) -> DataFrame:
     return per_key.join(_applicant_keys(applications), KEY, "left_anti")
 
 
-def orphan_child_rows(tables: LendingTables) -> DataFrame:
-    """One row per (child table, orphan key) with the key's row count in that table."""
-    parts = [orphan_counts(df, tables.applications).select(F.lit(name).alias("source_table"), KEY, "orphan_rows")
-             for name, df in ((BUREAU, tables.bureau), (PRIOR, tables.prior), (PAYMENTS, tables.payments))]
-    out = parts[0].unionByName(parts[1]).unionByName(parts[2])
-    return out.orderBy("source_table", KEY)
+def orphan_rows(child: DataFrame, applications: DataFrame) -> DataFrame:
+    """The whole rows of ``child`` whose key matches no application.
 
+    The few orphan keys are taken to the rows, so an account with many rows stays spread over its tasks.
+    """
+    return join_dimension(child, orphan_counts(child, applications).select(KEY), [KEY], how="inner")
 
-def quarantine_orphans(tables: LendingTables, folder: str) -> dict[str, str]:
-    """Write the whole orphan rows of each child table under ``folder``; return the paths.
 
-    The raw tables are left as they are.  Orphan keys are few, so the row
-    selection is a semi-join against the reduced key table.
-    """
-    paths = {}
-    for name, df in ((BUREAU, tables.bureau), (PRIOR, tables.prior), (PAYMENTS, tables.payments)):
-        keys = orphan_counts(df, tables.applications).select(KEY)
-        rows = df.join(keys, df[KEY].cast("bigint") == keys[KEY], "left_semi")
-        path = f"{folder.rstrip('/')}/{name}"
-        rows.write.mode("overwrite").parquet(path)
-        paths[name] = path
-    return paths
+def orphan_child_rows(orphans: Mapping[str, DataFrame]) -> DataFrame:
+    """One row per (child table, orphan key) with the key's row count, from the ``orphan_rows`` of each table."""
+    parts = [rows.groupBy(F.col(KEY).cast("bigint").alias(KEY)).agg(F.count(F.lit(1)).alias("orphan_rows"))
+             .select(F.lit(name).alias("source_table"), KEY, "orphan_rows") for name, rows in orphans.items()]
+    return reduce(DataFrame.unionByName, parts).orderBy("source_table", KEY)
 
 
 def _child_checks(name: str, df: DataFrame, applications: DataFrame, status_col: str | None,

@@ -5,16 +5,15 @@ all applicants for the largest one -- into one task.  Instead:
 
 1. rows are reduced to distinct (segment, value) pairs with their row
    counts, so a value repeated by a third of all rows is one row;
-2. approximate quantiles of each segment cut its values into buckets (one
-   small table of bounds per segment, broadcast after a size check);
-3. exact counts per bucket give, by a window over the few buckets of a
-   segment, the rows in all earlier buckets;
-4. a window partitioned by (segment, bucket) adds the rows before a value
-   inside its bucket.  Each bucket holds about 1/K of a segment's distinct
-   values, so no task sees a whole segment.
-
-The approximate variant stops after step 3 and interpolates inside the
-bucket instead of running the window of step 4.
+2. these pairs are range-partitioned by segment and value, so each range
+   holds neighbouring values and about as many of them as any other;
+3. row counts per range give, by a window over the few ranges of a segment,
+   the rows in all earlier ranges;
+4. a window partitioned by (segment, range) adds the rows before a value
+   inside its range, so no task sees a whole segment.
+
+The approximate variant cuts each segment at approximate quantiles instead
+and interpolates between them, without the window of step 4.
 """
 
 from __future__ import annotations
@@ -28,54 +27,47 @@ from pyspark.sql.window import Window
 from riskloom.functions.joins import join_dimension, materialize
 from riskloom.operators.profile import RISK_SUMMARY_SQL
 
-# Buckets per segment for the exact ranks: at least this many, more for large segments so that a
-# bucket holds about RANK_BUCKET_VALUES distinct values, at most RANK_MAX_BUCKETS.
-RANK_BUCKETS = 64
-RANK_BUCKET_VALUES = 1_000_000
-RANK_MAX_BUCKETS = 20_000
 # Buckets per segment for the approximate percent rank; the error stays near 1/APPROX_BUCKETS.
 APPROX_BUCKETS = 400
 QUANTILE_ACCURACY = 10_000
 
 
-def _bounds(df: DataFrame, seg: str, order_col: str, buckets: int, accuracy: int) -> DataFrame:
-    cuts = [i / buckets for i in range(1, buckets)]
-    return df.groupBy(seg).agg(F.percentile_approx(order_col, cuts, accuracy).alias("_bounds"))
+def _with_bucket(distinct: DataFrame, bounds: DataFrame, seg: str, value: str, stride: int) -> DataFrame:
+    """``distinct`` with ``_bucket``, the number of its segment's ``_bounds`` below the value.
+
+    The value is compared with every ``stride``-th bound and then with those up to the next of them.
+    """
+    steps = F.expr(f"transform(sequence({stride}, size(_bounds), {stride}), i -> _bounds[i - 1])")
 
+    def below(some: Column) -> Column:
+        return F.size(F.filter(some, lambda b: b < F.col(value)))
 
-def _bucket_of(order_col: str) -> Column:
-    return F.size(F.filter(F.col("_bounds"), lambda b: b < F.col(order_col))).cast("int")
+    placed = join_dimension(distinct, bounds.withColumn("_steps", steps), [seg])
+    return (placed.withColumn("_passed", below(F.col("_steps")) * stride)
+            .withColumn("_bucket", F.col("_passed") + below(F.slice("_bounds", F.col("_passed") + 1, stride)))
+            .drop("_bounds", "_steps", "_passed"))
 
 
 def _segment_sizes(df: DataFrame, seg: str, value: str) -> DataFrame:
     return df.groupBy(seg).agg(F.count(F.lit(1)).alias("_seg_rows"), F.count(value).alias("_seg_valued"))
 
 
-def rows_before(df: DataFrame, seg: str, value: str, descending: bool = False,
-                buckets: int = RANK_BUCKETS) -> DataFrame:
+def rows_before(df: DataFrame, seg: str, value: str, descending: bool = False) -> DataFrame:
     """Exact count of rows of the same segment strictly before each distinct non-NULL value.
 
     Returns one row per distinct (segment, value) with ``_before``.  The
-    order is ascending, or descending with ``descending=True``.  ``buckets``
-    is the least number of buckets per segment; the widest segment raises
-    it so that a bucket holds about ``RANK_BUCKET_VALUES`` distinct values.
+    order is ascending, or descending with ``descending=True``.
     """
-    order = -F.col(value) if descending else F.col(value)
-    # The distinct values are read three times (bounds, buckets, join back), so they are written once.
-    distinct = materialize(df.where(F.col(value).isNotNull())
-                           .groupBy(seg, value).agg(F.count(F.lit(1)).alias("_n"))
-                           .withColumn("_o", order.cast("double")))
-    widest = distinct.groupBy(seg).agg(F.count(F.lit(1)).alias("_values")).agg(F.max("_values")).first()[0] or 0
-    buckets = min(RANK_MAX_BUCKETS, max(buckets, math.ceil(widest / RANK_BUCKET_VALUES)))
-    bounds = _bounds(distinct, seg, "_o", buckets, max(QUANTILE_ACCURACY, 10 * buckets))
-    bucketed = join_dimension(distinct, bounds, [seg]).withColumn("_bucket", _bucket_of("_o")).drop("_bounds")
-    per_bucket = bucketed.groupBy(seg, "_bucket").agg(F.sum("_n").alias("_bucket_rows"))
-    earlier = Window.partitionBy(seg).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = per_bucket.select(seg, "_bucket",
-                                F.coalesce(F.sum("_bucket_rows").over(earlier), F.lit(0)).alias("_offset"))
-    inside = Window.partitionBy(seg, "_bucket").orderBy("_o").rowsBetween(Window.unboundedPreceding, -1)
-    local = bucketed.withColumn("_local", F.coalesce(F.sum("_n").over(inside), F.lit(0)))
-    placed = join_dimension(local, offsets, [seg, "_bucket"])
+    order = F.col(value).desc() if descending else F.col(value).asc()
+    distinct = df.where(F.col(value).isNotNull()).groupBy(seg, value).agg(F.count(F.lit(1)).alias("_n"))
+    # Written once, so that a value keeps its range when the ranges are summed and when it is ranked in its own.
+    ranged = materialize(distinct.repartitionByRange(F.col(seg), order).withColumn("_range", F.spark_partition_id()))
+    earlier = Window.partitionBy(seg).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (ranged.groupBy(seg, "_range").agg(F.sum("_n").alias("_rows"))
+               .select(seg, "_range", F.coalesce(F.sum("_rows").over(earlier), F.lit(0)).alias("_offset")))
+    inside = Window.partitionBy(seg, "_range").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    local = ranged.withColumn("_local", F.coalesce(F.sum("_n").over(inside), F.lit(0)))
+    placed = join_dimension(local, offsets, [seg, "_range"])
     return placed.select(seg, value, (F.col("_offset") + F.col("_local")).cast("bigint").alias("_before"))
 
 
@@ -123,11 +115,12 @@ def approx_percent_rank_in_segment(profile: DataFrame, by: str = "income_type",
     """
     p = profile.select("customer_id", by, metric)
     valued = p.where(F.col(metric).isNotNull())
-    bounds = _bounds(valued.withColumn("_o", F.col(metric).cast("double")), by, "_o", buckets,
-                     max(QUANTILE_ACCURACY, 10 * buckets))
+    cuts = [i / buckets for i in range(1, buckets)]
+    bounds = valued.groupBy(by).agg(
+        F.percentile_approx(F.col(metric).cast("double"), cuts, max(QUANTILE_ACCURACY, 10 * buckets)).alias("_bounds"))
     distinct = materialize(valued.groupBy(by, metric).agg(F.count(F.lit(1)).alias("_n"))
                            .withColumn("_o", F.col(metric).cast("double")))
-    bucketed = join_dimension(distinct, bounds, [by]).withColumn("_bucket", _bucket_of("_o")).drop("_bounds")
+    bucketed = _with_bucket(distinct, bounds, by, "_o", math.isqrt(buckets))
     stats = (bucketed.groupBy(by, "_bucket")
              .agg(F.sum("_n").alias("_c"), F.min("_o").alias("_lo"), F.max("_o").alias("_hi"),
                   F.max_by("_n", "_o").alias("_c_hi")))

@@ -5,10 +5,9 @@ fixed 45 % and EAD the applicant's rounded loan.  All products are exact
 decimals, so the portfolio total of the model equals the unstressed cell of
 the grid to the unit.
 
-The grid does not multiply the applicants by 25 scenarios: exposure is first
-summed per distinct PD (PD has 4 decimals in [0, 1], so there are at most
-10,001 such rows whatever the portfolio size), and the 25 cells are then 25
-conditional sums of one aggregate over that table, turned into rows.
+The grid neither joins the applicants to their PD nor multiplies them by 25
+scenarios: exposure is first summed per income segment, these few rows get
+their PD, and the 25 cells are then 25 sums of one aggregate, turned into rows.
 """
 
 from __future__ import annotations
@@ -85,15 +84,17 @@ def _stressed(exposure: DataFrame, keys: Sequence[str], out: str, multipliers: S
     return long.withColumn(out, round_decimal("_loss", 0)).drop("_loss")
 
 
-def _exposure_by_pd(profile: DataFrame, applications: DataFrame, *keys: str) -> DataFrame:
-    model = expected_loss_model(profile, applications)
-    return model.groupBy(*keys, "pd").agg(F.sum(F.col("ead").cast("decimal(18,0)")).alias("_ead"))
+def _segment_exposure(profile: DataFrame, applications: DataFrame) -> DataFrame:
+    """Summed exposure and PD of every income segment, NULL included."""
+    exposure = profile.groupBy("income_type").agg(F.sum(F.col("loan_amount").cast("decimal(18,0)")).alias("_ead"))
+    rates = segment_pd_table(applications, name="_segment")
+    return exposure.join(rates, F.col("income_type").eqNullSafe(F.col("_segment")), "left").drop("_segment")
 
 
 def stress_grid(profile: DataFrame, applications: DataFrame, pd_multipliers: Sequence[float] = PD_MULTIPLIERS,
                 lgds: Sequence[float] = LGD_VALUES) -> DataFrame:
     """Portfolio EL over the grid of PD multipliers and LGDs, with base, best and worst named."""
-    s = _stressed(_exposure_by_pd(profile, applications), [], "portfolio_expected_loss", pd_multipliers, lgds)
+    s = _stressed(_segment_exposure(profile, applications), [], "portfolio_expected_loss", pd_multipliers, lgds)
     return (s.select("pd_multiplier", "lgd", "portfolio_expected_loss", "scenario")
             .orderBy("pd_multiplier", "lgd"))
 
@@ -102,7 +103,7 @@ def stress_grid_by_segment(profile: DataFrame, applications: DataFrame,
                            pd_multipliers: Sequence[float] = PD_MULTIPLIERS,
                            lgds: Sequence[float] = LGD_VALUES) -> DataFrame:
     """Stressed EL per income segment over the same grid."""
-    s = _stressed(_exposure_by_pd(profile, applications, "income_type"), ["income_type"], "segment_expected_loss",
+    s = _stressed(_segment_exposure(profile, applications), ["income_type"], "segment_expected_loss",
                   pd_multipliers, lgds)
     return (s.select("income_type", "pd_multiplier", "lgd", "segment_expected_loss")
             .orderBy(F.col("income_type").asc_nulls_first(), "pd_multiplier", "lgd"))

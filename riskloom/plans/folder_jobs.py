@@ -292,8 +292,9 @@ def staging_quality_checks(spark: SparkSession, folder: str) -> DataFrame:
 def orphan_child_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Orphan counts per table and key; the orphan rows themselves go to a quarantine folder."""
     t = tables(spark, folder)
-    quality.quarantine_orphans(t, f"{_folder(spark, folder, 'quarantine')}")
-    return quality.orphan_child_rows(t)
+    out = _folder(spark, folder, "quarantine")
+    return quality.orphan_child_rows({name: publish_table(quality.orphan_rows(rows, t.applications), f"{out}/{name}")
+                                      for name, rows in ((BUREAU, t.bureau), (PRIOR, t.prior), (PAYMENTS, t.payments))})
 
 
 def profile_validation(spark: SparkSession, folder: str) -> DataFrame:
@@ -378,7 +379,8 @@ def streaming_payment_features(spark: SparkSession, folder: str) -> DataFrame:
     schema = tables(spark, folder).payments.schema
     stream = streams.open_stream(spark, f"{table_path(folder, PAYMENTS)}*", schema)
     streams.run_to_end(streams.start_payment_features(stream, f"{work}/table", f"{work}/checkpoint"))
-    return streams.read_payment_features(spark, f"{work}/table")
+    streams.snapshot_payment_features(spark, f"{work}/table", f"{work}/snapshots")
+    return streams.read_payment_features(spark, f"{work}/table", f"{work}/snapshots")
 
 
 def streaming_payment_trend(spark: SparkSession, folder: str) -> DataFrame:

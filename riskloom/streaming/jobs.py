@@ -66,6 +66,14 @@ def start_payment_features(stream: DataFrame, table: str, checkpoint: str, once:
 _FIGURES = ("total_installments", "late_payments", "paid_sum", "paid_count")
 
 
+def _newest_snapshot(spark: SparkSession, snapshots: str) -> int | None:
+    """The newest batch that a snapshot covers, or None before the first snapshot."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(snapshots)
+    if not folder.getFileSystem(spark._jsc.hadoopConfiguration()).exists(folder):
+        return None
+    return spark.read.parquet(snapshots).agg(F.max("upto")).first()[0]
+
+
 def _latest_rows(spark: SparkSession, table: str, snapshots: str | None) -> DataFrame:
     """Newest additive figures per applicant, with the batch they come from.
 
@@ -75,16 +83,9 @@ def _latest_rows(spark: SparkSession, table: str, snapshots: str | None) -> Data
     """
     log = spark.read.parquet(table)
     rows = log.select(KEY, *_FIGURES, "batch_id")
-    top = None
-    if snapshots:
-        try:
-            snap = spark.read.parquet(snapshots)
-            top = snap.agg(F.max("upto")).first()[0]
-        except Exception as exc:  # no snapshot written yet
-            if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
-                raise
+    top = _newest_snapshot(spark, snapshots) if snapshots else None
     if top is not None:
-        base = snap.where(F.col("upto") == top).select(KEY, *_FIGURES, "batch_id")
+        base = spark.read.parquet(snapshots).where(F.col("upto") == top).select(KEY, *_FIGURES, "batch_id")
         rows = base.unionByName(rows.where(F.col("batch_id") > top))
     return rows.groupBy(KEY).agg(F.max_by(F.struct(*_FIGURES), "batch_id").alias("_s"),
                                  F.max("batch_id").alias("batch_id")).select(KEY, "_s.*", "batch_id")
@@ -100,10 +101,12 @@ def snapshot_payment_features(spark: SparkSession, table: str, snapshots: str) -
 
     Later reads start from the newest snapshot, so their cost follows the
     number of applicants and of newer batches, not the stream's age.
-    Writing the same snapshot again replaces it with the same rows.
+    Without a batch since the newest snapshot nothing is written.
     """
-    current = _latest_rows(spark, table, snapshots)
     upto = spark.read.parquet(table).agg(F.max("batch_id")).first()[0]
+    if upto == _newest_snapshot(spark, snapshots):
+        return int(upto)
+    current = _latest_rows(spark, table, snapshots)
     current.write.mode("overwrite").parquet(f"{snapshots.rstrip('/')}/upto={upto}")
     return int(upto)
 
