@@ -8,14 +8,21 @@ from pyspark.sql import functions as F
 from riskloom.llm.storage import Scratch
 
 
+def _are_stars(edges: DataFrame) -> bool:
+    """Whether every node has either one smaller neighbour or only larger ones."""
+    ends = edges.select(F.col("a").alias("node"), F.lit(1).alias("smaller"), F.lit(0).alias("larger")).unionByName(
+        edges.select(F.col("b").alias("node"), F.lit(0).alias("smaller"), F.lit(1).alias("larger")))
+    return ends.groupBy("node").agg((F.sum("smaller") + F.max("larger")).alias("roles")).where("roles > 1").isEmpty()
+
+
 def components(edges: DataFrame, scratch: Scratch) -> DataFrame:
     """``node`` and ``component`` (its smallest node) for every node of ``edges`` (``a``, ``b``).
 
     In turn every node hands its larger neighbours, then its smaller ones, to the smallest of
     them.  Edges never grow in number, and long chains halve in each turn.
     """
-    edges = scratch.save(edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a > b").distinct(), "edges")
-    while True:
+    edges = edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a > b")
+    while not _are_stars(edges):
         both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
         least = both.groupBy("a").agg(F.least("a", F.min("b")).alias("least"))
         large = both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("least").alias("b")).distinct()
@@ -23,12 +30,6 @@ def components(edges: DataFrame, scratch: Scratch) -> DataFrame:
         small = large.join(least, "a")
         small = (small.select("a", F.col("least").alias("b"))
                  .unionByName(small.where("b > least").select(F.col("b").alias("a"), F.col("least").alias("b"))).distinct())
-        after = scratch.save(small, "edges")
-        # finished once no node has two smaller neighbours and none is both a centre and a member
-        centres = after.select(F.col("b").alias("a")).distinct()
-        done = after.groupBy("a").count().where("count > 1").isEmpty() and after.join(centres, "a", "left_semi").isEmpty()
-        edges = after
-        if done:
-            break
+        edges = scratch.save(small, "edges")
     return edges.select(F.col("a").alias("node"), F.col("b").alias("component")).unionByName(
         edges.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct())

@@ -201,7 +201,6 @@ class _Links:
 
     def __init__(self, docs: DataFrame, known: DataFrame, words: int, percent: int, scratch: Scratch):
         self._docs, self._known, self._words, self._percent, self._scratch = docs, known, words, percent, scratch
-        self._edges: DataFrame | None = None
         self.sizes = scratch.save(known.where("set_id is not null").select("set_id", "n_shingles", "sketch").dropDuplicates(["set_id"]), "sizes")
         self.components: DataFrame | None = None
 
@@ -237,8 +236,9 @@ class _Links:
         close = both.select("a", "b", shared.alias("shared"), (F.size("x") + F.size("y")).alias("total")).where(
             F.col("shared") * 100 >= self._percent * (F.col("total") - F.col("shared")))
         edges = self._scratch.save(close.select("a", "b"), "links")
-        self._edges = edges if self._edges is None else self._edges.unionByName(edges)
-        self.components = self._scratch.save(components(self._edges, self._scratch), "components")
+        if self.components is not None:
+            edges = edges.unionByName(self.components.select(F.col("node").alias("a"), F.col("component").alias("b")))
+        self.components = self._scratch.save(components(edges, self._scratch), "components")
 
 
 def similar_documents(docs: DataFrame, words: int = SHINGLE, percent: int = PERCENT) -> DataFrame:
@@ -267,6 +267,9 @@ def similar_documents(docs: DataFrame, words: int = SHINGLE, percent: int = PERC
                       .groupBy("set_id", "middle.meetings", F.col("middle.set_id").alias("b")).count())
             links.add(shares.groupBy(F.col("set_id").alias("a")).agg(F.max(F.struct("count", "meetings", "b")).alias("best")).select("a", "best.b"))
             apart = links.apart(met)
+            if apart.isEmpty():
+                break
+    if links.components is not None and not apart.isEmpty():
         few = apart.where(F.col("members") <= FEW).select("cell", "set_id", "component")
         other = few.select("cell", F.col("set_id").alias("b"), F.col("component").alias("its"))
         pairs = few.join(other, "cell").where("set_id > b and component <> its").select(F.col("set_id").alias("a"), "b")
