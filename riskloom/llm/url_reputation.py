@@ -46,18 +46,21 @@ def longest_rule(host: Column, path: Column, rules: Sequence[Rule]) -> Column:
     return F.greatest(none, none, *fits)
 
 
-def _shrunk(children: DataFrame, parents: DataFrame, child: str, parent: str) -> DataFrame:
-    """Posterior of each child under a beta prior around its parent's mean."""
-    both = children.join(parents.select(parent, F.col("mean").alias("prior")), parent)
+def _with_prior(children: DataFrame, parents: DataFrame, parent: str) -> DataFrame:
+    return children.join(parents.select(parent, F.col("mean").alias("prior")), parent)
+
+
+def _shrunk(children: DataFrame) -> DataFrame:
+    """Posterior of each child under a beta prior around ``prior``, its parent's mean."""
     spread = F.col("prior") * (1 - F.col("prior"))
-    excess, pairs = both.agg(
+    excess, pairs = children.agg(
         F.sum(F.pow(F.col("good") - F.col("known") * F.col("prior"), 2) - F.col("known") * spread),
         F.sum(F.col("known") * (F.col("known") - 1) * spread)).first()
     likeness = min(max((excess or 0) / pairs if pairs else 0.5, 0.001), 0.999)
     strength = 1 / likeness - 1
     total = F.col("known") + strength
     mean = (F.col("good") + strength * F.col("prior")) / total
-    return both.withColumns({"mean": mean, "deviation": F.sqrt(mean * (1 - mean) / (total + 1))}).drop("prior")
+    return children.withColumns({"mean": mean, "deviation": F.sqrt(mean * (1 - mean) / (total + 1))}).drop("prior")
 
 
 def host_reputation(pages: DataFrame) -> DataFrame:
@@ -73,11 +76,10 @@ def host_reputation(pages: DataFrame) -> DataFrame:
     hosts = Scratch(pages.sparkSession, "host-reputation").save(hosts, "hosts")
     sums = (F.sum("known").alias("known"), F.sum("good").alias("good"))
     domains = hosts.groupBy("domain", "suffix").agg(*sums)
-    suffixes = domains.groupBy("suffix").agg(*sums).withColumn("root", F.lit(0))
-    root = suffixes.groupBy("root").agg(*sums).withColumn("mean", (F.col("good") + 1) / (F.col("known") + 2))
-    suffixes = _shrunk(suffixes, root, "suffix", "root")
-    domains = _shrunk(domains, suffixes, "domain", "suffix")
-    return _shrunk(hosts, domains, "host", "domain").select("host", "known", "good", "mean", "deviation")
+    known, good = hosts.agg(*sums).first()
+    suffixes = _shrunk(domains.groupBy("suffix").agg(*sums).withColumn("prior", F.lit(((good or 0) + 1) / ((known or 0) + 2))))
+    domains = _shrunk(_with_prior(domains, suffixes, "suffix"))
+    return _shrunk(_with_prior(hosts, domains, "domain")).select("host", "known", "good", "mean", "deviation")
 
 
 def judge(pages: DataFrame, rules: Sequence[Rule], block_below: float = BLOCK_BELOW, deviations: float = DEVIATIONS) -> DataFrame:
