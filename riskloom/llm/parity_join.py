@@ -120,7 +120,7 @@ def _close_pairs(members: DataFrame, percent: int) -> DataFrame:
 
     def compare(table: pa.Table) -> pa.RecordBatch:
         place, ids, component, sizes = (table[c].to_numpy() for c in ("place", "set_id", "component", "n_shingles"))
-        sketches = table["sketch"].combine_chunks().flatten().to_numpy().reshape(len(ids), -1)
+        sketches = table["sketch"].combine_chunks().flatten().to_numpy().reshape(-1, COARSE_BITS // 64)
         left, right, here, step = [], [], np.arange(len(ids)), 0
         while len(here):
             step += 1
@@ -142,7 +142,8 @@ def _close_pairs(members: DataFrame, percent: int) -> DataFrame:
             table = table if rest is None else pa.concat_tables([rest, table])
             place = table["place"].to_numpy()
             whole = int(np.searchsorted(place, place[-1])) if len(place) else 0  # the last group may go on
-            yield compare(table.slice(0, whole))
+            if whole:
+                yield compare(table.slice(0, whole))
             rest = table.slice(whole)
         if rest is not None:
             yield compare(rest)

@@ -167,6 +167,16 @@ def test_sketches_never_differ_more_than_their_sets():
         assert np.bitwise_count(a ^ b).sum() <= len(set(one.tolist()) ^ set(other.tolist()))
 
 
+def test_a_large_group_alone_in_its_partition_is_compared(spark):
+    rng = np.random.default_rng(2)
+    sets = [np.sort(rng.integers(0, 1 << 63, 200, dtype=np.uint64)) for _ in range(2 * parity_join.FEW)]
+    sets[7] = np.sort(np.concatenate((sets[3][1:], sets[7][:1])))
+    sketches = parity_join.coarse_sketches(np.concatenate(sets), np.full(len(sets), 200))
+    members = spark.createDataFrame([(1, i, i, 200, x.tolist(), len(sets)) for i, x in enumerate(sketches)],
+                                    "cell long, set_id long, component long, n_shingles long, sketch array<long>, members long")
+    assert [tuple(r) for r in parity_join._close_pairs(members, 90).collect()] == [(7, 3)]
+
+
 def test_repeated_spans_match_brute_force(docs, odd, rows):
     seen, expected = set(), {}
     for i, t in sorted(rows):
