@@ -7,7 +7,8 @@ Spark sorts all vectors by range and deals them into blocks of equal size; a que
 the blocks around its own place, and its best answers from all blocks and curves are merged.
 
 One more coordinate makes the nearest point in space also the one with the largest inner
-product, so long vectors are found too.  How much of each curve a query sees is a share of the
+product, so long vectors are found too.  It needs vectors of similar length: bands, in which no vector is
+more than twice as long as another, have curves of their own, and a query searches them all.  How much of each curve a query sees is a share of the
 table.  Clustered vectors need little of it; vectors without any structure need much, for then no
 order of them says where the neighbours are.
 """
@@ -18,6 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -105,36 +107,48 @@ def nearest(vectors: DataFrame, every: int, count: int, curves: int = CURVES, sh
     scratch = Scratch(vectors.sparkSession, "hilbert-search")
     known = scratch.save(usable(vectors), "vectors")
     length = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda a, x: a + x * x))
-    longest, rows = known.agg(F.coalesce(F.max(length), F.lit(1.0)), F.count(F.lit(1))).first()
-    blocks = max(LEAST_BLOCKS, rows // BLOCK_ROWS)
+    longest = known.agg(F.max(length)).first()[0] or 1.0
+    banded = known.withColumn("band", F.floor(F.log2(F.lit(longest) / length)).cast("int"))
+    bands = {r.band: r.longest for r in banded.groupBy("band").agg(F.max(length).alias("longest")).collect()}
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids, matrix = batch.column("vec_id").to_numpy(), _matrix(batch.column("vector"))
-            for asks in (False, True):
-                some = ids % every == 0 if asks else np.ones(len(ids), dtype=bool)
-                for curve in range(curves if some.any() else 0):
-                    keys = curve_keys(matrix[some], longest, asks, curve)
+            ids, band, matrix = batch.column("vec_id").to_numpy(), batch.column("band").to_numpy(), _matrix(batch.column("vector"))
+            asking = ids % every == 0
+            for curve in range(curves):
+                asked = curve_keys(matrix[asking], 1.0, True, curve)
+                parts = [(ids[band == x], x, curve_keys(matrix[band == x], bands[x], False, curve), False) for x in np.unique(band)]
+                for some, own, keys, asks in parts + [(ids[asking], x, asked, True) for x in bands]:
                     yield pa.RecordBatch.from_arrays(
-                        [pa.array(ids[some]), pa.array(np.full(len(keys), curve, np.int32)), pa.array(keys), pa.array(np.full(len(keys), asks))],
-                        ["vec_id", "curve", "key", "asks"])
-
-    placed = scratch.save(known.mapInArrow(place, "vec_id long, curve int, key long, asks boolean"), "placed")
-    ordered = scratch.save(placed.repartitionByRange("curve", "key", "vec_id").sortWithinPartitions("curve", "key", "vec_id")
-                           .select("*", F.monotonically_increasing_id().alias("at")), "ordered")
-    # the rank on a curve: rows of the same curve before this one, from counts of each sorted part
-    part = F.shiftright("at", 33)
-    parts = ordered.groupBy("curve", part.alias("part")).agg(F.count(F.lit(1)).alias("rows"), F.min("at").alias("first"))
-    before = Window.partitionBy("curve").orderBy("part")
-    parts = parts.select(F.col("curve").alias("_curve"), F.col("part").alias("_part"), "first",
-                         (F.sum("rows").over(before) - F.col("rows")).alias("before"),
-                         F.sum("rows").over(Window.partitionBy("curve")).alias("total"))
-    block = F.floor((F.col("at") - F.col("first") + F.col("before")) * blocks / F.col("total")).cast("int")
-    ranked = ordered.join(parts, (F.col("curve") == F.col("_curve")) & (part == F.col("_part"))).select("vec_id", "curve", "asks", block.alias("block"))
-    reach = max(0, round(share * blocks / 2 - 0.5))
-    first = F.greatest(F.lit(0), F.least(F.col("block") - reach, F.lit(blocks - 1 - 2 * reach)))
-    around = F.when(F.col("asks"), F.sequence(first, F.least(first + 2 * reach, F.lit(blocks - 1)))).otherwise(F.array("block"))
-    dealt = ranked.select("vec_id", "curve", "asks", F.explode(around).alias("block")).join(known, "vec_id")
+                        [pa.array(some), pa.array(np.full(len(keys), own, np.int32)), pa.array(np.full(len(keys), curve, np.int32)),
+                         pa.array(keys), pa.array(np.full(len(keys), asks))], ["vec_id", "band", "curve", "key", "asks"])
+
+    def count_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        part, seen = TaskContext.get().partitionId(), 0
+        for batch in batches:
+            candidate = ~batch.column("asks").to_numpy(zero_copy_only=False)
+            after = seen + np.cumsum(candidate)
+            seen += int(candidate.sum())
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(np.full(len(after), part, np.int32)), pa.array(after - candidate)],
+                                             [*batch.schema.names, "part", "at"])
+
+    placed = scratch.save(banded.mapInArrow(place, "vec_id long, band int, curve int, key long, asks boolean"), "placed")
+    order = ["band", "curve", "key", "vec_id"]
+    ordered = scratch.save(placed.repartitionByRange(*order).sortWithinPartitions(*order).select("vec_id", "band", "curve", "asks")
+                           .mapInArrow(count_up, "vec_id long, band int, curve int, asks boolean, part int, at long"), "ordered")
+    # the rank on a curve: candidates of the same curve before this row, from counts of each sorted part
+    parts = ordered.groupBy("band", "curve", "part").agg(F.count_if(~F.col("asks")).alias("rows"), F.min("at").alias("first"))
+    along = Window.partitionBy("band", "curve")
+    parts = parts.select("band", "curve", "part", "first", (F.sum("rows").over(along.orderBy("part")) - F.col("rows")).alias("before"),
+                         F.sum("rows").over(along).alias("total"))
+    blocks = F.greatest(F.lit(LEAST_BLOCKS), F.floor(F.col("total") / BLOCK_ROWS)).cast("int")
+    reach = F.greatest(F.lit(0), F.bround(share * F.col("blocks") / 2 - 0.5)).cast("int")
+    block = F.least(F.floor((F.col("at") - F.col("first") + F.col("before")) * F.col("blocks") / F.col("total")), F.col("blocks") - 1)
+    ranked = (ordered.join(parts.withColumn("blocks", blocks).withColumn("reach", reach), ["band", "curve", "part"])
+              .withColumn("block", block.cast("int")))
+    first = F.greatest(F.lit(0), F.least(F.col("block") - F.col("reach"), F.col("blocks") - 1 - 2 * F.col("reach")))
+    around = F.when(F.col("asks"), F.sequence(first, F.least(first + 2 * F.col("reach"), F.col("blocks") - 1))).otherwise(F.array("block"))
+    dealt = ranked.select("vec_id", "band", "curve", "asks", F.explode(around).alias("block")).join(known, "vec_id")
 
     def search(keys: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = pa.Table.from_batches(list(batches)).combine_chunks()
@@ -148,7 +162,7 @@ def nearest(vectors: DataFrame, every: int, count: int, curves: int = CURVES, sh
             yield pa.RecordBatch.from_arrays([pa.array(np.full(len(best), query)), pa.array(others[own][best]), pa.array(scores[best])],
                                              ["query_id", "vec_id", "score"])
 
-    found = (dealt.select("curve", "block", "vec_id", "asks", "vector").groupBy("curve", "block")
+    found = (dealt.select("band", "curve", "block", "vec_id", "asks", "vector").groupBy("band", "curve", "block")
              .applyInArrow(search, "query_id long, vec_id long, score double"))
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return (found.dropDuplicates(["query_id", "vec_id"]).withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= count)

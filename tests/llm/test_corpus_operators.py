@@ -229,6 +229,23 @@ def test_nearest_vectors_reach_the_promised_recall(spark):
     assert set(got) == set(range(0, 1200, 20)) and hits >= 0.9 * 600
 
 
+def recall(spark, vectors: np.ndarray, count: int) -> float:
+    """The share of the exact answers, ties by smaller id, that the search finds for every twentieth vector."""
+    rows = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    got = {(r.query_id, r.vec_id) for r in hilbert_search.nearest(rows, 20, count).collect()}
+    asked, ids = range(0, len(vectors), 20), np.arange(len(vectors))
+    best = {q: np.lexsort((ids, -np.einsum("ij,j->i", vectors, vectors[q]))) for q in asked}
+    exact = {(q, int(i)) for q in asked for i in best[q][best[q] != q][:count]}
+    return len(got & exact) / len(exact)
+
+
+def test_one_long_vector_does_not_hide_the_others(spark):
+    vectors = np.random.default_rng(5).normal(size=(2000, 64))
+    vectors /= np.linalg.norm(vectors, axis=1)[:, None]
+    vectors[7] *= 1000
+    assert recall(spark, vectors, 20) >= 0.9
+
+
 def test_rules_come_before_reputation(spark):
     rules = [url_reputation.Rule("allow", "org", "/"), url_reputation.Rule("block", "bad.org", "/x")]
     urls = ["http://a.BAD.org/xy?q", "http://bad.org/y", "http://notbad.org/x", "ftp://org", None, "no url", "http://a.net/x#y"]
