@@ -8,7 +8,8 @@ the blocks around its own place, and its best answers from all blocks and curves
 
 One more coordinate makes the nearest point in space also the one with the largest inner
 product, so long vectors are found too.  It needs vectors of similar length: bands, in which no vector is
-more than twice as long as another, have curves of their own, and a query searches them all.  How much of each curve a query sees is a share of the
+more than twice as long as another, have curves of their own, and a query searches them all.  Equal vectors share one place on a curve, so that their order there
+can't hide those with the smallest ids.  How much of each curve a query sees is a share of the
 table.  Clustered vectors need little of it; vectors without any structure need much, for then no
 order of them says where the neighbours are.
 """
@@ -31,6 +32,7 @@ PROJECTED = 10
 BITS = 6
 LEAST_BLOCKS = 40
 BLOCK_ROWS = 5_000
+COPY_PARTS = 16
 
 
 def hilbert_keys(points: np.ndarray, bits: int) -> np.ndarray:
@@ -106,15 +108,26 @@ def nearest(vectors: DataFrame, every: int, count: int, curves: int = CURVES, sh
     """
     scratch = Scratch(vectors.sparkSession, "hilbert-search")
     known = scratch.save(usable(vectors), "vectors")
+    # each distinct vector is searched once, with as many of its smallest ids as an answer can hold besides the query's own
+    copies = known
+    for same in (["vector", F.pmod(F.xxhash64("vec_id"), F.lit(COPY_PARTS))], ["vector"]):
+        place_of_id = F.row_number().over(Window.partitionBy(*same).orderBy("vec_id"))
+        copies = copies.withColumn("n", place_of_id).where(F.col("n") <= count + 1).drop("n")
+    distinct = copies.groupBy("vector").agg(F.sort_array(F.collect_list("vec_id")).alias("ids"))
+    distinct = scratch.save(distinct.select(F.col("ids")[0].alias("vec_id"), "vector", "ids"), "distinct")
+    queries = known.where(F.col("vec_id") % every == 0).select(F.col("vec_id").alias("query_id"), "vector")
+    queries = scratch.save(queries.join(distinct.select("vector", F.col("vec_id").alias("asked")), "vector").select("query_id", "asked"), "queries")
     length = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda a, x: a + x * x))
-    longest = known.agg(F.max(length)).first()[0] or 1.0
-    banded = known.withColumn("band", F.floor(F.log2(F.lit(longest) / length)).cast("int"))
+    longest = distinct.agg(F.max(length)).first()[0] or 1.0
+    banded = (distinct.join(queries.select("asked").distinct(), F.col("vec_id") == F.col("asked"), "left")
+              .select("vec_id", "vector", F.col("asked").isNotNull().alias("asks"),
+                      F.floor(F.log2(F.lit(longest) / length)).cast("int").alias("band")))
     bands = {r.band: r.longest for r in banded.groupBy("band").agg(F.max(length).alias("longest")).collect()}
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids, band, matrix = batch.column("vec_id").to_numpy(), batch.column("band").to_numpy(), _matrix(batch.column("vector"))
-            asking = ids % every == 0
+            asking = batch.column("asks").to_numpy(zero_copy_only=False)
             for curve in range(curves):
                 asked = curve_keys(matrix[asking], 1.0, True, curve)
                 parts = [(ids[band == x], x, curve_keys(matrix[band == x], bands[x], False, curve), False) for x in np.unique(band)]
@@ -148,22 +161,28 @@ def nearest(vectors: DataFrame, every: int, count: int, curves: int = CURVES, sh
               .withColumn("block", block.cast("int")))
     first = F.greatest(F.lit(0), F.least(F.col("block") - F.col("reach"), F.col("blocks") - 1 - 2 * F.col("reach")))
     around = F.when(F.col("asks"), F.sequence(first, F.least(first + 2 * F.col("reach"), F.col("blocks") - 1))).otherwise(F.array("block"))
-    dealt = ranked.select("vec_id", "band", "curve", "asks", F.explode(around).alias("block")).join(known, "vec_id")
+    dealt = ranked.select("vec_id", "band", "curve", "asks", F.explode(around).alias("block")).join(distinct, "vec_id")
 
     def search(keys: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = pa.Table.from_batches(list(batches)).combine_chunks()
         ids, asks = table["vec_id"].to_numpy(), table["asks"].to_numpy()
         matrix = _matrix(table["vector"].combine_chunks())
         others, candidates = ids[~asks], matrix[~asks]
+        copies = table["ids"].combine_chunks().filter(pa.array(~asks))
+        sizes = copies.value_lengths().to_numpy()
         for query, vector in zip(ids[asks], matrix[asks], strict=True):
-            own = others != query
-            scores = np.einsum("ij,j->i", candidates[own], vector)
-            best = _best(others[own], scores, count)
-            yield pa.RecordBatch.from_arrays([pa.array(np.full(len(best), query)), pa.array(others[own][best]), pa.array(scores[best])],
-                                             ["query_id", "vec_id", "score"])
-
-    found = (dealt.select("band", "curve", "block", "vec_id", "asks", "vector").groupBy("band", "curve", "block")
-             .applyInArrow(search, "query_id long, vec_id long, score double"))
-    best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    return (found.dropDuplicates(["query_id", "vec_id"]).withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= count)
+            scores = np.einsum("ij,j->i", candidates, vector)
+            near = _best(others, scores, count + 1)
+            found, scores = copies.take(pa.array(near)).flatten().to_numpy(), np.repeat(scores[near], sizes[near])
+            best = _best(found, scores, count + 1)
+            yield pa.RecordBatch.from_arrays([pa.array(np.full(len(best), query)), pa.array(found[best]), pa.array(scores[best])],
+                                             ["asked", "vec_id", "score"])
+
+    found = (dealt.select("band", "curve", "block", "vec_id", "asks", "vector", "ids").groupBy("band", "curve", "block")
+             .applyInArrow(search, "asked long, vec_id long, score double"))
+    nearest_first = [F.desc("score"), F.col("vec_id")]
+    rank = F.row_number().over(Window.partitionBy("asked").orderBy(*nearest_first))
+    answers = found.dropDuplicates(["asked", "vec_id"]).withColumn("rank", rank).where(F.col("rank") <= count + 1).drop("rank")
+    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(*nearest_first))
+    return (queries.join(answers, "asked").where("vec_id <> query_id").withColumn("rank", rank).where(F.col("rank") <= count)
             .select("query_id", "rank", "vec_id", "score"))

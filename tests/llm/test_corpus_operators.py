@@ -246,6 +246,13 @@ def test_one_long_vector_does_not_hide_the_others(spark):
     assert recall(spark, vectors, 20) >= 0.9
 
 
+def test_copies_of_one_vector_are_found_by_smallest_id(spark):
+    vectors = np.random.default_rng(6).normal(size=(2000, 64))
+    vectors /= np.linalg.norm(vectors, axis=1)[:, None]
+    vectors[::2] = vectors[0]
+    assert recall(spark, vectors, 20) >= 0.9
+
+
 def test_rules_come_before_reputation(spark):
     rules = [url_reputation.Rule("allow", "org", "/"), url_reputation.Rule("block", "bad.org", "/x")]
     urls = ["http://a.BAD.org/xy?q", "http://bad.org/y", "http://notbad.org/x", "ftp://org", None, "no url", "http://a.net/x#y"]
