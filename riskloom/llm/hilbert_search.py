@@ -33,6 +33,7 @@ BITS = 6
 LEAST_BLOCKS = 40
 BLOCK_ROWS = 5_000
 COPY_PARTS = 16
+LEAST_ROWS = 1_000
 
 
 def hilbert_keys(points: np.ndarray, bits: int) -> np.ndarray:
@@ -103,7 +104,7 @@ def usable(vectors: DataFrame) -> DataFrame:
 def nearest(vectors: DataFrame, every: int, count: int, curves: int = CURVES, share: float = SHARE) -> DataFrame:
     """The ``count`` nearest vectors found for each query, a vector whose id is divisible by ``every``.
 
-    A query sees about ``share`` of the table on each of the ``curves``.  Returns ``query_id``, ``rank`` from 1,
+    A query sees about ``share`` of the table on each of the ``curves``, and small tables whole.  Returns ``query_id``, ``rank`` from 1,
     ``vec_id`` and ``score``, the inner product in double precision; ties go to the smaller id.
     """
     scratch = Scratch(vectors.sparkSession, "hilbert-search")
@@ -122,7 +123,8 @@ def nearest(vectors: DataFrame, every: int, count: int, curves: int = CURVES, sh
     banded = (distinct.join(queries.select("asked").distinct(), F.col("vec_id") == F.col("asked"), "left")
               .select("vec_id", "vector", F.col("asked").isNotNull().alias("asks"),
                       F.floor(F.log2(F.lit(longest) / length)).cast("int").alias("band")))
-    bands = {r.band: r.longest for r in banded.groupBy("band").agg(F.max(length).alias("longest")).collect()}
+    bands = {r.band: r for r in banded.groupBy("band").agg(F.max(length).alias("longest"), F.count(F.lit(1)).alias("rows")).collect()}
+    least = max(LEAST_ROWS, 10 * count)
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -130,8 +132,10 @@ def nearest(vectors: DataFrame, every: int, count: int, curves: int = CURVES, sh
             asking = batch.column("asks").to_numpy(zero_copy_only=False)
             for curve in range(curves):
                 asked = curve_keys(matrix[asking], 1.0, True, curve)
-                parts = [(ids[band == x], x, curve_keys(matrix[band == x], bands[x], False, curve), False) for x in np.unique(band)]
+                parts = [(ids[band == x], x, curve_keys(matrix[band == x], bands[x].longest, False, curve), False) for x in np.unique(band)]
                 for some, own, keys, asks in parts + [(ids[asking], x, asked, True) for x in bands]:
+                    if curve and bands[own].rows <= least:  # the first curve shows all of it
+                        continue
                     yield pa.RecordBatch.from_arrays(
                         [pa.array(some), pa.array(np.full(len(keys), own, np.int32)), pa.array(np.full(len(keys), curve, np.int32)),
                          pa.array(keys), pa.array(np.full(len(keys), asks))], ["vec_id", "band", "curve", "key", "asks"])
@@ -154,8 +158,8 @@ def nearest(vectors: DataFrame, every: int, count: int, curves: int = CURVES, sh
     along = Window.partitionBy("band", "curve")
     parts = parts.select("band", "curve", "part", "first", (F.sum("rows").over(along.orderBy("part")) - F.col("rows")).alias("before"),
                          F.sum("rows").over(along).alias("total"))
-    blocks = F.greatest(F.lit(LEAST_BLOCKS), F.floor(F.col("total") / BLOCK_ROWS)).cast("int")
-    reach = F.greatest(F.lit(0), F.bround(share * F.col("blocks") / 2 - 0.5)).cast("int")
+    blocks = F.when(F.col("total") <= least, 1).otherwise(F.greatest(F.lit(LEAST_BLOCKS), F.floor(F.col("total") / BLOCK_ROWS))).cast("int")
+    reach = F.greatest(F.lit(0), F.bround(share * F.col("blocks") / 2 - 0.5), F.ceil((least * F.col("blocks") / F.col("total") - 1) / 2)).cast("int")
     block = F.least(F.floor((F.col("at") - F.col("first") + F.col("before")) * F.col("blocks") / F.col("total")), F.col("blocks") - 1)
     ranked = (ordered.join(parts.withColumn("blocks", blocks).withColumn("reach", reach), ["band", "curve", "part"])
               .withColumn("block", block.cast("int")))

@@ -253,6 +253,11 @@ def test_copies_of_one_vector_are_found_by_smallest_id(spark):
     assert recall(spark, vectors, 20) >= 0.9
 
 
+def test_small_tables_are_searched_whole(spark):
+    for rows in (5, 12, 20):
+        assert recall(spark, np.random.default_rng(rows).normal(size=(rows, 8)), 20) == 1
+
+
 def test_rules_come_before_reputation(spark):
     rules = [url_reputation.Rule("allow", "org", "/"), url_reputation.Rule("block", "bad.org", "/x")]
     urls = ["http://a.BAD.org/xy?q", "http://bad.org/y", "http://notbad.org/x", "ftp://org", None, "no url", "http://a.net/x#y"]
