@@ -182,7 +182,8 @@ def nearest(vectors: DataFrame, every: int, count: int, curves: int = CURVES, sh
             yield pa.RecordBatch.from_arrays([pa.array(np.full(len(best), query)), pa.array(found[best]), pa.array(scores[best])],
                                              ["asked", "vec_id", "score"])
 
-    found = (dealt.select("band", "curve", "block", "vec_id", "asks", "vector", "ids").groupBy("band", "curve", "block")
+    found = (dealt.select("band", "curve", "block", "vec_id", "asks", "vector", "ids")
+             .repartition("band", "curve", "block").groupBy("band", "curve", "block")
              .applyInArrow(search, "asked long, vec_id long, score double"))
     nearest_first = [F.desc("score"), F.col("vec_id")]
     rank = F.row_number().over(Window.partitionBy("asked").orderBy(*nearest_first))
