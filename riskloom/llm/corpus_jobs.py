@@ -18,7 +18,9 @@ from riskloom.llm import (
     mixing,
     packing,
     parity_join,
+    phrase_stripes,
     repeated_spans,
+    simhash_index,
     token_archive,
     toxicity,
     url_reputation,
@@ -110,3 +112,13 @@ def texts_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
     return repeated_spans.remove_repeats(_table(spark, folder, "documents")).select(
         "doc_id", "n_bytes", F.aggregate("sizes", F.lit(0).cast("long"), lambda a, x: a + x).alias("n_removed"),
         F.size("starts").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def near_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """Components of documents whose SimHash fingerprints differ in at most four bits."""
+    return simhash_index.near_duplicates(_table(spark, folder, "documents"))
+
+
+def phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2000 phrases of each language whose words most often stand together."""
+    return phrase_stripes.collocations(_table(spark, folder, "documents"))
