@@ -31,7 +31,7 @@ _ALONE = re.compile(rf"\s|{_PARTING}|\A\Z")
 class Encoder:
     """Encodes texts to the little-endian unsigned 32-bit ids of ``tokenizer_file``.
 
-    Special tokens are never added; their names in a text are ordinary text.
+    No special tokens are added.  Where a text holds the name of one, that name is one token, as in the library.
     """
 
     def __init__(self, tokenizer_file: str, end_id: int | None = None):
@@ -39,7 +39,7 @@ class Encoder:
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_file(tokenizer_file)
-        self._tokenizer.encode_special_tokens = True
+        self._named = [x.content for x in self._tokenizer.get_added_tokens_decoder().values()]
         self._parting = self._tokenizer.encode(f" {_PARTING}", add_special_tokens=False).ids
         self._end = b"" if end_id is None else np.uint32(end_id).tobytes()
         self._first: dict[str, bytes] = {"": b""}
@@ -64,14 +64,14 @@ class Encoder:
         if known is self._first:
             known.update(zip(missing, self._ids(list(missing)), strict=True))
             return
-        alone = [x for x in missing if len(self._parting) != 1 or _ALONE.search(x)]
+        alone = [x for x in missing if len(self._parting) != 1 or not x.isalpha() and _ALONE.search(x)]
         known.update(zip(alone, self._ids([x if x[:1] == "\n" else " " + x for x in alone]), strict=True))
         if words := list(missing.difference(alone)):
             known.update(zip(words, self._joined(words), strict=True))
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as bytes, followed by the end id if there is one."""
-        chunks = [None if _JOINED_SPACE.search(t) else t.replace("\n", " \n").split(" ") for t in texts]
+        chunks = [None if _JOINED_SPACE.search(t) or any(x in t for x in self._named) else t.replace("\n", " \n").split(" ") for t in texts]
         self._learn(self._first, {c[0] for c in chunks if c})
         later: set[str] = set()
         for c in chunks:

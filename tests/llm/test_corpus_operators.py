@@ -47,7 +47,8 @@ def texts() -> list[tuple[int | None, str | None]]:
         out.append((len(out), rng.choice(["", "x"]).join(b[a:a + n] for b, a, n in parts)))
     n = len(out)
     return out + [(n, None), (n + 1, ""), (n + 2, " \n"), (n + 3, "One two"), (n + 4, "one  TWO\n"), (n + 5, "a" * 500),
-                  (n + 6, "ab" * 90), (n + 7, "a" * 99), (n + 8, "long text " * 20_000), (n + 9, "MIT License, gnu GENERAL public license")]
+                  (n + 6, "ab" * 90), (n + 7, "a" * 99), (n + 8, "long text " * 20_000), (n + 9, "MIT License, gnu GENERAL public license"),
+                  (n + 10, "one <|endoftext|> two<|startoftext|>\n three")]
 
 
 @pytest.fixture(scope="module")
@@ -78,7 +79,6 @@ def encoded(tokenizer_file: str, rows) -> dict[int, np.ndarray]:
     from tokenizers import Tokenizer
 
     known = Tokenizer.from_file(tokenizer_file)
-    known.encode_special_tokens = True
     return {i: np.array([*known.encode(t or "", add_special_tokens=False).ids, 2], "<u4") for i, t in rows}
 
 
