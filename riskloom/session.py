@@ -24,6 +24,8 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
+    # Rows go to Python workers in batches of bounded size, whatever the length of their texts.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8MB",
     # Streaming state (one entry per applicant for the payment features) lives off-heap in RocksDB.
     "spark.sql.streaming.stateStore.providerClass":
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
