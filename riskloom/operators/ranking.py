@@ -52,14 +52,16 @@ def _segment_sizes(df: DataFrame, seg: str, value: str) -> DataFrame:
     return df.groupBy(seg).agg(F.count(F.lit(1)).alias("_seg_rows"), F.count(value).alias("_seg_valued"))
 
 
-def rows_before(df: DataFrame, seg: str, value: str, descending: bool = False) -> DataFrame:
+def rows_before(df: DataFrame, seg: str, value: str, descending: bool = False, weight: str | None = None) -> DataFrame:
     """Exact count of rows of the same segment strictly before each distinct non-NULL value.
 
+    ``weight`` names a column with how many rows a row stands for.
+
     Returns one row per distinct (segment, value) with ``_before``.  The
     order is ascending, or descending with ``descending=True``.
     """
     order = F.col(value).desc() if descending else F.col(value).asc()
-    distinct = df.where(F.col(value).isNotNull()).groupBy(seg, value).agg(F.count(F.lit(1)).alias("_n"))
+    distinct = df.where(F.col(value).isNotNull()).groupBy(seg, value).agg((F.sum(weight) if weight else F.count(F.lit(1))).alias("_n"))
     # Written once, so that a value keeps its range when the ranges are summed and when it is ranked in its own.
     ranged = materialize(distinct.repartitionByRange(F.col(seg), order).withColumn("_range", F.spark_partition_id()))
     earlier = Window.partitionBy(seg).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)

@@ -89,6 +89,24 @@ def default_rate_by_income_type(applications: DataFrame) -> DataFrame:
             .orderBy(F.col("income_type").asc_nulls_first()))
 
 
+# Upper edges of the debt-to-income bands; 3 and 5 are also edges of the risk tiers.
+DTI_EDGES = (1, 2, 3, 4, 5, 10)
+
+
+def default_rate_by_dti_band(applications: DataFrame, edges: Sequence[int] = DTI_EDGES) -> DataFrame:
+    """Default rate per band of loan over annual income; a ratio on an edge belongs to the lower band.
+
+    Applicants without a ratio (zero income) are a row of their own, with a NULL band.
+    """
+    dti = F.col("_dti")
+    label = F.when(dti <= edges[0], f"Up to {edges[0]}")
+    for low, high in zip(edges, edges[1:]):
+        label = label.when(dti <= high, f"Over {low} to {high}")
+    label = label.when(dti > edges[-1], f"Over {edges[-1]}")
+    rated = applications.withColumn("_dti", rnd(safe_div("amt_credit", "amt_income_total"), 2))
+    return sort_report(default_rates(rated, label, "dti_band", "target"), "dti_band")
+
+
 def risk_tier_distribution(profile: DataFrame) -> DataFrame:
     """Customers and share of all customers per risk tier."""
     counts = profile.groupBy("risk_tier").agg(F.count(F.lit(1)).alias("customers"))
@@ -523,3 +541,10 @@ DEFAULT_RATE_BY_RISK_TIER_SQL = _over_profile(f"""
 SELECT risk_tier, count(*)::BIGINT AS customers, sum(defaulted)::BIGINT AS defaults,
        {PCT('sum(defaulted)', 'count(*)')} AS default_pct
 FROM profile GROUP BY 1""")
+
+DEFAULT_RATE_BY_DTI_BAND_SQL = f"""
+SELECT CASE WHEN dti <= 1 THEN 'Up to 1' WHEN dti <= 2 THEN 'Over 1 to 2' WHEN dti <= 3 THEN 'Over 2 to 3'
+            WHEN dti <= 4 THEN 'Over 3 to 4' WHEN dti <= 5 THEN 'Over 4 to 5' WHEN dti <= 10 THEN 'Over 5 to 10'
+            WHEN dti > 10 THEN 'Over 10' END AS dti_band,
+       count(*)::BIGINT AS customers, sum(TARGET)::BIGINT AS defaults, {PCT('sum(TARGET)', 'count(*)')} AS default_pct
+FROM (SELECT TARGET, {R('AMT_CREDIT / NULLIF(AMT_INCOME_TOTAL, 0)', 2)} AS dti FROM loan_applications) GROUP BY 1"""

@@ -2,7 +2,7 @@
 
 Each function opens the four raw tables of ``folder`` and runs one report,
 load or check over them.  Reports over the risk profile read the published
-profile table, which is built once per Spark application and input folder
+profile table, which is built once for each state of an input folder
 (``profile_table``) and written below the session's work folder (the shared
 checkpoint folder, see ``riskloom.session.work_folder``).
 """
@@ -11,19 +11,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from riskloom.operators import columns, features, profile as prof, quality, ranking, reports, scoring, segments, stress
-from riskloom.operators import trend
-from riskloom.plans.publish import PROFILE_VIEW, TREND_VIEW, build_profile_table, named_table, publish_table
+from riskloom.operators import arrears, columns, default_model, drivers, features, loss_distribution, profile as prof, quality
+from riskloom.operators import ranking, reports, scoring, segments, stress, trend
+from riskloom.plans.dashboard import refresh_dashboard
+from riskloom.plans.publish import PROFILE_VIEW, TREND_VIEW, build_profile_table, built_profile, named_table, publish_table
 from riskloom.session import dataset_folder, work_folder
 from riskloom.sources import sinks, staging
 from riskloom.sources.tables import APPLICATIONS, PAYMENTS, PRIOR, BUREAU, RAW_TABLES, LendingTables
 from riskloom.sources.tables import read_lending_tables, table_path, table_state
 from riskloom.streaming import jobs as streams
 
-# What the raw tables looked like when the profile was built, and where it lies.
-_BUILT_PROFILES: dict[tuple[str, str], tuple[list, str]] = {}
-
-
 def _folder(spark: SparkSession, folder: str, job: str) -> str:
     return dataset_folder(work_folder(spark), folder, job)
 
@@ -34,20 +31,18 @@ def tables(spark: SparkSession, folder: str) -> LendingTables:
 
 
 def profile_table(spark: SparkSession, folder: str, refresh: bool = False) -> DataFrame:
-    """The published risk profile of ``folder``; built on first use and after the raw tables changed."""
-    key = (spark.sparkContext.applicationId, folder.rstrip("/"))
+    """The built risk profile of ``folder``; built on first use, by any application, and after the raw tables changed."""
     state = [table_state(spark, table_path(folder, name)) for name in RAW_TABLES]
-    built, path = _BUILT_PROFILES.get(key, (None, ""))
-    if refresh or built != state:
-        path = build_profile_table(tables(spark, folder), _folder(spark, folder, "profile"))
-        _BUILT_PROFILES[key] = (state, path)
-    return named_table(spark, path, PROFILE_VIEW)
+    out = _folder(spark, folder, "profile")
+    path = None if refresh else built_profile(spark, out, state)
+    return spark.read.parquet(path or build_profile_table(tables(spark, folder), out, state))
 
 
 # Per-applicant figures and the profile.
 def risk_summary(spark: SparkSession, folder: str) -> DataFrame:
-    """Build and publish the 26-column profile from the raw tables; return the published table."""
-    return profile_table(spark, folder, refresh=True)
+    """Build the 26-column profile from the raw tables and publish it under its name; return the published table."""
+    built = profile_table(spark, folder, refresh=True)
+    return named_table(spark, built.inputFiles()[0].rsplit("/", 1)[0], PROFILE_VIEW)
 
 
 def credit_history_profile(spark: SparkSession, folder: str) -> DataFrame:
@@ -490,3 +485,39 @@ def default_rate_by_refusals(spark: SparkSession, folder: str) -> DataFrame:
 def default_rate_by_risk_tier(spark: SparkSession, folder: str) -> DataFrame:
     """Default rate per risk tier of the published profile."""
     return reports.default_rate_by_risk_tier(profile_table(spark, folder))
+
+
+def default_rate_by_dti_band(spark: SparkSession, folder: str) -> DataFrame:
+    """Default rate per band of loan over annual income."""
+    return reports.default_rate_by_dti_band(tables(spark, folder).applications)
+
+
+# Default risk, arrears and losses.
+def default_probability_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Each applicant's probability of default, by a model that learned from applicants of other folds."""
+    return default_model.default_probability_model(profile_table(spark, folder), tables(spark, folder).applications)
+
+
+def risk_driver_ranking(spark: SparkSession, folder: str) -> DataFrame:
+    """The numeric profile attributes by how well each alone tells defaulters from others."""
+    return drivers.risk_driver_ranking(profile_table(spark, folder))
+
+
+def portfolio_loss_distribution(spark: SparkSession, folder: str) -> DataFrame:
+    """The portfolio loss at five confidence levels when defaults cluster, beside the expected loss."""
+    return loss_distribution.portfolio_loss_distribution(tables(spark, folder).applications)
+
+
+def payment_shortfall(spark: SparkSession, folder: str) -> DataFrame:
+    """What fell due, what was paid and what never was, per applicant."""
+    return arrears.payment_shortfall(tables(spark, folder).payments)
+
+
+def delinquency_roll_rates(spark: SparkSession, folder: str) -> DataFrame:
+    """How credits move between states of delinquency within 30 days."""
+    return arrears.delinquency_roll_rates(tables(spark, folder).payments)
+
+
+def dashboard_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish all dashboard tables from one build of the profile and report what readers find."""
+    return refresh_dashboard(tables(spark, folder), _folder(spark, folder, "dashboard"))

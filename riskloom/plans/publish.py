@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.operators.profile import DEFAULT_LGD, risk_summary
 from riskloom.functions.bands import TierRules
+from riskloom.plans.records import Records
 from riskloom.sources.tables import LendingTables
 
 PROFILE_VIEW = "risk_summary"
@@ -40,9 +41,23 @@ def publish_table(df: DataFrame, path: str, view: str | None = None) -> DataFram
     return named_table(df.sparkSession, build, view) if view else df.sparkSession.read.parquet(build)
 
 
-def build_profile_table(tables: LendingTables, folder: str, lgd: float = DEFAULT_LGD,
+def build_profile_table(tables: LendingTables, folder: str, state: list, lgd: float = DEFAULT_LGD,
                         rules: TierRules = TierRules()) -> str:
-    """Build the risk profile from the raw tables as a new table under ``folder`` and return its path."""
+    """Build the risk profile from the raw tables as a new table under ``folder`` and return its path.
+
+    ``state`` describes the raw tables; it is recorded with the finished build.
+    """
     path = f"{folder.rstrip('/')}/risk_profile/build-{uuid.uuid4().hex}"
     risk_summary(tables, lgd, rules).write.parquet(path)
+    _builds(tables.applications.sparkSession, folder).add({"path": path, "state": state})
     return path
+
+
+def built_profile(spark: SparkSession, folder: str, state: list) -> str | None:
+    """Where the newest build under ``folder`` lies, by whichever application, or None if it is of other raw tables."""
+    newest = _builds(spark, folder).newest()
+    return newest["path"] if newest and newest["state"] == state else None
+
+
+def _builds(spark: SparkSession, folder: str) -> Records:
+    return Records(spark, f"{folder.rstrip('/')}/risk_profile_builds")

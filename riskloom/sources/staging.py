@@ -1,7 +1,7 @@
 """Staging loads: raw extracts to typed tables with lower-cased column names.
 
-A raw extract is read with its own schema (CSV extracts with a header and
-type inference, Parquet extracts as they are), its column names are
+A raw extract is read with its own schema (CSV extracts as text columns named
+by their header, Parquet extracts as they are), its column names are
 lower-cased -- names that collide after that make the load fail before
 anything is written -- and its columns are cast by name to the staging
 types.  Values are never trimmed, filled or de-duplicated.
@@ -22,9 +22,11 @@ import json
 import math
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
+from riskloom.sources.sinks import CSV_READ_OPTIONS
 from riskloom.sources.tables import APPLICATIONS, BUREAU, PAYMENTS, PRIOR, table_state
 
 # Staging table name of each raw extract.
@@ -63,31 +65,27 @@ STAGING_TYPES = {
 
 # Largest payments batch, in rows.
 BATCH_ROWS = 200_000
-# Texts a CSV extract uses for a missing value.
-NULL_TOKENS = ("", "NA", "N/A", "NaN", "nan", "NULL", "null")
+# Texts that stand for a missing value in a CSV extract.
+NULL_TOKENS = ("", "#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN", "-nan", "1.#IND", "1.#QNAN", "<NA>",
+               "N/A", "NA", "NULL", "NaN", "None", "n/a", "nan", "null")
+# Every field is read as it stands, and a row with too many or too few fields stops the load.
+CSV_TEXT_OPTIONS = {**CSV_READ_OPTIONS, "lineSep": "\n", "mode": "FAILFAST"}
 
 
 def csv_ingest(spark: SparkSession, path: str) -> DataFrame:
-    """Read a CSV extract with a header, inferred types and doubled-quote escaping.
+    """Read a CSV extract with a header line as text columns; marks for missing values become NULL.
 
-    Missing-value tokens become NULL and a NaN double becomes NULL, since
-    ``NaN > 5`` is true in Spark.  Spark renames header names that differ
-    only in case, so the raw header line is checked for such collisions
-    first.
+    Nothing is guessed from the data, so a column can't change its type with the rows that arrive;
+    ``typed`` gives the columns their types by name.  Two names that differ only in case fail the load.
     """
-    header = spark.read.csv(path, header=False, escape='"', multiLine=True).first()
-    if header is not None:
-        check_names([str(v) for v in header])
-    df = spark.read.csv(path, header=True, inferSchema=True, escape='"', multiLine=True)
-    cleaned = []
-    for field in df.schema.fields:
-        c = F.col(f"`{field.name}`")
-        if field.dataType.typeName() == "string":
-            c = F.when(c.isin(list(NULL_TOKENS)), F.lit(None).cast("string")).otherwise(c)
-        elif field.dataType.typeName() in ("double", "float"):
-            c = F.when(F.isnan(c), F.lit(None).cast(field.dataType)).otherwise(c)
-        cleaned.append(c.alias(field.name))
-    return df.select(*cleaned)
+    header = spark.read.options(**{**CSV_TEXT_OPTIONS, "header": "false"}).csv(path).first()
+    if header is None:
+        raise ValueError(f"{path} has no header line")
+    names = [str(v) for v in header]
+    check_names(names)
+    schema = StructType([StructField(n, StringType()) for n in names])
+    texts = spark.read.options(**CSV_TEXT_OPTIONS).schema(schema).csv(path)
+    return texts.select(*[F.when(~F.col(f"`{n}`").isin(*NULL_TOKENS), F.col(f"`{n}`")).alias(n) for n in names])
 
 
 def read_extract(spark: SparkSession, path: str) -> DataFrame:
@@ -110,10 +108,19 @@ def normalize_columns(df: DataFrame) -> DataFrame:
 
 
 def typed(df: DataFrame, types: Sequence[tuple[str, str]]) -> DataFrame:
-    """Cast the known columns by name; other source columns are kept as they are."""
-    known = dict(types)
-    return df.select(*[F.col(f"`{c}`").cast(known[c]).alias(c) if c in known else F.col(f"`{c}`")
-                       for c in df.columns])
+    """Cast the known columns by name; other source columns are kept as they are.
+
+    Whole numbers in text may end in ``.0``, as tools write them that hold missing values as NaN.
+    """
+    known, given = dict(types), dict(df.dtypes)
+
+    def cast(name: str) -> Column:
+        value = F.col(f"`{name}`")
+        if known[name] == "bigint" and given[name] == "string":
+            value = F.regexp_replace(value, r"\.0+$", "")
+        return value.cast(known[name]).alias(name)
+
+    return df.select(*[cast(c) if c in known else F.col(f"`{c}`") for c in df.columns])
 
 
 def replace_table(df: DataFrame, path: str) -> DataFrame:
@@ -246,6 +253,46 @@ def load_staging_tables(spark: SparkSession, sources: Mapping[str, str], folder:
     return out
 
 
+def column_report(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """One row for each column of the given tables: rows, NULLs, distinct values and a checksum.
+
+    The checksum adds up a number column, or the characters of a text column.  Equal values are counted first,
+    for all columns at once, so each table is read once and a column's distinct values never meet in one task.
+    """
+    report = None
+    for name, table in tables.items():
+        cells = []
+        for column, kind in table.dtypes:
+            value = F.col(f"`{column}`")
+            value = value + F.lit(0.0) if kind == "double" else value  # -0.0 equals 0.0
+            number = F.char_length(value) if kind == "string" else value
+            cells.append(F.struct(F.lit(column).alias("column_name"), F.lit(kind).alias("data_type"),
+                                  value.cast("string").alias("value"), number.cast("double").alias("number")))
+        counted = (table.select(F.explode(F.array(*cells)).alias("cell")).select("cell.*")
+                   .groupBy("column_name", "data_type", "value", "number").agg(F.count(F.lit(1)).alias("n")))
+        # an empty table still has its columns
+        known = table.sparkSession.createDataFrame([(*c, None, None, 0) for c in table.dtypes], counted.schema)
+        rows = counted.unionByName(known).groupBy("column_name", "data_type").agg(
+            F.sum("n").alias("row_count"), F.sum(F.when(F.col("value").isNull(), F.col("n")).otherwise(0)).alias("null_count"),
+            F.count("value").alias("distinct_count"), F.sum(F.col("number") * F.col("n")).alias("checksum"))
+        rows = rows.select(F.lit(name).alias("table_name"), *rows.columns)
+        report = rows if report is None else report.unionByName(rows)
+    return report
+
+
+def load_csv_extracts(spark: SparkSession, sources: Mapping[str, str], folder: str) -> DataFrame:
+    """Load CSV extracts into their staging tables below ``folder`` and report every column as loaded.
+
+    ``sources`` maps each raw table name to its CSV file or folder of files.  Quoted fields may hold line breaks, so a
+    file is read by one task; large extracts should arrive as folders of several files.
+    """
+    staged = {}
+    for raw_name, source in sources.items():
+        rows = typed(normalize_columns(csv_ingest(spark, source)), STAGING_TYPES[raw_name])
+        staged[STAGING_NAMES[raw_name]] = replace_table(rows, f"{folder.rstrip('/')}/{STAGING_NAMES[raw_name]}")
+    return column_report(staged)
+
+
 def _stage_sql(raw_name: str) -> str:
     cols = ", ".join(f"{c.upper()}::{'VARCHAR' if t == 'string' else t.upper()} AS {c}"
                      for c, t in STAGING_TYPES[raw_name])
@@ -260,3 +307,14 @@ STAGE_INSTALLMENT_PAYMENTS_SQL = _stage_sql(PAYMENTS)
 LOAD_STAGING_TABLES_SQL = "\nUNION ALL\n".join(
     f"SELECT '{STAGING_NAMES[n]}' AS table_name, count(*)::BIGINT AS row_count, "
     f"{len(STAGING_TYPES[n])}::BIGINT AS column_count FROM {n}" for n in (APPLICATIONS, BUREAU, PRIOR, PAYMENTS))
+
+
+def _column_report_sql(raw_name: str, column: str, kind: str) -> str:
+    number = f"length({column})" if kind == "string" else column
+    return (f"SELECT '{STAGING_NAMES[raw_name]}' AS table_name, '{column}' AS column_name, '{kind}' AS data_type, "
+            f"count(*)::BIGINT AS row_count, (count(*) - count({column}))::BIGINT AS null_count, "
+            f"count(DISTINCT {column})::BIGINT AS distinct_count, sum({number})::DOUBLE AS checksum FROM {raw_name}")
+
+
+LOAD_CSV_EXTRACTS_SQL = "\nUNION ALL\n".join(
+    _column_report_sql(n, c, t) for n in (APPLICATIONS, BUREAU, PRIOR, PAYMENTS) for c, t in STAGING_TYPES[n])

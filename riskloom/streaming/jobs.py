@@ -26,6 +26,7 @@ from pyspark.sql.types import StructType
 from riskloom.functions.numeric import pct
 from riskloom.operators.features import KEY, finish_payment_features, payment_counts
 from riskloom.operators.trend import bucket_counts, with_late_rate
+from riskloom.plans.records import Records
 
 
 def open_stream(spark: SparkSession, path: str, schema: StructType, files_per_batch: int | None = None) -> DataFrame:
@@ -66,12 +67,14 @@ def start_payment_features(stream: DataFrame, table: str, checkpoint: str, once:
 _FIGURES = ("total_installments", "late_payments", "paid_sum", "paid_count")
 
 
+def _snapshots(spark: SparkSession, snapshots: str) -> Records:
+    return Records(spark, f"{snapshots.rstrip('/')}/_finished")
+
+
 def _newest_snapshot(spark: SparkSession, snapshots: str) -> int | None:
-    """The newest batch that a snapshot covers, or None before the first snapshot."""
-    folder = spark._jvm.org.apache.hadoop.fs.Path(snapshots)
-    if not folder.getFileSystem(spark._jsc.hadoopConfiguration()).exists(folder):
-        return None
-    return spark.read.parquet(snapshots).agg(F.max("upto")).first()[0]
+    """The newest batch that a finished snapshot covers, or None before the first snapshot."""
+    numbers = _snapshots(spark, snapshots).numbers()
+    return numbers[-1] if numbers else None
 
 
 def _latest_rows(spark: SparkSession, table: str, snapshots: str | None) -> DataFrame:
@@ -85,7 +88,7 @@ def _latest_rows(spark: SparkSession, table: str, snapshots: str | None) -> Data
     rows = log.select(KEY, *_FIGURES, "batch_id")
     top = _newest_snapshot(spark, snapshots) if snapshots else None
     if top is not None:
-        base = spark.read.parquet(snapshots).where(F.col("upto") == top).select(KEY, *_FIGURES, "batch_id")
+        base = spark.read.parquet(f"{snapshots.rstrip('/')}/upto={top}").select(KEY, *_FIGURES, "batch_id")
         rows = base.unionByName(rows.where(F.col("batch_id") > top))
     return rows.groupBy(KEY).agg(F.max_by(F.struct(*_FIGURES), "batch_id").alias("_s"),
                                  F.max("batch_id").alias("batch_id")).select(KEY, "_s.*", "batch_id")
@@ -108,6 +111,7 @@ def snapshot_payment_features(spark: SparkSession, table: str, snapshots: str) -
         return int(upto)
     current = _latest_rows(spark, table, snapshots)
     current.write.mode("overwrite").parquet(f"{snapshots.rstrip('/')}/upto={upto}")
+    _snapshots(spark, snapshots).add({}, int(upto))
     return int(upto)
 
 
