@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from conftest import duck, rows_of, sql_rows
-from riskloom.operators import columns, features, profile, quality, ranking, reports, scoring, segments, stress, trend
+from riskloom.operators import arrears, columns, drivers, features, profile, quality, ranking, reports, scoring, segments, stress, trend
 from riskloom.plans import folder_jobs as jobs
 from riskloom.sources import staging
 
@@ -81,6 +81,10 @@ CASES = [
     (jobs.late_payment_rate, columns.LATE_PAYMENT_RATE_SQL),
     (jobs.customer_expected_loss, columns.CUSTOMER_EXPECTED_LOSS_SQL),
     (jobs.risk_tier, columns.RISK_TIER_SQL),
+    (jobs.default_rate_by_dti_band, reports.DEFAULT_RATE_BY_DTI_BAND_SQL),
+    (jobs.risk_driver_ranking, drivers.RISK_DRIVER_RANKING_SQL),
+    (jobs.payment_shortfall, arrears.PAYMENT_SHORTFALL_SQL),
+    (jobs.delinquency_roll_rates, arrears.DELINQUENCY_ROLL_RATES_SQL),
 ]
 
 
