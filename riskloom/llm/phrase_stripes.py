@@ -34,7 +34,7 @@ UNKNOWN_LANG = "und"
 #: Words whose counts are merged before they leave a task.
 CHUNK_WORDS = 1 << 21
 #: Bits of the tables of frequent parts.
-TABLE_BITS = 26
+TABLE_BITS = 25
 #: Beginnings with more than this share of all occurrences are dealt out; there are at most 1000 of them.
 HOT_SHARE = 0.001
 HOT_SLOTS = 64
@@ -273,13 +273,13 @@ def collocations(docs: DataFrame, least: int = LEAST, top: int = TOP) -> DataFra
 
     def word(place: int) -> DataFrame:
         return words.select(F.col("number").alias(f"w{place}"), F.col("word").alias(f"word{place}"), F.col("f").alias(f"f{place}"),
-                            *(["lang"] if place == 1 else []))
+                            *(["lang"] if place == 1 else [])).hint("merge")  # grows with the corpus
 
-    short = (pairs.join(longer, ["w1", "w2"], "left").where(f"longer IS NULL OR 100 * longer < {COVERED_PERCENT} * a")
+    short = (pairs.join(longer.hint("merge"), ["w1", "w2"], "left").where(f"longer IS NULL OR 100 * longer < {COVERED_PERCENT} * a")
              .join(word(1), "w1").join(word(2), "w2")
              .selectExpr("lang", "concat_ws(' ', word1, word2) AS phrase", "a", "f1 AS l", "f2 AS r", f"{_score('a', 'f1', 'f2')} AS score"))
-    head = pairs.withColumnRenamed("a", "head")
-    tail = pairs.select(F.col("w1").alias("w2"), F.col("w2").alias("w3"), F.col("a").alias("tail"))
+    head = pairs.withColumnRenamed("a", "head").hint("merge")
+    tail = pairs.select(F.col("w1").alias("w2"), F.col("w2").alias("w3"), F.col("a").alias("tail")).hint("merge")
     long = (triples.join(head, ["w1", "w2"]).join(tail, ["w2", "w3"]).join(word(1), "w1").join(word(2), "w2").join(word(3), "w3")
             .selectExpr("*", f"{_score('a', 'f1', 'tail')} AS s1", f"{_score('a', 'head', 'f3')} AS s2")
             .selectExpr("lang", "concat_ws(' ', word1, word2, word3) AS phrase", "a", "if(s1 <= s2, f1, head) AS l",
