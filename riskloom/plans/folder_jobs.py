@@ -11,8 +11,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from riskloom.operators import arrears, columns, default_model, drivers, features, loss_distribution, profile as prof, quality
-from riskloom.operators import ranking, reports, scoring, segments, stress, trend
+from riskloom.operators import arrears, columns, default_model, drivers, features, high_risk, history, loss_distribution
+from riskloom.operators import profile as prof
+from riskloom.operators import quality, ranking, release, repair, reports, scoring, segments, stress, trend
 from riskloom.plans.dashboard import refresh_dashboard
 from riskloom.plans.publish import PROFILE_VIEW, TREND_VIEW, build_profile_table, built_profile, named_table, publish_table
 from riskloom.session import dataset_folder, work_folder
@@ -521,3 +522,38 @@ def delinquency_roll_rates(spark: SparkSession, folder: str) -> DataFrame:
 def dashboard_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """Publish all dashboard tables from one build of the profile and report what readers find."""
     return refresh_dashboard(tables(spark, folder), _folder(spark, folder, "dashboard"))
+
+
+def high_risk_segments(spark: SparkSession, folder: str) -> DataFrame:
+    """Segments of up to three attributes that default more than any broader segment."""
+    return high_risk.high_risk_segments(profile_table(spark, folder))
+
+
+def adjusted_default_odds(spark: SparkSession, folder: str) -> DataFrame:
+    """The effect of each attribute value on default, net of five other attributes."""
+    return high_risk.adjusted_default_odds(tables(spark, folder).applications)
+
+
+def history_at_decision(spark: SparkSession, folder: str) -> DataFrame:
+    """What was known about the applicant on the day of each earlier application."""
+    t = tables(spark, folder)
+    return history.history_at_decision(t.bureau, t.prior, t.payments)
+
+
+def observed_loss_given_default(spark: SparkSession, folder: str) -> DataFrame:
+    """The share of defaulted credits that was never recovered, per income segment."""
+    t = tables(spark, folder)
+    return history.observed_loss_given_default(t.applications, t.payments)
+
+
+def data_quality_impact(spark: SparkSession, folder: str) -> DataFrame:
+    """How many applicants' profiles change once repeated rows and misspelt statuses are repaired."""
+    return repair.data_quality_impact(profile_table(spark, folder), tables(spark, folder))
+
+
+def profile_public_release(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the public copy of the profile as CSV, replacing the last one, and return the rows read back."""
+    rows = release.public_release(profile_table(spark, folder))
+    out = f"{_folder(spark, folder, 'export')}/public_profile_csv"
+    sinks.export_csv(rows, out)
+    return sinks.read_csv_export(spark, out, rows.schema)

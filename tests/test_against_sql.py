@@ -5,7 +5,8 @@ from __future__ import annotations
 import pytest
 
 from conftest import duck, rows_of, sql_rows
-from riskloom.operators import arrears, columns, drivers, features, profile, quality, ranking, reports, scoring, segments, stress, trend
+from riskloom.operators import arrears, columns, drivers, features, high_risk, history, profile, quality, ranking, repair
+from riskloom.operators import reports, scoring, segments, stress, trend
 from riskloom.plans import folder_jobs as jobs
 from riskloom.sources import staging
 
@@ -85,6 +86,10 @@ CASES = [
     (jobs.risk_driver_ranking, drivers.RISK_DRIVER_RANKING_SQL),
     (jobs.payment_shortfall, arrears.PAYMENT_SHORTFALL_SQL),
     (jobs.delinquency_roll_rates, arrears.DELINQUENCY_ROLL_RATES_SQL),
+    (jobs.high_risk_segments, high_risk.HIGH_RISK_SEGMENTS_SQL),
+    (jobs.history_at_decision, history.HISTORY_AT_DECISION_SQL),
+    (jobs.observed_loss_given_default, history.OBSERVED_LOSS_GIVEN_DEFAULT_SQL),
+    (jobs.data_quality_impact, repair.DATA_QUALITY_IMPACT_SQL),
 ]
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 
 from builders import make_tables
 from conftest import duck, rows_of, sql_rows
-from riskloom.operators import arrears, default_model, drivers, features, loss_distribution, scoring
+from riskloom.operators import arrears, default_model, drivers, features, high_risk, loss_distribution, release, scoring
 from riskloom.plans import dashboard, folder_jobs as jobs, incremental
 from riskloom.plans.records import Records
 from riskloom.sources import staging
@@ -195,3 +196,33 @@ def test_compaction_keeps_every_row_and_removes_what_it_covers(spark, sf001, tmp
     store.compact()
     store.compact()
     assert rows_of(store.features()) == sql_rows(duck(sf001), features.PAYMENT_FEATURES_SQL)
+
+
+def test_public_release_leaves_nobody_alone(spark, sf001):
+    personal = release.PERSONAL
+    profile = jobs.profile_table(spark, sf001)
+    left = [tuple(r) for r in profile.select(*personal, "loan_amount").collect()]
+    want = Counter()
+    for hidden in range(len(personal) + 1):
+        keep = len(personal) - hidden
+        groups = Counter(r[:keep] for r in left)
+        want.update({(*g, *[None] * hidden, hidden): n for g, n in groups.items() if n >= 10})
+        left = [r for r in left if groups[r[:keep]] < 10]
+    got = release.public_release(profile).groupBy(*personal, "hidden_columns").count().collect()
+    assert {tuple(r)[:-1]: r["count"] for r in got} == want and min(want.values()) >= 10
+
+
+def test_adjusted_odds_solve_the_penalised_model(spark, sf001):
+    applications = read_lending_tables(spark, sf001).applications
+    found = high_risk.adjusted_default_odds(applications).collect()
+    effect = {(r.attribute, r.value): np.log(r.adjusted_odds) for r in found}
+    profile = jobs.profile_table(spark, sf001).select("defaulted", *high_risk._ADJUSTED).collect()
+    logit = np.array([sum(effect[a, r[a]] for a in high_risk._ADJUSTED) for r in profile])
+    label = np.array([r.defaulted for r in profile])
+    low, high = -20.0, 20.0
+    for _ in range(80):  # the constant makes the mean probability equal the share of defaults
+        middle = (low + high) / 2
+        low, high = (middle, high) if (1 / (1 + np.exp(-logit - middle))).sum() < label.sum() else (low, middle)
+    error = label - 1 / (1 + np.exp(-logit - low))
+    for (attribute, value), size in effect.items():  # at the optimum every effect equals its summed error
+        assert sum(e for e, r in zip(error, profile, strict=True) if r[attribute] == value) == pytest.approx(size, abs=1e-5)
