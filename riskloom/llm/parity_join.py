@@ -217,13 +217,24 @@ class _Links:
         split = rows.groupBy("cell").agg(F.min("component").alias("x"), F.max("component").alias("y"), F.count(F.lit(1)).alias("members"))
         return self._scratch.save(rows.join(split.where("x < y").select("cell", "members"), "cell"), "apart")
 
-    def add(self, pairs: DataFrame) -> None:
-        """Verify ``pairs`` (``a``, ``b``) and add those that are similar."""
+    def near(self, pairs: DataFrame) -> DataFrame:
+        """Those of ``pairs`` (``a``, ``b``) that can be similar by their short sketches, with the bits in which these differ (``apart``)."""
         one, other = (self.sizes.select(F.col("set_id").alias(c), F.col("n_shingles").alias(f"n_{c}"), F.col("sketch").alias(f"sketch_{c}"))
                       for c in "ab")
         bits = F.aggregate(F.zip_with("sketch_a", "sketch_b", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda n, x: n + x)
         near = bits * (100 + self._percent) <= (F.col("n_a") + F.col("n_b")) * (100 - self._percent)
-        pairs = self._scratch.save(pairs.join(one, "a").join(other, "b").where(near).select("a", "b"), "pairs")
+        return self._scratch.save(pairs.join(one, "a").join(other, "b").where(near).select("a", "b", bits.alias("apart")), "pairs")
+
+    def unsettled(self, pairs: DataFrame) -> DataFrame:
+        """Those of ``pairs`` that still lie in different components, ``x`` and ``y``."""
+        for end in "ab":
+            joined = self.components.select(F.col("node").alias(end), F.col("component").alias(f"in_{end}"))
+            pairs = pairs.join(joined, end, "left").withColumn(f"in_{end}", F.coalesce(f"in_{end}", end))
+        ends = F.least("in_a", "in_b").alias("x"), F.greatest("in_a", "in_b").alias("y")
+        return self._scratch.save(pairs.where("in_a <> in_b").select("a", "b", "apart", *ends), "unsettled")
+
+    def add(self, pairs: DataFrame) -> None:
+        """Verify ``pairs``, a written table, on their whole sets and add those that are similar."""
         wanted = pairs.select(F.col("a").alias("set_id")).union(pairs.select("b")).distinct()
         one = self._known.join(wanted, "set_id", "left_semi").groupBy("set_id").agg(F.min("doc_id").alias("_id")).select("_id").distinct()
         one = self._scratch.save(one, "wanted")
@@ -266,7 +277,8 @@ def similar_documents(docs: DataFrame, words: int = SHINGLE, percent: int = PERC
             middles = apart.groupBy("cell").agg(F.max(F.struct("meetings", "set_id", "component")).alias("middle"))
             shares = (apart.join(middles, "cell").where("component <> middle.component")
                       .groupBy("set_id", "middle.meetings", F.col("middle.set_id").alias("b")).count())
-            links.add(shares.groupBy(F.col("set_id").alias("a")).agg(F.max(F.struct("count", "meetings", "b")).alias("best")).select("a", "best.b"))
+            best = shares.groupBy(F.col("set_id").alias("a")).agg(F.max(F.struct("count", "meetings", "b")).alias("best"))
+            links.add(links.near(best.select("a", "best.b")))
             apart = links.apart(met)
             if apart.isEmpty():
                 break
@@ -275,7 +287,13 @@ def similar_documents(docs: DataFrame, words: int = SHINGLE, percent: int = PERC
         other = few.select("cell", F.col("set_id").alias("b"), F.col("component").alias("its"))
         pairs = few.join(other, "cell").where("set_id > b and component <> its").select(F.col("set_id").alias("a"), "b")
         large = _close_pairs(apart.where(F.col("members") > FEW).join(links.sizes, "set_id"), percent)
-        links.add(pairs.unionByName(large).distinct())
+        # whole sets are only fetched for the nearest pair of two components, and for the others if that one is not similar
+        pairs = links.unsettled(links.near(pairs.unionByName(large).distinct()))
+        nearest = pairs.groupBy("x", "y").agg(F.min(F.struct("apart", "a", "b")).alias("pair")).select("pair.a", "pair.b")
+        links.add(scratch.save(nearest, "nearest"))
+        rest = links.unsettled(pairs.select("a", "b", "apart"))
+        if not rest.isEmpty():
+            links.add(rest.select("a", "b"))
     grouped = known.withColumn("component", F.col("set_id"))
     if links.components is not None:
         grouped = (known.join(links.components.withColumnRenamed("node", "set_id"), "set_id", "left")
