@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from riskloom.functions.bands import PROFILE_AGE_EDGES, TierRules
 from riskloom.functions.numeric import rnd, rnd_sql, safe_div, whole_years
+from riskloom.functions.ordering import limit_rows
 from riskloom.functions.sqltext import R
 from riskloom.operators.features import (
     KEY,
@@ -168,15 +169,12 @@ def credit_history_profile(tables: LendingTables) -> DataFrame:
 
 
 def applicant_preview(applications: DataFrame, n: int = 10) -> DataFrame:
-    """The ``n`` applicants with the smallest keys: key, loan, income and label.
-
-    Sort plus limit plans as a bounded top-k per task, not a full sort.
-    """
-    return (applications.select(F.col("sk_id_curr").cast("bigint").alias(KEY),
-                                F.col("amt_credit").cast("double").alias("loan_amount"),
-                                F.col("amt_income_total").cast("double").alias("annual_income"),
-                                F.col("target").cast("bigint").alias("defaulted"))
-            .orderBy(KEY).limit(n))
+    """The ``n`` applicants with the smallest keys: key, loan, income and label."""
+    preview = applications.select(F.col("sk_id_curr").cast("bigint").alias(KEY),
+                                  F.col("amt_credit").cast("double").alias("loan_amount"),
+                                  F.col("amt_income_total").cast("double").alias("annual_income"),
+                                  F.col("target").cast("bigint").alias("defaulted"))
+    return limit_rows(preview, n, KEY)
 
 
 # Reference SQL (DuckDB over the raw tables) for the 26-column profile.

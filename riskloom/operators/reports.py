@@ -17,6 +17,7 @@ from pyspark.sql.window import Window
 
 from riskloom.functions.bands import DASHBOARD_AGE_EDGES, RISK_TIERS, band
 from riskloom.functions.numeric import pct, rnd, safe_div, whole_years
+from riskloom.functions.ordering import sort_report
 from riskloom.functions.sqltext import PCT, R
 from riskloom.operators.profile import RISK_SUMMARY_SQL
 from riskloom.operators.segments import SEGMENT_EXPECTED_LOSS_SQL, segment_expected_loss, segment_pd
@@ -31,17 +32,6 @@ def _no_el() -> Column:
     return F.count_if(F.col("expected_loss").isNull()).cast("bigint")
 
 
-def sort_report(df: DataFrame, by: str, descending: bool = False, tie_break: str | None = None) -> DataFrame:
-    """Order a report on one column; descending puts NULLs first, ascending puts them last."""
-    key = F.col(by).desc_nulls_first() if descending else F.col(by).asc_nulls_last()
-    return df.orderBy(key, *([F.col(tie_break).asc()] if tie_break else []))
-
-
-def limit_rows(df: DataFrame, n: int, key: str) -> DataFrame:
-    """The first ``n`` rows in ``key`` order; ordering first makes the choice repeatable."""
-    return df.orderBy(F.col(key).asc_nulls_last()).limit(n)
-
-
 def portfolio_kpis(profile: DataFrame) -> DataFrame:
     """One row: customers, defaults, default %, loan total and mean, EL total, NULL-EL count, High Risk %."""
     return (profile.agg(F.count(F.lit(1)).alias("customers"),

@@ -171,6 +171,14 @@ def _batch_of(df: DataFrame, batches: int):
     return F.pmod(F.xxhash64(*[F.col(f"`{c}`") for c in df.columns]), F.lit(batches)).cast("int")
 
 
+def part_copies(df: DataFrame, size: int) -> DataFrame:
+    """The rows of ``df`` with ``copies_part``, a number that at most ``size`` copies of a row share."""
+    counted = df.groupBy(*[F.col(f"`{c}`") for c in df.columns]).agg(F.count(F.lit(1)).alias("copies"))
+    parts = counted.withColumn("copies_part", F.explode(F.sequence(F.lit(0), F.floor((F.col("copies") - 1) / size))))
+    here = F.least(F.lit(size), F.col("copies") - F.col("copies_part") * size).cast("int")
+    return parts.withColumn("copies", F.explode(F.sequence(F.lit(1), here))).drop("copies")
+
+
 # How many times smaller batches may get in the search for an even deal; beyond it only copies of one row are left.
 MAX_SPLIT = 16
 # Most source scans one load makes: batches are written in at most this many jobs.
@@ -186,7 +194,7 @@ def append_batches(df: DataFrame, path: str, progress: str, batch_rows: int = BA
     are written together by one job (at most ``max_jobs`` jobs, so the
     source is scanned at most that many times); the first job replaces the
     table, later ones replace only their own partitions, which appends
-    them.  ``progress`` records the plan and the finished batches; with
+    them.  ``progress`` records the plan and how many batches are finished; with
     ``max_batches`` this call stops after about that many batches, and the
     next call continues where it stopped.  ``state`` tells apart versions of
     the source that have the same file names.
@@ -195,28 +203,30 @@ def append_batches(df: DataFrame, path: str, progress: str, batch_rows: int = BA
     source = {"files": sorted(df.inputFiles()), "columns": df.columns, "state": list(state)}
     plans = _read_json_lines(spark, f"{progress}/plan")
     plan = plans[0] if plans else None
+    part = max(1, batch_rows // MAX_SPLIT)
     if plan is None or plan["source"] != source or plan["batch_rows"] != batch_rows:
         batches, largest = plan_batches(df, batch_rows)
-        plan = {"source": source, "batch_rows": batch_rows, "batches": batches, "largest": largest}
-        _write_json_line(spark, f"{progress}/done", {"batches": []}, "overwrite")
+        parted = largest > batch_rows
+        if parted:
+            batches, largest = plan_batches(part_copies(df, part), batch_rows)
+        plan = {"source": source, "batch_rows": batch_rows, "batches": batches, "largest": largest, "parted": parted}
+        _write_json_line(spark, f"{progress}/loaded", {"batches": 0}, "overwrite")
         _write_json_line(spark, f"{progress}/plan", plan, "overwrite")
-    done = {b for r in _read_json_lines(spark, f"{progress}/done") for b in r["batches"]}
+    loaded = max((r["batches"] for r in _read_json_lines(spark, f"{progress}/loaded")), default=0)
     batches = plan["batches"]
     per_job = max(1, math.ceil(batches / max_jobs))
-    batch = _batch_of(df, batches)
+    rows = part_copies(df, part) if plan.get("parted") else df
+    rows = rows.withColumn("load_batch", _batch_of(rows, batches)).select(*[f"`{c}`" for c in df.columns], "load_batch")
     ran = 0
-    for start in range(0, batches, per_job):
-        wave = [b for b in range(start, min(start + per_job, batches)) if b not in done]
-        if not wave:
-            continue
+    while loaded < batches:
         if max_batches is not None and ran >= max_batches:
             return False
-        rows = df.withColumn("load_batch", batch).where(F.col("load_batch").isin(wave))
-        mode = "dynamic" if done else "static"
-        rows.write.mode("overwrite").option("partitionOverwriteMode", mode).partitionBy("load_batch").parquet(path)
-        _write_json_line(spark, f"{progress}/done", {"batches": wave}, "append")
-        done.update(wave)
-        ran += len(wave)
+        stop = min(loaded + per_job, batches)
+        wave = rows.where((F.col("load_batch") >= loaded) & (F.col("load_batch") < stop))
+        mode = "dynamic" if loaded else "static"
+        wave.write.mode("overwrite").option("partitionOverwriteMode", mode).partitionBy("load_batch").parquet(path)
+        _write_json_line(spark, f"{progress}/loaded", {"batches": stop}, "append")
+        ran, loaded = ran + stop - loaded, stop
     return True
 
 

@@ -205,3 +205,13 @@ def test_grouped_batches_resume_without_doubling(spark, sf001, tmp_path):
     assert loaded.groupBy("load_batch").count().agg(F.max("count")).first()[0] <= 6_000
     back = loaded.drop("load_batch")
     assert back.exceptAll(staged).count() == 0 and staged.exceptAll(back).count() == 0
+
+
+def test_a_row_repeated_beyond_the_batch_size_is_spread_over_batches(spark, tmp_path):
+    rows = spark.range(300).selectExpr("if(id < 200, 7, id) as key", "if(id < 200, null, 'x') as note")
+    path = str(tmp_path / "table")
+    assert staging.append_batches(rows, path, str(tmp_path / "progress"), batch_rows=48)
+    loaded = spark.read.parquet(path)
+    assert loaded.groupBy("load_batch").count().agg(F.max("count")).first()[0] <= 48
+    back = loaded.drop("load_batch")
+    assert back.exceptAll(rows).count() == 0 and rows.exceptAll(back).count() == 0

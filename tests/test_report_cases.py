@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from builders import make_tables
+from riskloom.functions import ordering
 from riskloom.operators import quality, reports, scoring, trend
 
 
@@ -62,9 +63,9 @@ def test_cohort_reconciliation(spark):
 
 
 def test_sorted_and_limited_reports(profile):
-    by_loss = reports.sort_report(profile, "expected_loss", descending=True, tie_break="loan_amount")
+    by_loss = ordering.sort_report(profile, "expected_loss", descending=True, tie_break="loan_amount")
     assert [r.loan_amount for r in by_loss.collect()] == [500.0, 1000.0, 1500.0, 2000.0]
-    assert [r.loan_amount for r in reports.limit_rows(profile, 2, "loan_amount").collect()] == [500.0, 1000.0]
+    assert [r.loan_amount for r in ordering.limit_rows(profile, 2, "loan_amount").collect()] == [500.0, 1000.0]
 
 
 def test_rolling_late_rate_skips_missing_buckets(spark):
