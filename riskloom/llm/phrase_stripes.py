@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskloom.llm.storage import Scratch
-from riskloom.llm.text_arrays import LOWER, Slice, mix, slices
+from riskloom.llm.text_arrays import LOWER, WIDE_SLICE_BYTES, Slice, mix, slices
 
 LEAST = 10
 TOP = 2000
@@ -94,7 +94,7 @@ def vocabulary(docs: DataFrame, seed: int) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             langs = _lang_numbers(batch.column("lang"))
-            for part in slices(batch.column("text"), LOWER):
+            for part in slices(batch.column("text"), LOWER, WIDE_SLICE_BYTES):
                 words = Words(part, langs, seed)
                 numbers, first, counts = np.unique(words.numbers, return_index=True, return_counts=True)
                 order = np.argsort(first)
@@ -158,7 +158,7 @@ def _stripes(docs: DataFrame, length: int, seed: int, keep: Callable[[Words], np
         size = 0
         for batch in batches:
             langs = _lang_numbers(batch.column("lang"))
-            for part in slices(batch.column("text"), LOWER):
+            for part in slices(batch.column("text"), LOWER, WIDE_SLICE_BYTES):
                 words = Words(part, langs, seed)
                 places = np.flatnonzero(keep(words))
                 waiting.append([words.numbers[places + i] for i in range(length + 1)])

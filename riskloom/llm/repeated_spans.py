@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskloom.llm.storage import Scratch
-from riskloom.llm.text_arrays import Slice, mix, powers, slices
+from riskloom.llm.text_arrays import WIDE_SLICE_BYTES, Slice, mix, powers, slices
 
 LENGTH = 100
 GRAM = 36
@@ -89,7 +89,7 @@ def _runs(docs: DataFrame) -> DataFrame:
     """All runs.  One that stands earlier among the same task's texts is known to repeat and is dealt out alone."""
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch.column("text")):
+            for part in slices(batch.column("text"), size=WIDE_SLICE_BYTES):
                 gram, run, owner, place = anchored_runs(part)
                 ids = batch.column("doc_id").slice(part.first, part.rows).take(pa.array(owner))
                 order = np.lexsort((place, ids.fill_null(-1 << 63).to_numpy(), run))
@@ -108,7 +108,7 @@ def _strings(docs: DataFrame) -> DataFrame:
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             lists = batch.column("places")
-            for part in slices(batch.column("text")):
+            for part in slices(batch.column("text"), size=WIDE_SLICE_BYTES):
                 hashed = _Hashed(part)
                 own = lists.slice(part.first, part.rows)
                 owner = np.repeat(np.arange(part.rows), own.value_lengths().to_numpy())
@@ -181,7 +181,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch.column("text")):
+            for part in slices(batch.column("text"), size=WIDE_SLICE_BYTES):
                 marks = _Hashed(part).texts() >> _BYTE
                 rows = batch.slice(part.first, part.rows)
                 starts, sizes, kept = [], [], []

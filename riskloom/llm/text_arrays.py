@@ -13,7 +13,10 @@ from functools import cache
 import numpy as np
 import pyarrow as pa
 
-SLICE_BYTES = 1 << 20
+# A worker needs many times the size of a slice, and keeps part of that memory between tasks.
+SLICE_BYTES = 1 << 18
+# For steps that fold repeats within a slice.
+WIDE_SLICE_BYTES = 1 << 20
 _BASE = 0x9E3779B97F4A7C15 | 1
 _MASK = (1 << 64) - 1
 
