@@ -21,7 +21,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskloom.llm.components import components
@@ -33,6 +33,8 @@ PERCENT = 80
 BROADCAST_IDS = 1_000_000
 MIDDLE_ROUNDS = 2
 COARSE_BITS = 1024
+FINE_BITS = 1 << 15
+LONG = 2000  # sets with more shingles fill a coarse sketch, so that it tells nothing
 FEW = 16
 BLOCK = 4096
 
@@ -197,6 +199,24 @@ def _sets(docs: DataFrame, words: int) -> DataFrame:
     return docs.select("text").mapInArrow(sets, "set_id long, shingles array<long>")
 
 
+def _differing_bits(one: str, other: str) -> Column:
+    return F.aggregate(F.zip_with(one, other, lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda n, x: n + x)
+
+
+def _fine_sketches(sets: DataFrame) -> DataFrame:
+    """Like coarse sketches, with more bits, for the sets with at least ``LONG`` shingles."""
+    def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = batch.column("shingles")
+            flips = np.zeros((len(found), FINE_BITS), np.uint8)
+            for row, shingle_hashes in zip(flips, found, strict=True):
+                bit = shingle_hashes.values.to_numpy().view(np.uint64) >> np.uint64(7)
+                row[:] = np.bincount((bit % np.uint64(FINE_BITS)).astype(np.int64), minlength=FINE_BITS) & 1
+            yield pa.RecordBatch.from_arrays([batch.column("set_id"), _rows(np.packbits(flips, axis=1).view(np.int64))], ["set_id", "fine"])
+
+    return sets.where(F.size("shingles") >= LONG).mapInArrow(sketch, "set_id long, fine array<long>")
+
+
 class _Links:
     """Verified links between sets, and the components they form so far."""
 
@@ -221,9 +241,14 @@ class _Links:
         """Those of ``pairs`` (``a``, ``b``) that can be similar by their short sketches, with the bits in which these differ (``apart``)."""
         one, other = (self.sizes.select(F.col("set_id").alias(c), F.col("n_shingles").alias(f"n_{c}"), F.col("sketch").alias(f"sketch_{c}"))
                       for c in "ab")
-        bits = F.aggregate(F.zip_with("sketch_a", "sketch_b", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda n, x: n + x)
-        near = bits * (100 + self._percent) <= (F.col("n_a") + F.col("n_b")) * (100 - self._percent)
-        return self._scratch.save(pairs.join(one, "a").join(other, "b").where(near).select("a", "b", bits.alias("apart")), "pairs")
+        bits = _differing_bits("sketch_a", "sketch_b")
+        near = pairs.join(one, "a").join(other, "b").where(self._may_be_similar(bits))
+        return self._scratch.save(near.select("a", "b", bits.alias("apart")), "pairs")
+
+    def _may_be_similar(self, bits: Column) -> Column:
+        """Whether sets of ``n_a`` and ``n_b`` shingles that differ in at least ``bits`` of them can be similar."""
+        return ((bits * (100 + self._percent) <= (F.col("n_a") + F.col("n_b")) * (100 - self._percent))
+                & (F.least("n_a", "n_b") * 100 >= F.greatest("n_a", "n_b") * self._percent))
 
     def unsettled(self, pairs: DataFrame) -> DataFrame:
         """Those of ``pairs`` that still lie in different components, ``x`` and ``y``."""
@@ -242,6 +267,14 @@ class _Links:
             one = F.broadcast(one)
         sets = _sets(self._docs.select("doc_id", "text").join(one, F.col("doc_id") == F.col("_id"), "left_semi"), self._words)
         sets = self._scratch.save(sets.dropDuplicates(["set_id"]), "sets")
+        # a fine sketch is much smaller than a long set, which would be sent once for each of its pairs
+        fine = self._scratch.save(_fine_sketches(sets), "fine")
+        pairs = pairs.select("a", "b")
+        for end in "ab":
+            pairs = pairs.join(fine.join(self.sizes.select("set_id", "n_shingles"), "set_id").select(
+                F.col("set_id").alias(end), F.col("fine").alias(f"fine_{end}"), F.col("n_shingles").alias(f"n_{end}")), end, "left")
+        possible = F.coalesce(self._may_be_similar(_differing_bits("fine_a", "fine_b")), F.lit(True))
+        pairs = self._scratch.save(pairs.where(possible).select("a", "b"), "possible")
         both = (pairs.join(sets.select(F.col("set_id").alias("a"), F.col("shingles").alias("x")), "a")
                 .join(sets.select(F.col("set_id").alias("b"), F.col("shingles").alias("y")), "b"))
         shared = F.size(F.array_intersect("x", "y"))

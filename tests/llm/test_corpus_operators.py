@@ -304,3 +304,12 @@ def test_empty_tables_give_empty_results(spark, docs, tokenizer):
     assert mixing.mixing_rates(none, labels, F.col("quality"), [1.0, 1.0]).count() == 0
     assert url_reputation.judge(spark.createDataFrame([], "page_id long, url string"), []).count() == 0
     assert hilbert_search.nearest(spark.createDataFrame([], "vec_id long, embedding array<float>"), 20, 5).count() == 0
+
+
+def test_long_near_copies_stay_linked(spark):
+    words = [f"w{i}" for i in range(3_000)]
+    changed = ["new" if i % 300 == 0 else word for i, word in enumerate(words)]
+    half = words[:1_500] + [f"v{i}" for i in range(1_500)]
+    rows = spark.createDataFrame([(1, " ".join(words)), (2, " ".join(changed)), (3, " ".join(half))], "doc_id long, text string")
+    found = {r.doc_id: r.component_id for r in parity_join.similar_documents(rows).collect()}
+    assert found == {1: 1, 2: 1, 3: 3}
