@@ -269,6 +269,9 @@ def column_report(tables: Mapping[str, DataFrame]) -> DataFrame:
     The checksum adds up a number column, or the characters of a text column.  Equal values are counted first,
     for all columns at once, so each table is read once and a column's distinct values never meet in one task.
     """
+    # whole numbers add up exactly, so the order of the rows doesn't show in the checksum
+    whole = F.rint("number")
+    part = F.nanvl(F.col("number") - whole, F.lit(0.0))
     report = None
     for name, table in tables.items():
         cells = []
@@ -284,7 +287,7 @@ def column_report(tables: Mapping[str, DataFrame]) -> DataFrame:
         known = table.sparkSession.createDataFrame([(*c, None, None, 0) for c in table.dtypes], counted.schema)
         rows = counted.unionByName(known).groupBy("column_name", "data_type").agg(
             F.sum("n").alias("row_count"), F.sum(F.when(F.col("value").isNull(), F.col("n")).otherwise(0)).alias("null_count"),
-            F.count("value").alias("distinct_count"), F.sum(F.col("number") * F.col("n")).alias("checksum"))
+            F.count("value").alias("distinct_count"), (F.sum(whole * F.col("n")) + F.sum(part * F.col("n"))).alias("checksum"))
         rows = rows.select(F.lit(name).alias("table_name"), *rows.columns)
         report = rows if report is None else report.unionByName(rows)
     return report
@@ -323,7 +326,7 @@ def _column_report_sql(raw_name: str, column: str, kind: str) -> str:
     number = f"length({column})" if kind == "string" else column
     return (f"SELECT '{STAGING_NAMES[raw_name]}' AS table_name, '{column}' AS column_name, '{kind}' AS data_type, "
             f"count(*)::BIGINT AS row_count, (count(*) - count({column}))::BIGINT AS null_count, "
-            f"count(DISTINCT {column})::BIGINT AS distinct_count, sum({number})::DOUBLE AS checksum FROM {raw_name}")
+            f"count(DISTINCT {column})::BIGINT AS distinct_count, fsum({number}) AS checksum FROM {raw_name}")
 
 
 LOAD_CSV_EXTRACTS_SQL = "\nUNION ALL\n".join(

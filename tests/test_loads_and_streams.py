@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -215,3 +217,12 @@ def test_a_row_repeated_beyond_the_batch_size_is_spread_over_batches(spark, tmp_
     assert loaded.groupBy("load_batch").count().agg(F.max("count")).first()[0] <= 48
     back = loaded.drop("load_batch")
     assert back.exceptAll(rows).count() == 0 and rows.exceptAll(back).count() == 0
+
+
+def test_checksums_do_not_depend_on_the_order_of_rows(spark):
+    values = [round(1e7 / k + k * 0.37, 2) for k in range(1, 3000)]
+    for rows in (values, values[::-1]):
+        table = spark.createDataFrame([(v,) for v in rows], "amount double").repartition(7)
+        assert staging.column_report({"t": table}).first()["checksum"] == math.fsum(values)
+    endless = spark.createDataFrame([(1.5,), (math.inf,)], "amount double")
+    assert staging.column_report({"t": endless}).first()["checksum"] == math.inf
