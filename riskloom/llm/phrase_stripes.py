@@ -1,16 +1,16 @@
 """Phrases whose words stand together more often than chance, counted in stripes.
 
-A stripe belongs to the first words of a phrase and counts every word that follows them.
-Tasks build stripes for the texts they read, and equal first words are merged element by
-element.  A merged stripe tells how often each phrase occurs, and its largest
-counter tells how far the longer phrases explain the first words.
+A stripe belongs to the first word of a phrase and counts everything that follows it, one word
+or two.  Tasks build stripes for the texts they read, and stripes of equal words are merged element by
+element.  So there are never more stripes than words, however many phrases become frequent as
+the texts grow.  A merged stripe tells how often each phrase occurs.
 
 Words are numbered by 64-bit hashes of language and word.  The vocabulary, counted first,
 proves that no two words share a number; otherwise all numbers are drawn again.  A phrase can
 only be frequent if its parts are, so two passes over the texts count two and three words,
 each leaving out places that a bit table of the frequent parts rules out.  The tables
-have a fixed size and only ever let too much through.  Stripes of the most frequent beginnings
-are dealt out by the next word, so that no task holds all of them.
+have a fixed size and only ever let too much through.  Stripes of the most frequent words
+are dealt out by what follows, so that no task holds all of them.
 """
 
 from __future__ import annotations
@@ -20,7 +20,7 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskloom.llm.storage import Scratch
@@ -35,7 +35,7 @@ UNKNOWN_LANG = "und"
 CHUNK_WORDS = 1 << 21
 #: Bits of the tables of frequent parts.
 TABLE_BITS = 25
-#: Beginnings with more than this share of all occurrences are dealt out; there are at most 1000 of them.
+#: Words with more than this share of all occurrences are dealt out; there are at most 1000 of them.
 HOT_SHARE = 0.001
 HOT_SLOTS = 64
 
@@ -123,35 +123,36 @@ def _listed(table: np.ndarray, numbers: np.ndarray) -> np.ndarray:
     return (table[place >> 6] >> (place & 63) & 1).astype(bool)
 
 
-def _stripe_rows(keys: list[np.ndarray], following: np.ndarray, hot: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """Stripes of some occurrences: ``keys`` hold the numbers of the first words, ``following`` the next one."""
-    whole = keys[0] if len(keys) == 1 else pair_number(*keys)
-    slot = np.where(np.isin(whole, hot), following % np.uint64(HOT_SLOTS), np.uint64(0))
-    order = np.lexsort((following, slot, *keys[::-1]))
-    keys, following, slot = [k[order] for k in keys], following[order], slot[order]
-    start = np.concatenate(([True], np.any([k[1:] != k[:-1] for k in (*keys, slot)], axis=0)))
-    new = np.flatnonzero(start | np.concatenate(([True], following[1:] != following[:-1])))
-    counts = np.diff(np.concatenate((new, [len(following)])))
-    begins = np.flatnonzero(start[new])
-    offsets = pa.array(np.concatenate((begins, [len(new)])), pa.int32())
-    at = new[begins]
-    columns = [pa.array(k[at].view(np.int64)) for k in keys] + [pa.array(slot[at].astype(np.int32))]
-    stripes = [pa.ListArray.from_arrays(offsets, pa.array(x)) for x in (following[new].view(np.int64), counts.astype(np.int64))]
-    yield pa.RecordBatch.from_arrays([*columns, *stripes], [*_keys(len(keys)), "slot", "following", "counts"])
+def _starts(columns: list[np.ndarray]) -> np.ndarray:
+    """Which rows of sorted columns differ from the row before; the first one does."""
+    return np.concatenate(([True], np.any([c[1:] != c[:-1] for c in columns], axis=0)))
 
 
-def _keys(length: int) -> list[str]:
-    return [f"w{i + 1}" for i in range(length)]
+def _stripe_rows(words: list[np.ndarray], hot: np.ndarray) -> pa.RecordBatch:
+    """Stripes of some phrases; ``words`` holds the numbers of their first words, of their second ones and so on."""
+    first, *rest = words
+    whole = rest[0] if len(rest) == 1 else pair_number(*rest)
+    slot = np.where(np.isin(first, hot), whole % np.uint64(HOT_SLOTS), np.uint64(0))
+    order = np.lexsort((*rest[::-1], slot, first))
+    first, slot, *rest = (x[order] for x in (first, slot, *rest))
+    new = np.flatnonzero(_starts([first, slot, *rest]))
+    counts = np.diff(np.concatenate((new, [len(order)])))
+    first, slot, *rest = (x[new] for x in (first, slot, *rest))
+    begins = np.flatnonzero(_starts([first, slot]))
+    offsets = pa.array(np.concatenate((begins, [len(new)])), pa.int32())
+    stripes = [pa.ListArray.from_arrays(offsets, pa.array(x.astype(np.int64))) for x in (*rest, counts)]
+    return pa.RecordBatch.from_arrays([pa.array(first[begins].view(np.int64)), pa.array(slot[begins].astype(np.int32)), *stripes],
+                                      ["w1", "slot", *_words(len(words))[1:], "counts"])
 
 
-def _schema(length: int) -> str:
-    return ", ".join([*[f"{k} long" for k in _keys(length)], "slot int, following array<long>, counts array<long>"])
+def _words(length: int) -> list[str]:
+    return [f"w{i + 1}" for i in range(length)]
 
 
 def _stripes(docs: DataFrame, length: int, seed: int, keep: Callable[[Words], np.ndarray], hot: np.ndarray) -> DataFrame:
-    """Stripes of the ``length`` words before each word, one row for each beginning and chunk of text.
+    """Stripes of all phrases of ``length`` words, one row for each first word and chunk of text.
 
-    ``keep`` marks the places where a phrase of ``length + 1`` words may be frequent.
+    ``keep`` marks the places where such a phrase may be frequent.
     """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         waiting: list[list[np.ndarray]] = []
@@ -161,35 +162,32 @@ def _stripes(docs: DataFrame, length: int, seed: int, keep: Callable[[Words], np
             for part in slices(batch.column("text"), LOWER, WIDE_SLICE_BYTES):
                 words = Words(part, langs, seed)
                 places = np.flatnonzero(keep(words))
-                waiting.append([words.numbers[places + i] for i in range(length + 1)])
+                waiting.append([words.numbers[places + i] for i in range(length)])
                 size += len(places)
                 if size >= CHUNK_WORDS:
-                    *keys, following = (np.concatenate(x) for x in zip(*waiting, strict=True))
-                    yield from _stripe_rows(keys, following, hot)
+                    yield _stripe_rows([np.concatenate(x) for x in zip(*waiting, strict=True)], hot)
                     waiting, size = [], 0
         if size:
-            *keys, following = (np.concatenate(x) for x in zip(*waiting, strict=True))
-            yield from _stripe_rows(keys, following, hot)
+            yield _stripe_rows([np.concatenate(x) for x in zip(*waiting, strict=True)], hot)
 
-    return _rows(docs).mapInArrow(count, _schema(length))
+    lists = [f"{w} array<long>" for w in [*_words(length)[1:], "counts"]]
+    return _rows(docs).mapInArrow(count, ", ".join(["w1 long, slot int", *lists]))
 
 
 def merged(stripes: DataFrame, length: int, least: int) -> DataFrame:
-    """Merge stripes of equal beginnings element by element: one row for each phrase with ``least`` occurrences.
+    """Merge stripes of equal words element by element: one row for each phrase with ``least`` occurrences.
 
-    Returns the numbers of its words and ``a``, how often it occurs.
+    Returns the numbers of its ``length`` words and ``a``, how often it occurs.
     """
-    keys = [*_keys(length), "slot"]
-    names = _keys(length + 1)
+    keys, names = ["w1", "slot"], _words(length)
 
     def add(table: pa.Table) -> pa.RecordBatch:
-        lists = table["following"].combine_chunks()
-        row = np.repeat(np.arange(len(table)), np.diff(lists.offsets.to_numpy()))
-        columns = [table[k].to_numpy()[row] for k in keys[:-1]] + [lists.flatten().to_numpy()]
-        counts = table["counts"].combine_chunks().flatten().to_numpy()
+        lists = [table[c].combine_chunks() for c in (*names[1:], "counts")]
+        *rest, counts = (x.flatten().to_numpy() for x in lists)
+        columns = [np.repeat(table["w1"].to_numpy(), np.diff(lists[0].offsets.to_numpy())), *rest]
         order = np.lexsort(columns[::-1])
         columns = [c[order] for c in columns]
-        new = np.flatnonzero(np.concatenate(([True], np.any([c[1:] != c[:-1] for c in columns], axis=0))))
+        new = np.flatnonzero(_starts(columns))
         total = np.add.reduceat(counts[order], new)
         often = total >= least
         return pa.RecordBatch.from_arrays([*[pa.array(c[new][often]) for c in columns], pa.array(total[often])], [*names, "a"])
@@ -215,9 +213,9 @@ def merged(stripes: DataFrame, length: int, least: int) -> DataFrame:
     return stripes.repartition(*keys).sortWithinPartitions(*keys).mapInArrow(merge, schema)
 
 
-def _hot(counts: DataFrame, number: Column, total: int) -> np.ndarray:
-    """Numbers of the at most 1 / HOT_SHARE beginnings with more than that share of ``total``."""
-    rows = counts.where(F.col("f") > total * HOT_SHARE).select(number.alias("number")).toPandas()
+def _hot(words: DataFrame, total: int) -> np.ndarray:
+    """Numbers of the at most 1 / HOT_SHARE words with more than that share of ``total``."""
+    rows = words.where(F.col("f") > total * HOT_SHARE).select("number").toPandas()
     return rows["number"].to_numpy(dtype=np.int64).view(np.uint64)
 
 
@@ -249,14 +247,15 @@ def collocations(docs: DataFrame, least: int = LEAST, top: int = TOP) -> DataFra
     words = scratch.save(words.where(F.col("f") >= least), "frequent-words")
     context = docs.sparkSession.sparkContext
     known = context.broadcast(_bit_table(words))
+    hot = _hot(words, total)
 
     def two(w: Words) -> np.ndarray:
         often = _listed(known.value, w.numbers)
         return w.goes_on & often & np.concatenate((often[1:], [False]))
 
-    pairs = scratch.save(merged(_stripes(docs, 1, seed, two, _hot(words, F.col("number"), total)), 1, least), "pairs")
+    pairs = scratch.save(merged(_stripes(docs, 2, seed, two, hot), 2, least), "pairs")
     # the same number as pair_number gives, so that the table and the texts agree
-    numbered = scratch.save(pairs.mapInArrow(_numbered, "number long, f long"), "pair-numbers")
+    numbered = scratch.save(pairs.mapInArrow(_numbered, "number long"), "pair-numbers")
     known_pairs = context.broadcast(_bit_table(numbered))
 
     def three(w: Words) -> np.ndarray:
@@ -264,9 +263,9 @@ def collocations(docs: DataFrame, least: int = LEAST, top: int = TOP) -> DataFra
         often[:-1] = w.goes_on[:-1] & _listed(known_pairs.value, pair_number(w.numbers[:-1], w.numbers[1:]))
         return often & np.concatenate((often[1:], [False]))
 
-    triples = scratch.save(merged(_stripes(docs, 2, seed, three, _hot(numbered, F.col("number"), total)), 2, least), "triples")
+    triples = scratch.save(merged(_stripes(docs, 3, seed, three, hot), 3, least), "triples")
 
-    # the largest counter of a stripe, and the largest one that ends with the same two words
+    # the most frequent phrase that begins with the same two words, and the one that ends with them
     longer = (triples.groupBy("w1", "w2").agg(F.max("a").alias("longer"))
               .unionByName(triples.groupBy(F.col("w2").alias("w1"), F.col("w3").alias("w2")).agg(F.max("a").alias("longer")))
               .groupBy("w1", "w2").agg(F.max("longer").alias("longer")))
@@ -293,4 +292,4 @@ def collocations(docs: DataFrame, least: int = LEAST, top: int = TOP) -> DataFra
 def _numbered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         first, second = (batch.column(c).to_numpy().view(np.uint64) for c in ("w1", "w2"))
-        yield pa.RecordBatch.from_arrays([pa.array(pair_number(first, second).view(np.int64)), batch.column("a")], ["number", "f"])
+        yield pa.RecordBatch.from_arrays([pa.array(pair_number(first, second).view(np.int64))], ["number"])

@@ -7,6 +7,7 @@ import re
 from collections import Counter, defaultdict
 from hashlib import sha256
 
+import numpy as np
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -178,3 +179,13 @@ def test_empty_tables(spark, docs):
     assert phrase_stripes.collocations(none).isEmpty()
     turns = spark.createDataFrame([], "conv_id long, turn int, role string, text string")
     assert prefix_trie.prefix_trie(prefix_trie.turn_lists(turns)).isEmpty()
+
+
+def test_there_are_no_more_stripes_than_words(spark):
+    rng = random.Random(5)
+    text = " ".join(rng.choice("abcdefghijklmnop") for _ in range(5000))
+    docs = spark.createDataFrame([(text, "en")], "text string, lang string").coalesce(1)
+    for length in (2, 3):
+        stripes = phrase_stripes._stripes(docs, length, 0, lambda w, n=length: np.arange(len(w.numbers)) <= len(w.numbers) - n, np.zeros(0, np.uint64))
+        assert stripes.count() == 16
+        assert phrase_stripes.merged(stripes, length, 1).agg({"a": "sum"}).first()[0] == 5001 - length
