@@ -19,6 +19,7 @@ import pyarrow as pa
 
 CACHED_CHUNKS = 500_000
 BATCH_BYTES = 1 << 20
+PLAIN_WORDS = 2_000
 
 #: A longer run of white space may be one token, and so may one at the end.
 _JOINED_SPACE = re.compile(r"\s\s\s|\s\s\Z")
@@ -26,6 +27,7 @@ _JOINED_SPACE = re.compile(r"\s\s\s|\s\s\Z")
 #: New chunks are encoded as one text, parted by this word; chunks that hold it or white space go alone.
 _PARTING = "0"
 _ALONE = re.compile(rf"\s|{_PARTING}|\A\Z")
+_STOPS = frozenset(".,;:!?")
 
 
 class Encoder:
@@ -41,6 +43,7 @@ class Encoder:
         self._tokenizer = Tokenizer.from_file(tokenizer_file)
         self._named = [x.content for x in self._tokenizer.get_added_tokens_decoder().values()]
         self._parting = self._tokenizer.encode(f" {_PARTING}", add_special_tokens=False).ids
+        self._last = self._last_pieces()
         self._end = b"" if end_id is None else np.uint32(end_id).tobytes()
         self._first: dict[str, bytes] = {"": b""}
         self._later: dict[str, bytes] = {}
@@ -49,6 +52,27 @@ class Encoder:
         found = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [np.array(x.ids, dtype="<u4").tobytes() for x in found]
 
+    def _last_pieces(self) -> np.ndarray | None:
+        """Which ids end a run of letters or signs, for vocabularies that mark these ids."""
+        from tokenizers.pre_tokenizers import ByteLevel
+
+        suffix, ids = getattr(self._tokenizer.model, "end_of_word_suffix", None), self._tokenizer.get_vocab()
+        if not suffix or any(x + suffix not in ids for x in ByteLevel.alphabet()):
+            return None
+        last = np.zeros(max(ids.values()) + 1, dtype=bool)
+        last[[i for x, i in ids.items() if x.endswith(suffix)]] = True
+        return last
+
+    def _unparted(self, words: list[str]) -> list[bytes] | None:
+        """The ids of words of letters, with or without a stop after them, cut where runs end; None if runs are split further."""
+        ids = np.frombuffer(self._ids([" ".join(["", *words])])[0], dtype="<u4")
+        runs = np.cumsum([1 if x.isalpha() else 2 for x in words])
+        ends = np.flatnonzero(self._last[ids]) + 1
+        if len(ends) != runs[-1]:  # every word has at least its own runs, so equal sums mean equal numbers
+            return None
+        cuts, data = [0, *(ends[runs - 1] * 4).tolist()], ids.tobytes()
+        return [data[a:b] for a, b in zip(cuts, cuts[1:], strict=False)]
+
     def _joined(self, words: list[str]) -> list[bytes]:
         ids = np.frombuffer(self._ids([f" {_PARTING} ".join(["", *words, ""])])[0], dtype="<u4")
         cuts = (np.flatnonzero(ids == self._parting[0]) * 4).tolist()
@@ -66,7 +90,15 @@ class Encoder:
             return
         alone = [x for x in missing if len(self._parting) != 1 or not x.isalpha() and _ALONE.search(x)]
         known.update(zip(alone, self._ids([x if x[:1] == "\n" else " " + x for x in alone]), strict=True))
-        if words := list(missing.difference(alone)):
+        missing.difference_update(alone)
+        if self._last is not None:
+            plain = [x for x in missing if x.isalpha() or x[-1] in _STOPS and x[:-1].isalpha()]
+            for at in range(0, len(plain), PLAIN_WORDS):
+                words = plain[at:at + PLAIN_WORDS]
+                if (ids := self._unparted(words)) is not None:
+                    known.update(zip(words, ids, strict=True))
+                    missing.difference_update(words)
+        if words := list(missing):
             known.update(zip(words, self._joined(words), strict=True))
 
     def encode(self, texts: list[str]) -> list[bytes]:

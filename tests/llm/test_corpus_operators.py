@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from riskloom.llm import (
     block_naming,
+    encoding,
     hilbert_search,
     license_scan,
     mixing,
@@ -313,3 +314,18 @@ def test_long_near_copies_stay_linked(spark):
     rows = spark.createDataFrame([(1, " ".join(words)), (2, " ".join(changed)), (3, " ".join(half))], "doc_id long, text string")
     found = {r.doc_id: r.component_id for r in parity_join.similar_documents(rows).collect()}
     assert found == {1: 1, 2: 1, 3: 3}
+
+
+def test_plain_words_are_encoded_without_anything_between_them(monkeypatch):
+    name = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    known, sent = encoding.Encoder(name), []
+    ids = known._ids
+    monkeypatch.setattr(known, "_ids", lambda texts: sent.extend(texts) or ids(texts))
+    plain = "start of Some plain words, each of them once. Größe été"
+    # made up: one letter that two runs come from once it is small, signs, digits and a word in two scripts
+    odd = "start İstanbul x.y 10 a0b don't ... wörtß, λόγοςabc! ǅ. 语言。"
+    found = known.encode([plain])
+    assert sum(map(len, sent)) <= len(plain)
+    found += known.encode([odd])
+    library = known._tokenizer
+    assert [np.frombuffer(x, "<u4").tolist() for x in found] == [library.encode(t, add_special_tokens=False).ids for t in (plain, odd)]
