@@ -10,6 +10,7 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -329,3 +330,20 @@ def test_plain_words_are_encoded_without_anything_between_them(monkeypatch):
     found += known.encode([odd])
     library = known._tokenizer
     assert [np.frombuffer(x, "<u4").tolist() for x in found] == [library.encode(t, add_special_tokens=False).ids for t in (plain, odd)]
+
+
+@pytest.mark.parametrize("vocabulary", ["word_bpe_49k.json", "byte_bpe_50k.json"])
+def test_a_word_goes_to_the_tokenizer_once_whatever_stop_follows(monkeypatch, vocabulary):
+    known, sent = encoding.Encoder(os.path.join(os.environ["TOKENIZER_DIR"], vocabulary)), []
+    ids, tokenize = known._ids, known._tokenize
+    monkeypatch.setattr(known, "_ids", lambda texts: sent.extend(texts) or ids(texts))
+    monkeypatch.setattr(known, "_tokenize", lambda word: sent.append(word) or tokenize(word))
+    plain = "One word, another word. Größe!\nÉté word? another"
+    # made up: signs, digits, line breaks, white space and letters that change with their neighbours
+    odd = ["", " ", "word", "\nword.", "a\n\nb", "a  b", "x.y 10 a0b don't ... we're", "ΟΔΟΣ, İstanbul été. µm ªº", "a\tb c \n d", "語 word\n"]
+    found = known.encode([plain])
+    assert len(sent) == len(("One", "word", "another", "Größe", "Été"))
+    found += known.encode(odd)
+    library = known._tokenizer
+    assert [np.frombuffer(x, "<u4").tolist() for x in found] == [library.encode(t, add_special_tokens=False).ids for t in [plain, *odd]]
+    assert list(known.batches(pa.array([None, "word", None]))) == known.encode(["", "word", ""])
