@@ -21,7 +21,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 CACHED_CHUNKS = 500_000
-BATCH_BYTES = 8 << 20
+BATCH_BYTES = 2 << 20
 
 #: A longer run of white space may be one token, and so may one at the end.
 _JOINED_SPACE = re.compile(r"\s\s\s|\s\s\Z")
@@ -139,10 +139,10 @@ class Encoder:
         view = memoryview(data or b"")
         return [b"".join((found.get(i, view[a:b]), self._end)) for i, (a, b) in enumerate(pairwise(cuts))]
 
-    def batches(self, texts: pa.Array) -> Iterator[bytes]:
-        """The ids of every text of a column in order; null counts as empty."""
+    def batches(self, texts: pa.Array, batch_bytes: int = BATCH_BYTES) -> Iterator[bytes]:
+        """The ids of every text of a column in order; null counts as empty.  Larger batches take less time and more memory."""
         texts = texts.fill_null("")
-        batch = np.cumsum(pc.binary_length(texts).to_numpy(), dtype=np.int64) // BATCH_BYTES
+        batch = np.cumsum(pc.binary_length(texts).to_numpy(), dtype=np.int64) // batch_bytes
         for a, b in pairwise([0, *(np.flatnonzero(np.diff(batch)) + 1).tolist(), len(texts)]):
             yield from self.encode(texts[a:b].to_pylist())
 

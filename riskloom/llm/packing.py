@@ -29,6 +29,8 @@ from pyspark.sql import functions as F
 from riskloom.llm.encoding import encoder
 from riskloom.llm.storage import Scratch
 
+BATCH_BYTES = 8 << 20
+
 _PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long, task int, rank_in_task long"
 _PLACED = "doc_id long, piece int, start long, length long, ids_crc32 long, sequence_id long, offset long"
 
@@ -74,7 +76,7 @@ def cut_pieces(docs: DataFrame, tokenizer_file: str, end_id: int, sequence_lengt
         for batch in batches:
             rows = []
             for doc_id, ids in zip(batch.column("doc_id").to_pylist(),
-                                   encoder(tokenizer_file, end_id).batches(batch.column("text")), strict=True):
+                                   encoder(tokenizer_file, end_id).batches(batch.column("text"), BATCH_BYTES), strict=True):
                 view, total = memoryview(ids), len(ids) // 4
                 start, stop = 0, (total - 1) % sequence_length + 1
                 for piece in range(-(-total // sequence_length)):
