@@ -130,14 +130,17 @@ def write_archive(docs: DataFrame, path: str, tokenizer_file: str, end_id: int,
         if rows:
             yield shard()
 
-    # texts are dealt out before they are encoded: finding the ranges reads the input twice
-    texts = docs.select(F.col("doc_id").cast("long"), "text").repartitionByRange("doc_id")
-    frames = texts.mapInArrow(encode, _FRAMES).sortWithinPartitions("doc_id", "n_tokens", "checksum")
-    shards = frames.mapInArrow(assemble, "shard binary")
+    # Frames are written before they are dealt out.  Finding the ranges reads them twice, and a task that encoded
+    # and assembled would hold two Python workers, both of which would learn the vocabulary in time.
+    scratch = Scratch(docs.sparkSession, "token-frames")
+    frames = scratch.save(docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(encode, _FRAMES), "frames")
+    shards = (frames.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "n_tokens", "checksum")
+              .mapInArrow(assemble, "shard binary"))
     # Spark's text writer puts a row's bytes and then a line end.  With one row a file and the
     # format's own last byte as line end, the file is the shard.
     (shards.select(F.col("shard").cast("string")).write.option("maxRecordsPerFile", 1)
      .option("encoding", "ISO-8859-1").option("lineSep", chr(_MAGIC >> 24)).text(path))
+    scratch.drop(frames)
 
 
 def read_archive(spark: SparkSession, path: str) -> DataFrame:

@@ -96,6 +96,19 @@ def test_archive_gives_back_every_document(spark, docs, odd, rows, tokenizer, tm
     assert token_archive.read_archive(spark, str(tmp_path / "odd")).count() == 5
 
 
+def test_archive_encodes_in_tasks_that_do_nothing_else(docs, tokenizer, tmp_path, monkeypatch):
+    save, plans = token_archive.Scratch.save, []
+
+    def watched(scratch, df, name="step"):
+        plans.append(df._jdf.queryExecution().optimizedPlan().toString())
+        return save(scratch, df, name)
+
+    monkeypatch.setattr(token_archive.Scratch, "save", watched)
+    token_archive.write_archive(docs.select("doc_id", "text"), str(tmp_path / "ids"), tokenizer, 2)
+    assert [p.count("MapInArrow") for p in plans] == [1]
+    assert "RepartitionByExpression" not in plans[0].split("MapInArrow")[0] and "Sort" not in plans[0]
+
+
 def test_packing_keeps_every_token_without_gaps(docs, odd, rows, tokenizer):
     places, found = defaultdict(list), defaultdict(list)
     for r in packing.pack(docs, tokenizer, 2, 64).collect():
