@@ -145,6 +145,8 @@ class Encoder:
         batch = np.cumsum(pc.binary_length(texts).to_numpy(), dtype=np.int64) // batch_bytes
         for a, b in pairwise([0, *(np.flatnonzero(np.diff(batch)) + 1).tolist(), len(texts)]):
             yield from self.encode(texts[a:b].to_pylist())
+            # the worker lives on between tasks, and Arrow would keep the memory of its largest batch
+            pa.default_memory_pool().release_unused()
 
 
 @lru_cache(maxsize=2)

@@ -345,6 +345,20 @@ def test_plain_words_are_encoded_without_anything_between_them(monkeypatch):
     assert [np.frombuffer(x, "<u4").tolist() for x in found] == [library.encode(t, add_special_tokens=False).ids for t in (plain, odd)]
 
 
+def test_an_encoder_hands_back_the_memory_of_its_batches(tokenizer):
+    def resident() -> int:
+        with open("/proc/self/statm") as file:
+            return int(file.read().split()[1]) * os.sysconf("SC_PAGE_SIZE")
+
+    column = pa.array(["some plain words, again and again " * 1_000] * 400)
+    known, pool = encoding.Encoder(tokenizer), pa.default_memory_pool()
+    pool.release_unused()
+    assert sum(1 for _ in known.batches(column)) == 400
+    kept = resident()
+    pool.release_unused()
+    assert kept - resident() < 8 << 20
+
+
 @pytest.mark.parametrize("vocabulary", ["word_bpe_49k.json", "byte_bpe_50k.json"])
 def test_a_word_goes_to_the_tokenizer_once_whatever_stop_follows(monkeypatch, vocabulary):
     known, sent = encoding.Encoder(os.path.join(os.environ["TOKENIZER_DIR"], vocabulary)), []
