@@ -40,15 +40,16 @@ def train(words: list[np.ndarray], domain: np.ndarray, domains: int, epochs: int
     if not len(words):
         return weights
     counts = np.array([len(x) for x in words])
-    flat, owner = np.concatenate([*words, np.zeros(0, np.int64)]).astype(np.int64), np.repeat(np.arange(len(words)), counts)
-    share = (1 / np.maximum(counts, 1))[owner]
+    # the driver holds the words of the whole sample at once, so arrays with a place for each are few and narrow
+    flat, owner = np.concatenate(words).astype(np.int32, copy=False), np.repeat(np.arange(len(words), dtype=np.int32), counts)
+    share = 1 / np.maximum(counts, 1)
     truth = np.eye(domains)[domain]
     weights[-1] = np.log((truth.sum(axis=0) + 1) / (len(words) + domains))
     squares = np.full(weights.shape, 1e-8)
     for _ in range(epochs):
         known = _posteriors(weights, flat, counts)
         error = (known - truth) / len(words)
-        grad = np.stack([np.bincount(flat, share * error[owner, d], minlength=len(weights)) for d in range(domains)], axis=1)
+        grad = np.stack([np.bincount(flat, (share * error[:, d])[owner], minlength=len(weights)) for d in range(domains)], axis=1)
         grad[-1] = error.sum(axis=0)
         squares += grad ** 2
         weights -= rate * grad / np.sqrt(squares)
@@ -60,7 +61,8 @@ def _posteriors(weights: np.ndarray, buckets: np.ndarray, counts: np.ndarray) ->
     ends = np.cumsum(counts)
     logits = np.empty((len(counts), weights.shape[1]))
     for d in range(weights.shape[1]):
-        sums = np.concatenate(([0], np.cumsum(weights[buckets, d])))
+        sums = np.zeros(len(buckets) + 1)
+        np.cumsum(weights[buckets, d], out=sums[1:])
         logits[:, d] = (sums[ends] - sums[ends - counts]) / np.maximum(counts, 1) + weights[-1, d]
     logits = np.exp(logits - logits.max(axis=1, keepdims=True))
     return logits / logits.sum(axis=1, keepdims=True)

@@ -6,6 +6,7 @@ import hashlib
 import os
 import random
 import re
+import tracemalloc
 import zlib
 from collections import Counter, defaultdict
 
@@ -299,6 +300,18 @@ def test_toxic_texts_are_told_apart_on_held_out_labels(spark, data_root, odd):
     assert toxicity.drop_toxic(odd, net).columns == odd.columns
 
 
+def test_training_for_a_mix_takes_little_memory_for_each_word():
+    rng = np.random.default_rng(5)
+    words = [rng.integers(0, 1 << mixing.BITS, n).astype(np.int32) for n in rng.integers(0, 1_000, 1_000)]
+    tracemalloc.start()
+    try:
+        weights = mixing.train(words, rng.integers(0, 2, len(words)), 2)
+        assert tracemalloc.get_traced_memory()[1] < 40 * sum(map(len, words))
+    finally:
+        tracemalloc.stop()
+    assert weights.any()
+
+
 def test_mixing_moves_the_tokens_towards_their_targets(spark, data_root, odd):
     docs, labels = (spark.read.parquet(f"{data_root}/sf0.01/{t}.parquet") for t in ("documents", "labels"))
     rates = mixing.mixing_rates(docs, labels, 1 - F.col("quality"), [0.95, 0.05])
