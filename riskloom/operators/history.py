history_at_decision: count all history in one shuffle, look up decision days only

Symptom: the query shuffled almost twice as many bytes as it read.
Evidence: on 0.14 GB it wrote 268 MB of shuffle in 9 exchanges. Each source was grouped by day on its own, and running totals of every day (102 MB) were sent to a join that needs only the days on which an application was decided.
Fix: events of all sources are grouped by applicant and day together, and running totals of other days are dropped before the join. The refusal mark is worked out before repeated applications are removed, so status texts are no longer shuffled.
Effect: at 1 GB of input CPU 648 -> 544 s, shuffle 2.85 -> 1.81 GB, spill 0.00 -> 0.00 GB, read 0.51 -> 0.51 GB, longest task 19 -> 13 s, peak JVM execution memory of a task 470 -> 671 MB; at 6 GB of input CPU 2764 -> 2180 s, shuffle 17.26 -> 10.99 GB, spill 0.00 -> 0.00 GB, read 3.08 -> 3.08 GB, longest task 18 -> 16 s, peak JVM execution memory of a task 763 -> 805 MB; with hot keys, at 1 GB of input CPU 557 -> 479 s, shuffle 2.42 -> 1.55 GB, spill 0.00 -> 0.00 GB, read 0.49 -> 0.49 GB, longest task 13 -> 12 s, peak JVM execution memory of a task 403 -> 470 MB.

@@ -20,27 +20,28 @@ def history_at_decision(bureau: DataFrame, prior: DataFrame, payments: DataFrame
     History is counted per applicant and day first, then added up over the days, so an applicant
     with very many payments is no more than its days.  Applications without a decision day have no counts.
     """
-    applications = prior.dropDuplicates(["sk_id_prev"])
+    refused = (F.col("name_contract_status") == REFUSED_STATUS).cast("int")
+    applications = prior.select("sk_id_prev", "sk_id_curr", "days_decision", refused.alias("refused")).dropDuplicates(["sk_id_prev"])
 
-    def daily(rows: DataFrame, day: str, **counts: Column) -> DataFrame:
-        zero = F.lit(0)
+    def events(rows: DataFrame, day: str, **counts: Column) -> DataFrame:
         return rows.where(F.col(day).isNotNull()).select(
             F.col("sk_id_curr").alias("who"), F.col(day).cast("double").alias("day"),
-            *[counts.get(c, zero).cast("bigint").alias(c) for c in _COUNTS]).groupBy("who", "day").agg(*[F.sum(c).alias(c) for c in _COUNTS])
+            *[counts.get(c, F.lit(None)).cast("bigint").alias(c) for c in _COUNTS])
 
     one = F.lit(1)
     late = F.coalesce((F.col("days_entry_payment") > F.col("days_instalment")).cast("int"), F.lit(0))
-    events = reduce(DataFrame.unionByName, [
-        daily(applications, "days_decision", earlier_applications=one),
-        daily(prior, "days_decision", earlier_refusals=(F.col("name_contract_status") == REFUSED_STATUS).cast("int")),
-        daily(bureau, "days_credit", earlier_credits=one),
-        daily(payments.where("days_instalment IS NOT NULL"), "days_entry_payment", earlier_payments=one, earlier_late_payments=late)])
+    daily = reduce(DataFrame.unionByName, [
+        events(applications, "days_decision", earlier_applications=one),
+        events(prior, "days_decision", earlier_refusals=F.coalesce(refused, F.lit(0))),
+        events(bureau, "days_credit", earlier_credits=one),
+        events(payments.where("days_instalment IS NOT NULL"), "days_entry_payment", earlier_payments=one, earlier_late_payments=late),
+    ]).groupBy("who", "day").agg(*[F.sum(c).alias(c) for c in _COUNTS])
     before = Window.partitionBy("who").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
-    upto = events.groupBy("who", "day").agg(*[F.sum(c).alias(c) for c in _COUNTS]).select(
-        "who", "day", *[F.coalesce(F.sum(c).over(before), F.lit(0)).alias(c) for c in _COUNTS])
+    # only days with a decision are looked up; on all others no refusals were counted, not even 0
+    upto = daily.select("who", "day", F.col("earlier_refusals").isNotNull().alias("decided"),
+                        *[F.coalesce(F.sum(c).over(before), F.lit(0)).alias(c) for c in _COUNTS]).where("decided")
     found = applications.join(upto, (F.col("sk_id_curr") == F.col("who")) & (F.col("days_decision").cast("double") == F.col("day")), "left")
-    return found.select("sk_id_prev", "sk_id_curr", F.col("days_decision").cast("bigint").alias("decision_day"),
-                        (F.col("name_contract_status") == REFUSED_STATUS).cast("int").alias("refused"), *_COUNTS)
+    return found.select("sk_id_prev", "sk_id_curr", F.col("days_decision").cast("bigint").alias("decision_day"), "refused", *_COUNTS)
 
 
 # A row that is unpaid for so many days puts its credit in default, and recovery is watched for at least a year.

@@ -35,3 +35,11 @@ def test_ranks_use_no_single_partition_window(spark, sf001):
     for df in (ranking.rank_in_segment(p), ranking.percent_rank_in_segment(p)):
         plan = _plan(df)
         assert "SinglePartition" not in plan
+
+
+def test_histories_share_one_shuffle_by_day(spark, sf001):
+    plan = _plan(jobs.history_at_decision(spark, sf001))
+    # repeated applications (twice), days, running totals, and both sides of the join
+    assert plan.count("Exchange hashpartitioning") == 6
+    # of the running totals, only those of decision days reach the join
+    assert "Filter (decided" in plan

@@ -6,7 +6,7 @@ import pytest
 
 from builders import make_tables
 from riskloom.functions import ordering
-from riskloom.operators import quality, reports, scoring, trend
+from riskloom.operators import history, quality, reports, scoring, trend
 
 
 def _values(df) -> list[tuple]:
@@ -100,3 +100,20 @@ def test_quality_checks_and_orphans(spark):
         ("installment_payments", "orphan_rows"): 1, ("installment_payments", "undated_rows"): 1}
     orphans = {"bureau_credits": quality.orphan_rows(t.bureau, t.applications), "installment_payments": quality.orphan_rows(t.payments, t.applications)}
     assert _values(quality.orphan_child_rows(orphans)) == [("bureau_credits", 9, 2), ("installment_payments", 8, 1)]
+
+
+def test_history_at_decision_with_repeats_and_gaps(spark):
+    def asked(key, who, day, status="Approved"):
+        return {"sk_id_prev": key, "sk_id_curr": who, "days_decision": day, "name_contract_status": status}
+
+    def paid(due, day, who=1):
+        return {"sk_id_prev": 10, "sk_id_curr": who, "days_instalment": due, "days_entry_payment": day}
+
+    prior = [asked(10, 1, -90, "Refused"), asked(10, 1, -90, "Refused"), asked(11, 1, -50, None), asked(12, 1, -50), asked(13, 1, 0),
+             asked(14, 1, None), asked(15, None, -50), asked(16, 2, -50)]
+    bureau = [{"sk_id_curr": who, "sk_id_bureau": 1, "days_credit": day} for who, day in ((1, -91), (1, -91), (1, -50), (1, None), (None, -91))]
+    pay = [paid(-60.0, -60.0), paid(-60.0, -55.5), paid(-60.0, -50.0), paid(None, -70.0), paid(-60.0, None), paid(-5.0, -0.0), paid(-60.0, -55.0, None)]
+    t = make_tables(spark, [], bureau=bureau, prior=prior, pay=pay)
+    assert sorted(_values(history.history_at_decision(t.bureau, t.prior, t.payments))) == [
+        (10, 1, -90, 1, 0, 0, 2, 0, 0), (11, 1, -50, None, 1, 2, 2, 2, 1), (12, 1, -50, 0, 1, 2, 2, 2, 1), (13, 1, 0, 0, 3, 2, 3, 3, 2),
+        (14, 1, None, 0, *[None] * 5), (15, None, -50, 0, *[None] * 5), (16, 2, -50, 0, 0, 0, 0, 0, 0)]
