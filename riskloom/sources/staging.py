load_staging_tables: write payment batches in two jobs, each batch by one task

Symptom: loading payments read the whole extract once for each of up to eight write jobs, besides planning and counting, and left many small files.
Evidence: on 0.15 GB the query read 56.3 million rows for 6.4 million in the extracts, took 196 CPU seconds a GB, and wrote 310 files for 31 batches, as every task wrote a part of every batch.
Fix: one job replaces the table and one appends to it, and rows are shuffled so that each batch is sorted and written by one task. A stopped load now repeats up to half of its work instead of an eighth; a call with max_batches stops after exactly that many.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 705 -> 400 s, shuffle 0.00 -> 1.70 GB, spill 0.00 -> 0.00 GB, read 9.88 -> 3.56 GB, longest task 9 -> 4 s, peak JVM execution memory of a task 84 -> 42 MB; at 6 GB of input CPU 4836 -> 1618 s, shuffle 0.00 -> 10.26 GB, spill 0.00 -> 0.00 GB, read 59.57 -> 21.37 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 84 -> 201 MB; with hot keys, at 1 GB of input CPU 620 -> 484 s, shuffle 0.00 -> 1.67 GB, spill 0.00 -> 0.00 GB, read 9.64 -> 3.48 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 84 -> 42 MB.

@@ -181,8 +181,9 @@ def part_copies(df: DataFrame, size: int) -> DataFrame:
 
 # How many times smaller batches may get in the search for an even deal; beyond it only copies of one row are left.
 MAX_SPLIT = 16
-# Most source scans one load makes: batches are written in at most this many jobs.
-MAX_LOAD_JOBS = 8
+# Most jobs that write the batches of one load: one replaces the table, one appends.  Each job scans the whole source,
+# so more of them cost a scan each on every load, to save part of a job after a stop.
+MAX_LOAD_JOBS = 2
 
 
 def append_batches(df: DataFrame, path: str, progress: str, batch_rows: int = BATCH_ROWS,
@@ -190,12 +191,13 @@ def append_batches(df: DataFrame, path: str, progress: str, batch_rows: int = BA
                    state: Sequence[int] = ()) -> bool:
     """Load ``df`` into the table at ``path`` in bounded batches; return True when complete.
 
-    Every batch is its own ``load_batch`` partition.  Consecutive batches
-    are written together by one job (at most ``max_jobs`` jobs, so the
+    Every batch is its own ``load_batch`` partition and is written by one task, so a
+    task sorts no more than a batch, and files don't multiply with the source's splits.
+    Consecutive batches are written together by one job (at most ``max_jobs`` jobs, so the
     source is scanned at most that many times); the first job replaces the
     table, later ones replace only their own partitions, which appends
     them.  ``progress`` records the plan and how many batches are finished; with
-    ``max_batches`` this call stops after about that many batches, and the
+    ``max_batches`` this call stops after that many batches, and the
     next call continues where it stopped.  ``state`` tells apart versions of
     the source that have the same file names.
     """
@@ -222,7 +224,10 @@ def append_batches(df: DataFrame, path: str, progress: str, batch_rows: int = BA
         if max_batches is not None and ran >= max_batches:
             return False
         stop = min(loaded + per_job, batches)
+        if max_batches is not None:
+            stop = min(stop, loaded + max_batches - ran)
         wave = rows.where((F.col("load_batch") >= loaded) & (F.col("load_batch") < stop))
+        wave = wave.repartitionById(stop - loaded, F.col("load_batch") - loaded)
         mode = "dynamic" if loaded else "static"
         wave.write.mode("overwrite").option("partitionOverwriteMode", mode).partitionBy("load_batch").parquet(path)
         _write_json_line(spark, f"{progress}/loaded", {"batches": stop}, "append")

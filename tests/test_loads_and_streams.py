@@ -226,3 +226,15 @@ def test_checksums_do_not_depend_on_the_order_of_rows(spark):
         assert staging.column_report({"t": table}).first()["checksum"] == math.fsum(values)
     endless = spark.createDataFrame([(1.5,), (math.inf,)], "amount double")
     assert staging.column_report({"t": endless}).first()["checksum"] == math.inf
+
+
+def test_a_load_scans_its_source_twice_and_writes_one_file_a_batch(spark, tmp_path):
+    rows = spark.range(1200).selectExpr("if(id % 5 = 0, null, id div 2) as key", "if(id % 7 = 0, null, 'x') as note").repartition(6)
+    path, progress = tmp_path / "table", str(tmp_path / "progress")
+    assert staging.append_batches(rows, str(path), progress, batch_rows=200)
+    plan = staging._read_json_lines(spark, f"{progress}/plan")[0]
+    done = sorted(r["batches"] for r in staging._read_json_lines(spark, f"{progress}/loaded"))
+    assert done == [0, -(-plan["batches"] // 2), plan["batches"]]
+    assert len(list(path.glob("load_batch=*/part-*"))) == len(list(path.glob("load_batch=*"))) == plan["batches"]
+    back = spark.read.parquet(str(path)).drop("load_batch")
+    assert back.exceptAll(rows).count() == 0 and rows.exceptAll(back).count() == 0
