load_csv_extracts: count column values as they are, not as text

Symptom: the column report took more CPU time than loading the CSV files.
Evidence: on 0.15 GB the query took 502 CPU seconds a GB and shuffled 293 MB. For every value of every row, the report turned numbers into text, measured texts, and carried the column's name and type, although each is needed once for a distinct value at most.
Fix: whole numbers, other numbers and texts are grouped in their own types under the column's position. Text lengths, names and types are worked out after grouping.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1873 -> 1368 s, shuffle 2.39 -> 1.28 GB, spill 0.00 -> 0.00 GB, read 7.22 -> 7.22 GB, longest task 49 -> 27 s, peak JVM execution memory of a task 738 -> 604 MB; at 6 GB of input CPU 9043 -> 5830 s, shuffle 16.05 -> 9.01 GB, spill 1.72 -> 0.22 GB, read 43.96 -> 43.96 GB, longest task 96 -> 62 s, peak JVM execution memory of a task 940 -> 885 MB; with hot keys, at 1 GB of input CPU 1833 -> 968 s, shuffle 2.36 -> 1.26 GB, spill 0.00 -> 0.00 GB, read 7.10 -> 7.10 GB, longest task 39 -> 17 s, peak JVM execution memory of a task 738 -> 604 MB.

@@ -273,27 +273,31 @@ def column_report(tables: Mapping[str, DataFrame]) -> DataFrame:
 
     The checksum adds up a number column, or the characters of a text column.  Equal values are counted first,
     for all columns at once, so each table is read once and a column's distinct values never meet in one task.
+    Whole numbers, other numbers and texts are counted as they are; only distinct values are measured for the checksum.
     """
+    amount = F.coalesce(F.col("whole").cast("double"), "number", F.char_length("text").cast("double"))
     # whole numbers add up exactly, so the order of the rows doesn't show in the checksum
-    whole = F.rint("number")
-    part = F.nanvl(F.col("number") - whole, F.lit(0.0))
+    whole = F.rint("amount")
+    part = F.nanvl(F.col("amount") - whole, F.lit(0.0))
     report = None
     for name, table in tables.items():
         cells = []
-        for column, kind in table.dtypes:
-            value = F.col(f"`{column}`")
-            value = value + F.lit(0.0) if kind == "double" else value  # -0.0 equals 0.0
-            number = F.char_length(value) if kind == "string" else value
-            cells.append(F.struct(F.lit(column).alias("column_name"), F.lit(kind).alias("data_type"),
-                                  value.cast("string").alias("value"), number.cast("double").alias("number")))
+        for at, (column, kind) in enumerate(table.dtypes):
+            value, none = F.col(f"`{column}`"), F.lit(None)
+            cells.append(F.struct(F.lit(at).alias("at"), (value if kind == "bigint" else none).cast("bigint").alias("whole"),
+                                  (none if kind in ("bigint", "string") else value).cast("double").alias("number"),
+                                  (none if kind in ("bigint", "double") else value).cast("string").alias("text")))
         counted = (table.select(F.explode(F.array(*cells)).alias("cell")).select("cell.*")
-                   .groupBy("column_name", "data_type", "value", "number").agg(F.count(F.lit(1)).alias("n")))
+                   .groupBy("at", "whole", "number", "text").agg(F.count(F.lit(1)).alias("n")))
         # an empty table still has its columns
-        known = table.sparkSession.createDataFrame([(*c, None, None, 0) for c in table.dtypes], counted.schema)
-        rows = counted.unionByName(known).groupBy("column_name", "data_type").agg(
-            F.sum("n").alias("row_count"), F.sum(F.when(F.col("value").isNull(), F.col("n")).otherwise(0)).alias("null_count"),
-            F.count("value").alias("distinct_count"), (F.sum(whole * F.col("n")) + F.sum(part * F.col("n"))).alias("checksum"))
-        rows = rows.select(F.lit(name).alias("table_name"), *rows.columns)
+        known = table.sparkSession.range(len(table.columns)).selectExpr(
+            "int(id) as at", "bigint(null) as whole", "double(null) as number", "string(null) as text", "0L as n")
+        rows = counted.unionByName(known).select("at", "n", amount.alias("amount")).groupBy("at").agg(
+            F.sum("n").alias("row_count"), F.sum(F.when(F.col("amount").isNull(), F.col("n")).otherwise(0)).alias("null_count"),
+            F.count("amount").alias("distinct_count"), (F.sum(whole * F.col("n")) + F.sum(part * F.col("n"))).alias("checksum"))
+        names, kinds = zip(*table.dtypes, strict=True)
+        rows = rows.select(F.lit(name).alias("table_name"), F.get(F.lit(list(names)), "at").alias("column_name"),
+                           F.get(F.lit(list(kinds)), "at").alias("data_type"), *rows.columns[1:])
         report = rows if report is None else report.unionByName(rows)
     return report
 

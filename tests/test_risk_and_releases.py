@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import os
 import random
 from collections import Counter
@@ -47,6 +48,16 @@ def test_column_report_of_small_and_empty_tables(spark):
     assert [tuple(r)[3:] for r in staging.column_report({"x": table.limit(0)}).collect()] == [(0, 0, 0, None)] * 3
 
 
+def test_column_report_counts_numbers_without_writing_them_as_text(spark):
+    table = spark.createDataFrame([(2**53, 1.5, 3, True), (2**53 + 1, float("nan"), 3, None), (2**53 + 1, float("nan"), None, False), (None, 1.5, 4, True)],
+                                  "k long, d double, i int, b boolean")
+    rows = {r.column_name: tuple(r)[2:] for r in staging.column_report({"x": table}).collect()}
+    assert math.isnan(rows.pop("d")[-1])
+    assert rows == {"k": ("bigint", 4, 1, 2, 3.0 * 2**53), "i": ("int", 4, 1, 2, 10.0), "b": ("boolean", 4, 1, 2, 2.0)}
+    plan = staging.column_report({"x": table.select("k", "d")})._jdf.queryExecution().optimizedPlan().toString()
+    assert "as string)" not in plan
+
+
 def test_shortfall_nets_parts_within_an_installment(spark):
     pay = {"sk_id_curr": 1, "sk_id_prev": 10, "days_instalment": -50.0, "amt_instalment": 100.0}
     t = make_tables(spark, [], pay=[
